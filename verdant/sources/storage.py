@@ -51,6 +51,17 @@ def new_version_dir(spark: SparkSession, area: str, name: str) -> str:
     return f"{work_root(spark)}/{area}/{name}/v={stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def write_version(df: DataFrame, name: str, area: str = "tables",
+                  partition_by: list[str] | None = None) -> str:
+    """Write ``df`` to a fresh version directory of ``name`` and return its path."""
+    path = new_version_dir(df.sparkSession, area, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
 def write_snapshot(df: DataFrame, name: str, area: str = "tables",
                    partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new snapshot of table ``name`` and return it read back.
@@ -59,13 +70,7 @@ def write_snapshot(df: DataFrame, name: str, area: str = "tables",
     actions reuse the stored rows instead of recomputing the plan, and a lost
     executor costs a re-read, not a recomputation.
     """
-    spark = df.sparkSession
-    path = new_version_dir(spark, area, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(write_version(df, name, area, partition_by))
 
 
 def publish_version(spark: SparkSession, dataset: str, version_dir: str) -> None:
