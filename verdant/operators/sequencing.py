@@ -26,17 +26,22 @@ def _summary_window(group_cols: list[str]) -> Window:
 
 
 def number_within(df: DataFrame, group_cols: list[str], order_cols: list[Column | str],
-                  bucket: Column, start: Column | None = None, name: str = "n") -> DataFrame:
+                  bucket: Column, starts: DataFrame | None = None, name: str = "n") -> DataFrame:
     """Add ``name``: 1-based dense position of each row within its group.
 
     ``order_cols`` must totally order the rows of a group and ``bucket`` must
-    be non-decreasing along that order.  ``start`` (a column or literal) is
-    added to every position, e.g. a stored counter to continue from.  With no
-    group the numbering is global; only the per-bucket summary is then ordered
-    in one partition.
+    be non-decreasing along that order.  ``starts`` (group columns plus
+    ``_start``) shifts every position of a group, e.g. to continue from a
+    stored counter; it meets only the per-bucket summary, never the rows.
+    With no group columns the numbering is global and ``starts`` holds one
+    row with ``_start`` alone.
     """
-    g = list(group_cols)
+    g = list(group_cols) or ["_all"]
     d = df.withColumn("_bucket", bucket)
+    if not group_cols:
+        d = d.withColumn("_all", F.lit(0))
+        if starts is not None:
+            starts = starts.withColumn("_all", F.lit(0))
     w = Window.partitionBy(*g, "_bucket").orderBy(*order_cols)
     d = d.withColumn("_pos", F.row_number().over(w))
     summary = (d.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -44,11 +49,14 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list[Column
                      F.sum("_cnt").over(_summary_window(g).rowsBetween(Window.unboundedPreceding, -1)),
                      F.lit(0)))
                  .drop("_cnt"))
+    if starts is not None:
+        summary = (summary.join(starts.select(*g, "_start"), g, "left")
+                          .withColumn("_offset", F.col("_offset") + F.coalesce(F.col("_start"), F.lit(0)))
+                          .drop("_start"))
     out = d.join(summary, [*g, "_bucket"])
     pos = F.col("_offset") + F.col("_pos")
-    if start is not None:
-        pos = pos + start
-    return out.withColumn(name, pos.cast("bigint")).drop("_bucket", "_pos", "_offset")
+    out = out.withColumn(name, pos.cast("bigint")).drop("_bucket", "_pos", "_offset")
+    return out.drop("_all") if not group_cols else out
 
 
 def _inner_path(df: DataFrame, group_cols: list[str], order_cols: list[Column | str],
