@@ -67,15 +67,16 @@ def trial_provision(nurseries: DataFrame, subscriptions: DataFrame, plans: DataF
 
     Starts on the day the nursery was created (the earliest, for an owner of
     several) and ends six months later minus a day.  No payment row is made.
+    The trial plan's id is looked up once (a single scalar from the plan
+    catalogue) and carried as a literal.
     """
     approved = (nurseries.filter((F.col("status") == "APPROVED") & F.col("owner_user_id").isNotNull())
                          .groupBy(F.col("owner_user_id").alias("user_id"))
                          .agg(F.min(F.to_date("created_at")).alias("start_date")))
     new_owners = approved.join(subscriptions.select("user_id"), "user_id", "left_anti")
-    trial = (plans.filter(F.col("plan_code") == trial_code)
-                  .agg(F.min("plan_id").alias("plan_id")))
-    return (new_owners.crossJoin(trial)
-            .select("user_id", "plan_id", "start_date",
+    trial_plan = plans.filter(F.col("plan_code") == trial_code).agg(F.min("plan_id")).first()[0]
+    return (new_owners
+            .select("user_id", F.lit(trial_plan).cast("bigint").alias("plan_id"), "start_date",
                     period_end("start_date", trial_months).alias("end_date"),
                     F.lit("ACTIVE").alias("subscription_status")))
 
