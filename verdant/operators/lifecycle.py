@@ -251,3 +251,24 @@ def final_assignees(quotations: DataFrame, decisions: DataFrame) -> DataFrame:
     return j.select("quotation_id", F.when(F.col("_l").isNotNull(), F.col("_l.assignee_id"))
                     .otherwise(F.col("assigned_manager_user_id")).alias("assigned_manager_user_id"))
 
+
+
+# Days a pending application waits for a decision before it lapses, per kind.
+LAPSE_DAYS = {"driver": 3, "nursery": 7}
+
+
+def approval_expiry(pending: DataFrame, as_of, lapse_days: dict[str, int] | None = None) -> DataFrame:
+    """Decide which pending applications lapse at ``as_of``.
+
+    ``pending``: ``entity, entity_id, submitted_at``.  An application lapses
+    once its waiting period (``lapse_days`` by entity kind) has fully passed:
+    ``submitted_at + days <= as_of``.  Kinds without a period never lapse.
+    """
+    days = lapse_days or LAPSE_DAYS
+    period = F.lit(None).cast("int")
+    for kind, n in days.items():
+        period = F.when(F.col("entity") == kind, F.lit(n)).otherwise(period)
+    lapses_at = F.col("submitted_at") + F.make_dt_interval(days=period)
+    at = ts_lit(as_of)
+    return pending.select("entity", "entity_id", "submitted_at", lapses_at.alias("lapses_at"),
+                          F.coalesce(lapses_at <= at, F.lit(False)).alias("lapsed"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators import lifecycle as ops
+from verdant.functions.core import clean_status, ts_lit
 from verdant.operators.fold import MACHINES
 from verdant.sources import read_table, write_snapshot
 
@@ -59,3 +60,17 @@ def audit_diff_job(spark: SparkSession, root: str, as_of: str = "2026-03-01 00:0
     after = ops.apply_status_changes(quotations, changes, "quotation", "quotation_id", "status")
     return ops.audit_diff(quotations, after, "quotation_id",
                           ["status", "converted_order_id", "deleted_at", "total_amount"], "quotation", as_of)
+
+
+def approval_expiry_job(spark: SparkSession, root: str, as_of: str = "2026-03-01 00:00:00") -> DataFrame:
+    """Nursery applications still pending at ``as_of`` and whether they lapsed.
+
+    Pending means status PENDING (any case, blanks trimmed), not deleted and
+    created by ``as_of``.
+    """
+    nurseries = read_table(spark, root, "nurseries")
+    pending = (nurseries.filter((clean_status("status") == "PENDING") & F.col("deleted_at").isNull()
+                                & (F.col("created_at") <= ts_lit(as_of)))
+                        .select(F.lit("nursery").alias("entity"), F.col("nursery_id").alias("entity_id"),
+                                F.col("created_at").alias("submitted_at")))
+    return ops.approval_expiry(pending, as_of)
