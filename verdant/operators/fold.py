@@ -92,7 +92,7 @@ def _compose(machine: StateMachine, first: Column, then: Column) -> Column:
 
 def apply_commands(states: DataFrame, commands: DataFrame, machine: StateMachine,
                    bucket_unit: str = "hour") -> DataFrame:
-    """Fold ``commands`` over ``states`` (``entity_id, status``).
+    """Fold ``commands`` over ``states`` (``entity_id, status``) in ``(ts, seq)`` order.
 
     Returns one row per command: ``entity_id, seq, ts, role, action,
     status_before, status_after, accepted, reason``; ``reason`` is
@@ -107,7 +107,7 @@ def apply_commands(states: DataFrame, commands: DataFrame, machine: StateMachine
     # 1. each (entity, bucket) chunk composed into one map
     chunk = (cmd.withColumn("_f", _command_fn(machine))
                 .groupBy("entity_id", "_bucket")
-                .agg(F.array_sort(F.collect_list(F.struct("seq", "_f"))).alias("_fs")))
+                .agg(F.array_sort(F.collect_list(F.struct("ts", "seq", "_f"))).alias("_fs")))
     chunk = chunk.select("entity_id", "_bucket",
                          F.aggregate("_fs", identity, lambda acc, x: _compose(machine, acc, x["_f"])).alias("_g"))
 
@@ -133,7 +133,7 @@ def apply_commands(states: DataFrame, commands: DataFrame, machine: StateMachine
     # 3. fold each chunk from its entering status, reporting every command
     rows = (cmd.join(starts, ["entity_id", "_bucket"])
                .groupBy("entity_id", "_bucket", "_start")
-               .agg(F.array_sort(F.collect_list(F.struct("seq", "ts", "role", "action"))).alias("_cmds")))
+               .agg(F.array_sort(F.collect_list(F.struct("ts", "seq", "role", "action"))).alias("_cmds")))
     seed2 = F.struct(F.col("_start").alias("status"),
                      F.array().cast("array<struct<seq:bigint,ts:timestamp_ntz,role:string,action:string,"
                                     "status_before:string,status_after:string,accepted:boolean,reason:string>>")
