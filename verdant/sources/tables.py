@@ -88,6 +88,14 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+_RESOLVED: dict[tuple[int, str, str], DataFrame] = {}
+
+
+def forget_tables() -> None:
+    """Drop the resolved table relations, so the next read lists the files again."""
+    _RESOLVED.clear()
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read a table and project it onto its declared columns and types.
 
@@ -95,7 +103,19 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     untouched (so filters still push down to the Parquet scan); others are
     converted with ``try_cast``.  Use ``read_declared`` to see which values
     failed to convert.
+
+    The resolved relation (file listing, footer schema, projection) is kept
+    per session, folder and table, so jobs that read the same tables do not
+    resolve them again; input tables are immutable snapshots.  Call
+    ``forget_tables`` after replacing files in place.
     """
+    key = (id(spark), root, table)
+    if key not in _RESOLVED:
+        _RESOLVED[key] = _resolve_table(spark, root, table)
+    return _RESOLVED[key]
+
+
+def _resolve_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     schema = declared_schema(table)
     raw = spark.read.parquet(table_path(root, table))
     stored = {f.name: f.dataType for f in raw.schema.fields}
