@@ -43,7 +43,9 @@ def complete_loading(orders: DataFrame, items: DataFrame) -> DataFrame:
     Returns ``order_id, new_status, new_total decimal(38,2)``.
     """
     loading = orders.filter(F.col("order_status") == LOADING).select("order_id", "total_amount")
-    lines = order_line_rollup(items)
+    # Only lines of loading orders are rolled up: the semi-join shuffles (or
+    # broadcasts) on order_id, which the rollup's grouping then reuses.
+    lines = order_line_rollup(items.join(loading.select("order_id"), "order_id", "left_semi"))
     joined = loading.join(lines, "order_id", "left")
     short = F.coalesce(F.col("any_short"), F.lit(False))
     return joined.select(
