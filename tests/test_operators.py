@@ -128,3 +128,29 @@ def test_order_detail_nests_every_line_once_in_id_order(spark, scale):
     assert sorted(nested.collect()) == sorted(expected.collect())
     ids = detail.select(F.transform("lines", lambda x: x["order_item_id"]).alias("ids")).collect()
     assert all(r.ids == sorted(r.ids) for r in ids)
+
+
+def test_line_edits_apply_in_order_and_number_additions(spark):
+    # Made-up orders and lines: one open, one loading, one completed.
+    o = spark.createDataFrame([(1, "PENDING"), (2, "LOADING"), (3, "COMPLETED")], "order_id bigint, order_status string")
+    items = spark.createDataFrame([(10, 1, 5, 2.0, 3.0, None), (20, 2, 5, 4.0, 3.0, None), (30, 3, 5, 1.0, 3.0, None)],
+                                  "order_item_id bigint, order_id bigint, plant_id bigint, quantity double, "
+                                  "unit_price double, loaded_quantity double")
+    edits = spark.createDataFrame([
+        (1, 1, 10, T0, 1, "change", None, 7.0, None, None),
+        (2, 1, 10, T0 + dt.timedelta(hours=1), 2, "remove", None, None, None, None),
+        (3, 2, 20, T0, 1, "set_loaded", None, None, None, 3.0),
+        (4, 2, 20, T0, 2, "change", None, 0.0, None, None),        # bad quantity
+        (5, 3, 30, T0, 1, "change", None, 2.0, None, None),        # locked
+        (6, 1, None, T0, 3, "add", 9, 1.0, 2.5, None),
+        (7, 1, 20, T0, 4, "remove", None, None, None, None),       # line of another order
+        (8, 9, None, T0, 1, "add", 9, 1.0, None, None),            # no such order
+    ], "edit_id bigint, order_id bigint, order_item_id bigint, ts timestamp_ntz, seq bigint, action string, "
+       "plant_id bigint, quantity double, unit_price double, loaded_quantity double")
+    d = orders.order_item_apply(o, items, edits)
+    assert {r.edit_id: r.reason for r in d.collect()} == {
+        1: None, 2: None, 3: None, 4: "bad_quantity", 5: "locked", 6: None, 7: "unknown_line", 8: "unknown_order"}
+    new_ids = spark.createDataFrame([(6, 40)], "edit_id bigint, order_item_id bigint")
+    after = {r.order_item_id: (r.quantity, r.loaded_quantity)
+             for r in orders.apply_item_edits(items, d, new_ids).collect()}
+    assert after == {20: (4.0, 3.0), 30: (1.0, None), 40: (1.0, None)}

@@ -226,3 +226,71 @@ def quotation_detail(quotations: DataFrame, items: DataFrame, nurseries: DataFra
             .select("quotation_id", "nursery_name", "order_code",
                     F.coalesce(F.col("line_count"), F.lit(0).cast("bigint")).alias("line_count"),
                     F.coalesce(F.col("lines"), empty).alias("lines")))
+
+
+# ---- line edits ----------------------------------------------------------------
+
+LINE_ACTIONS = ("add", "change", "remove", "set_loaded")
+
+
+def order_item_apply(orders: DataFrame, items: DataFrame, edits: DataFrame) -> DataFrame:
+    """Judge a batch of order line edits against each order's current status.
+
+    ``edits``: ``edit_id, order_id, order_item_id (null for add), ts, seq,
+    action, plant_id, quantity, unit_price, loaded_quantity``.  Lines may be
+    added, changed or removed while the order is unlocked (``PENDING``,
+    ``CONFIRMED`` or ``LOADING``, exactly); the loaded quantity may be set only
+    while it is ``LOADING``.  Refusals: ``unknown_order``, ``unknown_line``
+    (the line does not belong to the order), ``bad_quantity`` (a quantity
+    that is not positive, a loaded quantity below zero), ``locked``,
+    ``not_loading``, ``unknown_action``.  Returns every edit with
+    ``accepted`` and ``reason``; ``apply_item_edits`` writes the accepted ones.
+    """
+    status = orders.select("order_id", F.col("order_status").alias("_status")).dropDuplicates(["order_id"])
+    lines = items.select("order_item_id", F.col("order_id").alias("_line_order")).dropDuplicates(["order_item_id"])
+    j = edits.join(status, "order_id", "left").join(lines, "order_item_id", "left")
+    action = F.lower(F.trim("action"))
+    unlocked = F.col("_status").isin("PENDING", "CONFIRMED", "LOADING")
+    needs_line = action.isin("change", "remove", "set_loaded")
+    bad_qty = (((action == "add") | ((action == "change") & F.col("quantity").isNotNull()))
+               & ~F.coalesce(F.col("quantity") > 0, F.lit(False))) | \
+              ((action == "set_loaded") & ~F.coalesce(F.col("loaded_quantity") >= 0, F.lit(False)))
+    reason = (F.when(~action.isin(*LINE_ACTIONS) | action.isNull(), F.lit("unknown_action"))
+               .when(F.col("_status").isNull(), F.lit("unknown_order"))
+               .when(needs_line & ~F.coalesce(F.col("_line_order") == F.col("order_id"), F.lit(False)),
+                     F.lit("unknown_line"))
+               .when(bad_qty, F.lit("bad_quantity"))
+               .when((action == "set_loaded") & (F.col("_status") != "LOADING"), F.lit("not_loading"))
+               .when((action != "set_loaded") & ~unlocked, F.lit("locked")))
+    return j.select("edit_id", "order_id", "order_item_id", "ts", "seq", action.alias("action"),
+                    "plant_id", "quantity", "unit_price", "loaded_quantity",
+                    reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
+def apply_item_edits(items: DataFrame, decisions: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """The next order lines table after the accepted edits.
+
+    Per existing line, accepted changes and loaded quantities apply in
+    ``(ts, seq)`` order field by field (the latest non-null value of each
+    field wins) and a removal after them deletes the line.  ``new_ids``
+    (``edit_id, order_item_id``) numbers the accepted additions.
+    """
+    ok = decisions.filter("accepted")
+    per_line = (ok.filter(F.col("action") != "add").groupBy("order_item_id").agg(
+        F.max_by("quantity", F.when(F.col("quantity").isNotNull() & (F.col("action") == "change"),
+                                    F.struct("ts", "seq"))).alias("_q"),
+        F.max_by("unit_price", F.when(F.col("unit_price").isNotNull() & (F.col("action") == "change"),
+                                      F.struct("ts", "seq"))).alias("_p"),
+        F.max_by("loaded_quantity", F.when(F.col("action") == "set_loaded", F.struct("ts", "seq"))).alias("_l"),
+        F.max(F.when(F.col("action") == "remove", F.struct("ts", "seq"))).alias("_removed_at"),
+        F.max(F.when(F.col("action") != "remove", F.struct("ts", "seq"))).alias("_last_edit")))
+    gone = F.col("_removed_at").isNotNull() & (F.col("_last_edit").isNull() | (F.col("_removed_at") > F.col("_last_edit")))
+    kept = items.join(per_line, "order_item_id", "left").filter(~F.coalesce(gone, F.lit(False)))
+    kept = kept.select("order_item_id", "order_id", "plant_id",
+                       F.coalesce("_q", "quantity").alias("quantity"),
+                       F.coalesce("_p", "unit_price").alias("unit_price"),
+                       F.coalesce("_l", "loaded_quantity").alias("loaded_quantity"))
+    added = (ok.filter(F.col("action") == "add").drop("order_item_id").join(new_ids, "edit_id")
+               .select("order_item_id", "order_id", "plant_id", "quantity", "unit_price",
+                       F.lit(None).cast(kept.schema["loaded_quantity"].dataType).alias("loaded_quantity")))
+    return kept.unionByName(added)
