@@ -272,3 +272,38 @@ def approval_expiry(pending: DataFrame, as_of, lapse_days: dict[str, int] | None
     at = ts_lit(as_of)
     return pending.select("entity", "entity_id", "submitted_at", lapses_at.alias("lapses_at"),
                           F.coalesce(lapses_at <= at, F.lit(False)).alias("lapsed"))
+
+
+DRAFT_OF_TYPE = {"CUSTOMER": "CUSTOMER_DRAFT", "INTERNAL": "INTERNAL_DRAFT"}
+
+
+def quotation_write(quotations: DataFrame, drafts: DataFrame) -> DataFrame:
+    """Judge quotation creations and draft edits.
+
+    ``drafts``: ``draft_id, quotation_id (null to create), quotation_type,
+    actor_id, actor_role, assignee_id, ts``.  A creation starts in its
+    type's draft status; only an owner or admin may name an assignee
+    (``forbidden_assign``); an unknown type is refused (``bad_type``).  An
+    edit needs an existing quotation (``unknown_quotation``) still in a draft
+    status (``not_draft``); when it has an assignee, only that user or an
+    admin may edit it (``not_assignee``).  Returns each draft with ``kind``,
+    the resulting ``status``, ``accepted`` and ``reason``.
+    """
+    q = quotations.select(F.col("quotation_id").alias("_qid"), clean_status("status").alias("_status"),
+                          F.col("assigned_manager_user_id").alias("_assignee")).dropDuplicates(["_qid"])
+    j = drafts.join(q, F.col("quotation_id") == F.col("_qid"), "left")
+    create = F.col("quotation_id").isNull()
+    qtype = F.upper(F.trim("quotation_type"))
+    new_status = F.when(qtype == "CUSTOMER", F.lit(DRAFT_OF_TYPE["CUSTOMER"])) \
+                  .when(qtype == "INTERNAL", F.lit(DRAFT_OF_TYPE["INTERNAL"]))
+    role = F.upper(F.trim("actor_role"))
+    reason = (F.when(create & new_status.isNull(), F.lit("bad_type"))
+               .when(create & F.col("assignee_id").isNotNull() & ~role.isin("OWNER", "ADMIN"),
+                     F.lit("forbidden_assign"))
+               .when(~create & F.col("_qid").isNull(), F.lit("unknown_quotation"))
+               .when(~create & ~F.col("_status").isin(*DRAFT_OF_TYPE.values()), F.lit("not_draft"))
+               .when(~create & F.col("_assignee").isNotNull() & (role != "ADMIN")
+                     & ~F.coalesce(F.col("actor_id") == F.col("_assignee"), F.lit(False)), F.lit("not_assignee")))
+    status = F.when(create, new_status).otherwise(F.col("_status"))
+    return j.select("draft_id", "quotation_id", F.when(create, F.lit("create")).otherwise(F.lit("edit")).alias("kind"),
+                    status.alias("status"), reason.isNull().alias("accepted"), reason.alias("reason"))
