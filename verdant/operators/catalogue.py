@@ -22,15 +22,16 @@ def plant_catalogue(plants: DataFrame, mappings: DataFrame, categories: DataFram
 
     ``mappings``: ``plant_id, category_id``; ``categories``: ``category_id,
     name``; ``images``: ``plant_id, url, is_primary, display_order``;
-    ``guides``: ``plant_id, guide``.  A plant without a flagged primary image
-    takes its first image in display order.
+    ``guides``: ``plant_id, guide`` (the least guide text wins when a plant
+    has several).  A plant without a flagged primary image takes its first
+    image in display order.
     """
     cats = (mappings.join(categories.select("category_id", F.col("name").alias("category")), "category_id")
                     .groupBy("plant_id").agg(F.array_sort(F.collect_set("category")).alias("categories")))
     pick = F.min(F.struct((~F.coalesce(F.col("is_primary"), F.lit(False))).alias("_not_primary"),
                           "display_order", "url"))
     primary = images.groupBy("plant_id").agg(pick["url"].alias("primary_image"))
-    guide = guides.groupBy("plant_id").agg(F.first("guide", ignorenulls=True).alias("care_guide"))
+    guide = guides.groupBy("plant_id").agg(F.min("guide").alias("care_guide"))
     active = plants.filter(F.coalesce(F.col("is_active"), F.lit(False)))
     out = (active.select("plant_id", "scientific_name", "common_name")
                  .join(cats, "plant_id", "left").join(primary, "plant_id", "left").join(guide, "plant_id", "left"))
@@ -125,7 +126,8 @@ def promo_pricing(purchases: DataFrame, promos: DataFrame) -> DataFrame:
     shared day.  A promo's uses are counted in purchase order and its
     ``max_uses`` caps them; among the promos left, the largest discount wins
     (ties to the lower promo id).  A discount is capped by ``max_discount``
-    and never exceeds the price.
+    and never exceeds the price; a purchase without a price takes no promo
+    and uses none up.
     """
     days = (promos.filter(F.coalesce(F.col("is_active"), F.lit(False)))
                   .select("*", F.explode(F.sequence("starts_on", "ends_on")).alias("_day")))
@@ -135,7 +137,8 @@ def promo_pricing(purchases: DataFrame, promos: DataFrame) -> DataFrame:
     def matches(arr, value):
         return arr.isNull() | (F.size(arr) == 0) | F.coalesce(F.array_contains(arr, value), F.lit(False))
 
-    j = j.filter(matches(F.col("plan_ids"), F.col("plan_id")) & matches(F.col("cycles"), F.col("billing_cycle")))
+    j = j.filter(matches(F.col("plan_ids"), F.col("plan_id")) & matches(F.col("cycles"), F.col("billing_cycle"))
+                 & F.col("price").isNotNull())
     raw = F.coalesce(F.col("price") * F.col("percent_off") / 100, F.lit(0)) + F.coalesce(F.col("amount_off"), F.lit(0))
     capped = F.least(raw, F.coalesce(F.col("max_discount"), raw), F.col("price"))
     j = j.withColumn("discount", money(capped))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.core import clean_status
 from verdant.operators import fold
+from verdant.operators.sequencing import number_within
 
 
 def save_toggle(toggles: DataFrame) -> DataFrame:
@@ -54,14 +55,16 @@ def enquiry_thread(enquiries: DataFrame, messages: DataFrame) -> DataFrame:
 
     ``messages``: ``message_id, enquiry_id, sender_nursery_id, body, sent_at``.
     ``side`` tells whether the enquirer or the ad's owner wrote it.  One row
-    per message, so a long thread is never gathered into a single value.
+    per message, so a long thread is never gathered into a single value, and
+    positions are counted per day of the thread and offset by the days
+    before, so a busy thread is numbered by many tasks.
     """
     e = enquiries.select("enquiry_id", "enquirer_nursery_id")
-    m = messages.join(e, "enquiry_id")
-    w = Window.partitionBy("enquiry_id").orderBy("sent_at", "message_id")
+    m = number_within(messages.join(e, "enquiry_id"), ["enquiry_id"], ["sent_at", "message_id"],
+                      F.to_date("sent_at"), name="position")
     side = F.when(F.col("sender_nursery_id") == F.col("enquirer_nursery_id"), F.lit("enquirer")) \
             .otherwise(F.lit("owner"))
-    return m.select("enquiry_id", F.row_number().over(w).alias("position"), "message_id",
+    return m.select("enquiry_id", "position", "message_id",
                     "sender_nursery_id", side.alias("side"), "body", "sent_at")
 
 

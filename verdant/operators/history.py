@@ -13,23 +13,27 @@ def audit_as_of(probes: DataFrame, changes: DataFrame) -> DataFrame:
     is JSON of only the fields that changed (``{"field": value}``);
     ``probes``: ``probe_id, entity, entity_id, at``.  Each field takes the
     value of its latest change at or before ``at``; fields never changed by
-    then are absent.
+    then are absent.  An optional ``log_id`` column orders changes logged at
+    the same instant (the higher id is the later change).
 
     An as-of join without comparing every probe with every change: probes
     and field changes are merged into one timeline per ``(entity,
     entity_id, field)`` and a running "last value" window carries each
     field's value forward to the probes after it.
     """
-    fields = (changes.select("entity", "entity_id", "changed_at",
+    seq_type = changes.schema["log_id"].dataType if "log_id" in changes.columns else "bigint"
+    seq = F.col("log_id") if "log_id" in changes.columns else F.lit(None).cast(seq_type)
+    fields = (changes.select("entity", "entity_id", "changed_at", seq.alias("_seq"),
                              F.explode(F.from_json("changes", "map<string,string>")).alias("field", "value"))
                      .select("entity", "entity_id", "field", F.col("changed_at").alias("t"),
-                             F.lit(0).alias("_kind"), F.lit(None).cast(probes.schema["probe_id"].dataType)
+                             F.lit(0).alias("_kind"), "_seq", F.lit(None).cast(probes.schema["probe_id"].dataType)
                              .alias("probe_id"), "value"))
     keys = fields.select("entity", "entity_id", "field").distinct()
     asks = (probes.join(keys, ["entity", "entity_id"])
                   .select("entity", "entity_id", "field", F.col("at").alias("t"), F.lit(1).alias("_kind"),
-                          "probe_id", F.lit(None).cast("string").alias("value")))
-    w = (Window.partitionBy("entity", "entity_id", "field").orderBy("t", "_kind")
+                          F.lit(None).cast(seq_type).alias("_seq"), "probe_id",
+                          F.lit(None).cast("string").alias("value")))
+    w = (Window.partitionBy("entity", "entity_id", "field").orderBy("t", "_kind", "_seq")
                .rowsBetween(Window.unboundedPreceding, 0))
     # A change that sets a field to null still counts, so the value is carried
     # wrapped in a struct that is itself never null on change rows.
