@@ -18,11 +18,11 @@ def dispatch_manifest(dispatches: DataFrame, dispatch_items: DataFrame, order_it
     ``dispatch_id, order_item_id, quantity``; ``assignments``: ``dispatch_id,
     driver_id, vehicle_id, assigned_at``.  One row per trip and order line:
     ordered quantity, quantity on this trip, quantity on all trips of the
-    line so far, and what remains.
+    line so far, and what remains (null when the ordered quantity is unknown).
     """
     latest = (assignments.groupBy("dispatch_id")
                          .agg(F.max_by(F.struct("driver_id", "vehicle_id"),
-                                       F.struct("assigned_at", "driver_id")).alias("_a")))
+                                       F.struct("assigned_at", "driver_id", "vehicle_id")).alias("_a")))
     per_trip = (dispatch_items.groupBy("dispatch_id", "order_item_id")
                               .agg(F.sum("quantity").alias("dispatched")))
     per_line = (dispatch_items.groupBy("order_item_id").agg(F.sum("quantity").alias("dispatched_all")))
@@ -34,7 +34,8 @@ def dispatch_manifest(dispatches: DataFrame, dispatch_items: DataFrame, order_it
            .join(per_line, "order_item_id", "left"))
     return out.select("dispatch_id", "order_id", "status", F.col("_a.driver_id").alias("driver_id"),
                       F.col("_a.vehicle_id").alias("vehicle_id"), "order_item_id", "ordered", "dispatched",
-                      F.greatest(F.col("ordered") - F.coalesce(F.col("dispatched_all"), F.lit(0)), F.lit(0))
+                      F.when(F.col("ordered").isNotNull(),
+                             F.greatest(F.col("ordered") - F.coalesce(F.col("dispatched_all"), F.lit(0)), F.lit(0)))
                        .alias("remaining"))
 
 
