@@ -230,3 +230,46 @@ def test_promo_day_join_has_no_pairwise_plan(spark):
                                    "max_discount double, max_uses int, is_active boolean")
     plan = plan_text(catalogue.promo_pricing(purchases, promos))
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_hot_record_as_of_and_versions_across_buckets(spark):
+    import json
+    import random
+    rnd = random.Random(7)
+    base = dt.datetime(2025, 1, 1)
+    # One hot record with many changes over two days, a quiet one, and a change without a time.
+    changes = []
+    for i in range(400):
+        at = base + dt.timedelta(minutes=rnd.randrange(0, 48 * 60))
+        field = rnd.choice(["status", "plan", "seats"])
+        value = None if rnd.random() < 0.1 else f"v{i}"
+        changes.append((i, "sub", 1 if i % 10 else 2, at, json.dumps({field: value})))
+    changes.append((400, "sub", 1, None, json.dumps({"status": "SEEDED"})))
+    probes = [(k, "sub", 1 if k % 3 else 2, base + dt.timedelta(minutes=rnd.randrange(-60, 50 * 60)))
+              for k in range(150)] + [(150, "sub", 1, None)]
+    cdf = spark.createDataFrame(changes, "log_id bigint, entity string, entity_id bigint, changed_at timestamp_ntz, "
+                                         "changes string")
+    pdf = spark.createDataFrame(probes, "probe_id bigint, entity string, entity_id bigint, at timestamp_ntz")
+    got = sorted((r.probe_id, r.field, r.value) for r in history.audit_as_of(pdf, cdf).collect())
+
+    def order(c):
+        return (c[3] is not None, c[3] or dt.datetime.min, c[0])
+
+    expected = []
+    for pid, ent, eid, at in probes:
+        state = {}
+        for log_id, e, i, t, js in sorted(changes, key=order):
+            if (e, i) == (ent, eid) and (t is None or (at is not None and t <= at)):
+                state.update(json.loads(js))
+        expected += [(pid, k, v) for k, v in state.items()]
+    assert got == sorted(expected)
+
+    docs = [(k, "order", 1 if k % 4 else None, base + dt.timedelta(minutes=rnd.randrange(0, 30 * 60)))
+            for k in range(300)]
+    ddf = spark.createDataFrame(docs, "document_id bigint, owner_type string, owner_id bigint, created_at timestamp_ntz")
+    got = sorted(tuple(r) for r in history.document_versions(ddf).collect())
+    expected = []
+    for owner in (1, None):
+        mine = sorted((d for d in docs if d[2] == owner), key=lambda d: (d[3], d[0]))
+        expected += [(d[0], "order", owner, v, v == len(mine)) for v, d in enumerate(mine, 1)]
+    assert got == sorted(expected, key=lambda r: r[0])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdant.operators.sequencing import join_matching_nulls, number_within
+
 
 def audit_as_of(probes: DataFrame, changes: DataFrame) -> DataFrame:
     """A record's field values at a given time, rebuilt from logs of changed fields.
@@ -18,29 +20,46 @@ def audit_as_of(probes: DataFrame, changes: DataFrame) -> DataFrame:
 
     An as-of join without comparing every probe with every change: probes
     and field changes are merged into one timeline per ``(entity,
-    entity_id, field)`` and a running "last value" window carries each
-    field's value forward to the probes after it.
+    entity_id, field)`` and a running "last value" carries each field's
+    value forward to the probes after it.  The timeline is cut into hourly
+    buckets so a record with a very long log is spread over many tasks: the
+    running value is taken within each bucket, and a bucket's probes that
+    precede every change in it take the last change of the buckets before,
+    found from a summary with one row per ``(record, field, bucket)``.
     """
+    key = ["entity", "entity_id", "field"]
     seq_type = changes.schema["log_id"].dataType if "log_id" in changes.columns else "bigint"
     seq = F.col("log_id") if "log_id" in changes.columns else F.lit(None).cast(seq_type)
     fields = (changes.select("entity", "entity_id", "changed_at", seq.alias("_seq"),
                              F.explode(F.from_json("changes", "map<string,string>")).alias("field", "value"))
-                     .select("entity", "entity_id", "field", F.col("changed_at").alias("t"),
-                             F.lit(0).alias("_kind"), "_seq", F.lit(None).cast(probes.schema["probe_id"].dataType)
-                             .alias("probe_id"), "value"))
-    keys = fields.select("entity", "entity_id", "field").distinct()
+                     .select(*key, F.col("changed_at").alias("t"), F.lit(0).alias("_kind"), "_seq",
+                             F.lit(None).cast(probes.schema["probe_id"].dataType).alias("probe_id"), "value")
+                     .withColumn("_bucket", F.date_trunc("hour", "t")))
+    keys = fields.select(*key).distinct()
     asks = (probes.join(keys, ["entity", "entity_id"])
-                  .select("entity", "entity_id", "field", F.col("at").alias("t"), F.lit(1).alias("_kind"),
+                  .select(*key, F.col("at").alias("t"), F.lit(1).alias("_kind"),
                           F.lit(None).cast(seq_type).alias("_seq"), "probe_id",
-                          F.lit(None).cast("string").alias("value")))
-    w = (Window.partitionBy("entity", "entity_id", "field").orderBy("t", "_kind", "_seq")
+                          F.lit(None).cast("string").alias("value"))
+                  .withColumn("_bucket", F.date_trunc("hour", "t")))
+    # Within a bucket: the latest change at or before each probe.  A change that
+    # sets a field to null still counts, so the value is carried wrapped in a
+    # struct that is itself never null on change rows.
+    w = (Window.partitionBy(*key, "_bucket").orderBy("t", "_kind", "_seq")
                .rowsBetween(Window.unboundedPreceding, 0))
-    # A change that sets a field to null still counts, so the value is carried
-    # wrapped in a struct that is itself never null on change rows.
     change = F.when(F.col("_kind") == 0, F.struct("value"))
-    merged = fields.unionByName(asks).withColumn("_last", F.last(change, ignorenulls=True).over(w))
-    return (merged.filter((F.col("_kind") == 1) & F.col("_last").isNotNull())
-                  .select("probe_id", "entity", "entity_id", "field", F.col("_last.value").alias("value")))
+    inner = (fields.unionByName(asks).withColumn("_in", F.last(change, ignorenulls=True).over(w))
+                   .filter(F.col("_kind") == 1))
+    # Across buckets: the last change of every bucket before, from one summary
+    # row per bucket that holds a change or a probe.
+    last_change = F.max(F.struct("t", "_seq", F.struct("value").alias("v"))).alias("_lastc")
+    per_bucket = (fields.groupBy(*key, "_bucket").agg(last_change)
+                        .join(asks.select(*key, "_bucket").distinct(), [*key, "_bucket"], "full"))
+    before = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*key, "_bucket", F.last("_lastc", ignorenulls=True).over(before)["v"].alias("_carry"))
+    found = F.coalesce(F.col("_in"), F.col("_carry"))
+    return (inner.join(carry, [*key, "_bucket"], "left")
+                 .filter(found.isNotNull())
+                 .select("probe_id", "entity", "entity_id", "field", found["value"].alias("value")))
 
 
 def audit_timeline(audit_logs: DataFrame, security_logs: DataFrame, user_id=None, nursery_id=None,
@@ -71,11 +90,15 @@ def audit_timeline(audit_logs: DataFrame, security_logs: DataFrame, user_id=None
 def document_versions(documents: DataFrame) -> DataFrame:
     """Number each owner's documents from 1 by creation and mark only the newest current.
 
-    ``documents``: ``document_id, owner_type, owner_id, created_at``; an
-    owner (an order or a quotation) holds a handful of documents.
+    ``documents``: ``document_id, owner_type, owner_id, created_at``.
+    Versions are counted per hour of creation and offset by the hours
+    before, and the newest is found from a per-owner count, so an owner with
+    very many documents is numbered by many tasks.
     """
-    w = Window.partitionBy("owner_type", "owner_id").orderBy("created_at", "document_id")
-    newest = Window.partitionBy("owner_type", "owner_id")
-    d = documents.withColumn("version", F.row_number().over(w))
-    return (d.withColumn("is_current", F.col("version") == F.max("version").over(newest))
-             .select("document_id", "owner_type", "owner_id", "version", "is_current"))
+    owner = ["owner_type", "owner_id"]
+    d = number_within(documents, owner, ["created_at", "document_id"], F.date_trunc("hour", "created_at"),
+                      name="version")
+    counts = documents.groupBy(*owner).agg(F.count(F.lit(1)).alias("_n"))
+    return (join_matching_nulls(d, counts, owner)
+            .select("document_id", "owner_type", "owner_id", "version",
+                    (F.col("version") == F.col("_n")).alias("is_current")))

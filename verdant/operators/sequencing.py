@@ -20,6 +20,15 @@ from pyspark.sql import functions as F
 from verdant.functions.geo import haversine_km
 
 
+def join_matching_nulls(rows: DataFrame, summary: DataFrame, cols: list[str]) -> DataFrame:
+    """Inner-join ``rows`` to ``summary`` on ``cols`` with null keys matching
+    each other, so rows with a null group or bucket keep their summary row."""
+    s = summary.select(*[F.col(c).alias(f"_s{i}") for i, c in enumerate(cols)],
+                       *[c for c in summary.columns if c not in cols])
+    cond = [F.col(c).eqNullSafe(F.col(f"_s{i}")) for i, c in enumerate(cols)]
+    return rows.join(s, cond).drop(*[f"_s{i}" for i in range(len(cols))])
+
+
 def _summary_window(group_cols: list[str]) -> Window:
     w = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
     return w.orderBy("_bucket")
@@ -53,7 +62,7 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list[Column
         summary = (summary.join(starts.select(*g, "_start"), g, "left")
                           .withColumn("_offset", F.col("_offset") + F.coalesce(F.col("_start"), F.lit(0)))
                           .drop("_start"))
-    out = d.join(summary, [*g, "_bucket"])
+    out = join_matching_nulls(d, summary, [*g, "_bucket"])
     pos = F.col("_offset") + F.col("_pos")
     out = out.withColumn(name, pos.cast("bigint")).drop("_bucket", "_pos", "_offset")
     return out.drop("_all") if not group_cols else out
@@ -99,7 +108,7 @@ def ordered_path(df: DataFrame, group_cols: list[str], order_key: list[str], buc
     inner = _inner_path(df, g, order_key, bucket, lat, lon)
     summary = _path_summary(inner, g, order_key, lat, lon).select(
         *g, "_bucket", "_boundary", "_offset_cnt", "_offset_km")
-    out = inner.join(summary, [*g, "_bucket"])
+    out = join_matching_nulls(inner, summary, [*g, "_bucket"])
     first = F.col("_pos") == 1
     return (out.withColumn("seq", (F.col("_offset_cnt") + F.col("_pos")).cast("int"))
                .withColumn("leg_km", F.when(first, F.col("_boundary")).otherwise(F.col("_leg_in")))
