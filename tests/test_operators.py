@@ -154,3 +154,20 @@ def test_line_edits_apply_in_order_and_number_additions(spark):
     after = {r.order_item_id: (r.quantity, r.loaded_quantity)
              for r in orders.apply_item_edits(items, d, new_ids).collect()}
     assert after == {20: (4.0, 3.0), 30: (1.0, None), 40: (1.0, None)}
+
+
+def test_previous_within_matches_lag_across_buckets(spark):
+    from pyspark.sql import Window
+
+    from verdant.operators.sequencing import previous_within
+    rnd = random.Random(11)
+    # A hot group over many hours, a quiet group, a null group and rows without a time.
+    data = [(i, rnd.choice([1, 1, 1, 2, None]),
+             None if i % 97 == 0 else T0 + dt.timedelta(minutes=rnd.randrange(0, 20 * 60)),
+             rnd.choice(["A", "B", "C"])) for i in range(600)]
+    df = spark.createDataFrame(data, "id bigint, g bigint, ts timestamp_ntz, v string")
+    got = previous_within(df, ["g"], ["ts", "id"], "v", F.date_trunc("hour", "ts"), name="prev")
+    want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("g").orderBy("ts", "id")))
+    assert sorted(map(tuple, got.select("id", "prev").collect()), key=str) == \
+        sorted(map(tuple, want.select("id", "prev").collect()), key=str)
+    assert got.count() == 600

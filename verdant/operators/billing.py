@@ -8,10 +8,11 @@ Repeated renewals are folded one period at a time, because clamping makes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdant.functions.core import cycle_months, date_lit, money, period_end
+from verdant.operators.sequencing import first_in_group
 
 FEATURES_SCHEMA = "max_managers int, max_ads_per_day int, cycles array<string>"
 PAYMENT_METHODS = ("UPI", "CARD", "CASH", "BANK_TRANSFER", "NET_BANKING", "WALLET", "COD",
@@ -62,9 +63,8 @@ def subscription_create(requests: DataFrame, plans: DataFrame, subscriptions: Da
     cover = ((F.col("user_id") == F.col("_u")) & (F.col("_s") <= F.col("start_date"))
              & (F.col("_e").isNull() | (F.col("_e") >= F.col("start_date"))))
     active_ids = r.join(covering, cover, "left_semi").select("request_id").withColumn("_active", F.lit(True))
-    first = Window.partitionBy("user_id").orderBy("start_date", "request_id")
-    j = (r.join(p, "plan_id", "left").join(active_ids, "request_id", "left")
-          .withColumn("_rank", F.row_number().over(first)))
+    j = (first_in_group(r, ["user_id"], ["start_date", "request_id"])
+         .join(p, "plan_id", "left").join(active_ids, "request_id", "left"))
     price = F.when(F.col("billing_cycle") == "YEARLY", F.col("yearly_price")).otherwise(F.col("monthly_price"))
     months = cycle_months("billing_cycle")
     cycle_ok = months.isNotNull() & price.isNotNull() & (
@@ -72,7 +72,7 @@ def subscription_create(requests: DataFrame, plans: DataFrame, subscriptions: Da
     reason = (F.when(~F.coalesce(F.col("_plan_active"), F.lit(False)), F.lit("plan_inactive"))
                .when(~cycle_ok, F.lit("bad_cycle"))
                .when(F.col("_active").isNotNull(), F.lit("already_active"))
-               .when(F.col("_rank") > 1, F.lit("duplicate_request")))
+               .when(~F.col("_first"), F.lit("duplicate_request")))
     ok = reason.isNull()
     return j.select("request_id", "user_id", "plan_id", "billing_cycle", "start_date",
                     F.when(ok, period_end("start_date", months)).alias("end_date"),

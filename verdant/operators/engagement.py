@@ -13,20 +13,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.core import clean_status
 from verdant.operators import fold
-from verdant.operators.sequencing import join_matching_nulls, number_within
-
-
-def earliest(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Add ``_first``: whether the row comes first in its ``key`` group by ``order``.
-
-    The first row is found by a partially aggregated minimum and joined back
-    (null keys match), so a hot key is never ranked in a single task.
-    Exact copies of the first row are all first.
-    """
-    first = rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("_min"))
-    return (join_matching_nulls(rows, first, key)
-            .withColumn("_first", F.struct(*order).eqNullSafe(F.col("_min")))
-            .drop("_min"))
+from verdant.operators.sequencing import first_in_group, number_within
 
 
 def save_toggle(toggles: DataFrame) -> DataFrame:
@@ -94,7 +81,7 @@ def enquiry_apply(enquiries: DataFrame, ads: DataFrame, commands: DataFrame) ->
                                 F.col("enquirer_nursery_id").alias("_n"))
     owners = ads.select(F.col("ad_id").alias("_oad"), F.col("nursery_id").alias("_owner"))
     creates = commands.filter(F.col("action") == "create")
-    c = (earliest(creates, ["ad_id", "nursery_id"], ["ts", "seq", "enquiry_id"])
+    c = (first_in_group(creates, ["ad_id", "nursery_id"], ["ts", "seq", "enquiry_id"])
          .join(owners, F.col("ad_id") == F.col("_oad"), "left")
          .join(existing, (F.col("ad_id") == F.col("_ad")) & (F.col("nursery_id") == F.col("_n")), "left"))
     refusal = (F.when(F.col("_owner") == F.col("nursery_id"), F.lit("own_ad"))
@@ -125,7 +112,7 @@ def report_apply(reports: DataFrame, commands: DataFrame) -> DataFrame:
     existing = reports.select(F.col("ad_id").alias("_ad"), F.col("reporter_user_id").alias("_u"),
                               F.lit(True).alias("_seen"))
     files = commands.filter(F.col("action") == "file")
-    f = (earliest(files, ["ad_id", "user_id"], ["ts", "seq", "report_id"])
+    f = (first_in_group(files, ["ad_id", "user_id"], ["ts", "seq", "report_id"])
          .join(existing, (F.col("ad_id") == F.col("_ad")) & (F.col("user_id") == F.col("_u")), "left"))
     dup = f.filter(F.col("_seen").isNotNull() | ~F.col("_first")).select("report_id").distinct()
     states = reports.select(F.col("report_id").alias("entity_id"), clean_status("status").alias("status"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdant.functions.core import clean_status, month_start, ts_lit
 from verdant.operators.access import owners, quotation_routes
 from verdant.operators.fold import NONE, StateMachine
+from verdant.operators.sequencing import previous_within
 
 
 def order_links(orders: DataFrame) -> DataFrame:
@@ -137,15 +138,17 @@ def check_transitions(history: DataFrame, machines: dict[str, StateMachine]) ->
     ``history`` holds ``entity, entity_id, ts, ord, status`` observations; the
     status after each change is compared with the one before (unchanged
     observations are skipped).  The allowed pairs come from the machines'
-    reachability and form a small literal table that is broadcast.
+    reachability and form a small literal table that is broadcast.  The
+    status before each observation is taken per hour of an entity's history,
+    so a very long history is not ordered in one task.
     """
     spark = history.sparkSession
     allowed = spark.createDataFrame(
         [(name, a, b) for name, m in machines.items() for a, b in reachable_pairs(m)],
         "entity string, from_status string, to_status string")
-    w = Window.partitionBy("entity", "entity_id").orderBy("ts", "ord")
-    steps = (history.filter(F.col("status").isNotNull())
-             .withColumn("from_status", F.lag("status").over(w))
+    observed = history.filter(F.col("status").isNotNull())
+    steps = (previous_within(observed, ["entity", "entity_id"], ["ts", "ord"], "status",
+                             F.date_trunc("hour", "ts"), name="from_status")
              .filter(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status")))
              .select("entity", "entity_id", "from_status", F.col("status").alias("to_status"), F.col("ts").alias("at")))
     return steps.join(F.broadcast(allowed), ["entity", "from_status", "to_status"], "left_anti") \

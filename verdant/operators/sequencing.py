@@ -29,6 +29,41 @@ def join_matching_nulls(rows: DataFrame, summary: DataFrame, cols: list[str]) ->
     return rows.join(s, cond).drop(*[f"_s{i}" for i in range(len(cols))])
 
 
+def first_in_group(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Add ``_first``: whether the row comes first in its ``key`` group by ``order``.
+
+    The first row is found by a partially aggregated minimum and joined back
+    (null keys match), so a hot key is never ranked in a single task.
+    Exact copies of the first row are all first.
+    """
+    first = rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("_min"))
+    return (join_matching_nulls(rows, first, key)
+            .withColumn("_first", F.struct(*order).eqNullSafe(F.col("_min")))
+            .drop("_min"))
+
+
+def previous_within(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str,
+                    bucket: Column, name: str = "previous") -> DataFrame:
+    """Add ``name``: the ``value`` of the row before in the group's order.
+
+    Like ``lag`` over a window partitioned by the group, but taken within
+    ``(group, bucket)`` chunks; a chunk's first row takes the last value of
+    the chunk before, from a summary with one row per chunk.  ``bucket`` must
+    be non-decreasing along the order.
+    """
+    g = list(group_cols)
+    d = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*g, "_bucket").orderBy(*order_cols)
+    inner = d.withColumn("_prev_in", F.lag(value).over(w)).withColumn("_pos", F.row_number().over(w))
+    last = F.max(F.struct(*order_cols, F.col(value).alias("_v"))).alias("_last")
+    summary = (d.groupBy(*g, "_bucket").agg(last)
+                .withColumn("_carry", F.lag("_last").over(_summary_window(g))["_v"])
+                .select(*g, "_bucket", "_carry"))
+    out = join_matching_nulls(inner, summary, [*g, "_bucket"])
+    prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev_in"))
+    return out.withColumn(name, prev).drop("_bucket", "_prev_in", "_pos", "_carry")
+
+
 def _summary_window(group_cols: list[str]) -> Window:
     w = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
     return w.orderBy("_bucket")
