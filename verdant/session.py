@@ -19,7 +19,13 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    # Shuffle partitions are coalesced towards this size after each stage, so a
+    # generous partition count costs little on small inputs.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
+# Shuffle partitions on a cluster: enough that one partition of a 100 TB
+# shuffle stays near the advisory size after coalescing.
+CLUSTER_SHUFFLE_PARTITIONS = 8192
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -29,14 +35,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "verdant", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied.
 
     On a cluster pass ``master=None`` so the launcher's master is kept, and set
     ``spark.checkpoint.dir`` to a shared folder: snapshots and stream checkpoints
-    are written below it.
+    are written below it.  ``shuffle_partitions`` defaults to 8 on a local
+    master and to ``CLUSTER_SHUFFLE_PARTITIONS`` otherwise; adaptive execution
+    coalesces small shuffles either way.
     """
+    if shuffle_partitions is None:
+        shuffle_partitions = 8 if master and master.startswith("local") else CLUSTER_SHUFFLE_PARTITIONS
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
