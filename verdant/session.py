@@ -22,6 +22,11 @@ JOB_SETTINGS = {
     # Shuffle partitions are coalesced towards this size after each stage, so a
     # generous partition count costs little on small inputs.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Stream state (distinct viewers per ad, pending deadlines) grows with the
+    # data; RocksDB keeps it on local disk instead of the executor heap and
+    # checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 # Shuffle partitions on a cluster: enough that one partition of a 100 TB
 # shuffle stays near the advisory size after coalescing.
