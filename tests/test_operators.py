@@ -31,7 +31,8 @@ def _brute_fold(machine, commands):
     return out
 
 
-def test_fold_matches_brute_force_across_buckets(spark):
+@pytest.mark.parametrize("fanout", [64, 4])
+def test_fold_matches_brute_force_across_buckets(spark, fanout):
     rng = random.Random(7)
     actions = sorted({t.action for t in fold.ORDER_MACHINE.transitions})
     roles = ["OWNER", "MANAGER", "BUYER", "DRIVER"]
@@ -45,7 +46,7 @@ def test_fold_matches_brute_force_across_buckets(spark):
     df = spark.createDataFrame(commands, "entity_id bigint, seq bigint, ts timestamp_ntz, role string, action string")
     states = spark.createDataFrame([], "entity_id bigint, status string")
     got = {(r.entity_id, r.seq): (r.status_before, r.status_after, r.accepted, r.reason)
-           for r in fold.apply_commands(states, df, fold.ORDER_MACHINE).collect()}
+           for r in fold.apply_commands(states, df, fold.ORDER_MACHINE, fanout=fanout).collect()}
     assert got == _brute_fold(fold.ORDER_MACHINE, commands)
 
 

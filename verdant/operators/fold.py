@@ -6,13 +6,18 @@ earlier one and ``lag`` is not enough: the log must be folded in order.
 
 Folding a whole entity's log in one task would put a hot entity (or one with
 a very long log) on a single executor.  Because the status set is finite,
-each command is a function ``status -> status``, and functions compose: the
-log is cut into ``(entity, bucket)`` chunks by a time bucket, each chunk is
-folded into one composed map (status before the chunk -> status after it),
-the short list of chunk maps per entity yields the status entering each
-chunk, and a last pass folds each chunk from its entering status to report
-every command.  All folds are Spark higher-order functions (``aggregate``
-over ``transform``), evaluated in the JVM.
+each command is a function ``status -> status``, and functions compose, so
+the fold is a parallel prefix scan over a tree of bounded fan-out: commands
+get their dense position in the entity's log (numbered per hour, see
+``sequencing.number_within``), consecutive runs of ``FANOUT`` commands form
+the leaf chunks, each level groups ``FANOUT`` chunks of the level below and
+composes their maps, until each entity has one chunk.  Going back down, each
+chunk's entering status yields its children's entering statuses, and the
+leaves are folded from theirs to report every command.  No array ever holds
+more than ``FANOUT`` items, so the work is linear in the log and spread over
+as many tasks as there are chunks; the depth grows with the logarithm of the
+longest log.  All folds are Spark higher-order functions (``aggregate`` over
+``transform``), evaluated in the JVM.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdant.operators.sequencing import number_within
+
 NONE = ""
 """Status of an entity that does not exist yet (creation commands start here)."""
 
@@ -71,13 +78,15 @@ def _states(machine: StateMachine) -> Column:
     return F.array(*[F.lit(s) for s in machine.statuses])
 
 
-def _command_fn(machine: StateMachine) -> Column:
-    """The command as a function over the machine's statuses.
+def _command_fn(machine: StateMachine, command: Column) -> Column:
+    """The command (a struct with ``action`` and ``role``) as a function over
+    the machine's statuses.
 
     Represented as an array aligned with ``machine.statuses``: element ``i``
     is the status after the command when it starts from status ``i``.
     """
-    return F.transform(_states(machine), lambda s: F.coalesce(_step(machine, s, F.col("action"), F.col("role")), s))
+    return F.transform(_states(machine),
+                       lambda s: F.coalesce(_step(machine, s, command["action"], command["role"]), s))
 
 
 def _apply_fn(machine: StateMachine, fn: Column, status: Column) -> Column:
@@ -90,8 +99,12 @@ def _compose(machine: StateMachine, first: Column, then: Column) -> Column:
     return F.transform(first, lambda mid: _apply_fn(machine, then, mid))
 
 
+FANOUT = 64
+"""Commands per leaf chunk and chunks per parent chunk."""
+
+
 def apply_commands(states: DataFrame, commands: DataFrame, machine: StateMachine,
-                   bucket_unit: str = "hour") -> DataFrame:
+                   bucket_unit: str = "hour", fanout: int = FANOUT) -> DataFrame:
     """Fold ``commands`` over ``states`` (``entity_id, status``) in ``(ts, seq)`` order.
 
     Returns one row per command: ``entity_id, seq, ts, role, action,
@@ -99,41 +112,61 @@ def apply_commands(states: DataFrame, commands: DataFrame, machine: StateMachine
     ``forbidden`` when another role could make the move and
     ``illegal_transition`` otherwise.  Entities without a state start from
     ``NONE`` (creation).  Statuses outside the machine refuse every command.
+    Commands of one entity with equal ``ts`` and ``seq`` are taken in role
+    and action order.
     """
-    cmd = (commands.select("entity_id", "seq", "ts", "role", "action")
-                   .withColumn("_bucket", F.date_trunc(bucket_unit, "ts")))
     identity = _states(machine)
-
-    # 1. each (entity, bucket) chunk composed into one map
-    chunk = (cmd.withColumn("_f", _command_fn(machine))
-                .groupBy("entity_id", "_bucket")
-                .agg(F.array_sort(F.collect_list(F.struct("ts", "seq", "_f"))).alias("_fs")))
-    chunk = chunk.select("entity_id", "_bucket",
-                         F.aggregate("_fs", identity, lambda acc, x: _compose(machine, acc, x["_f"])).alias("_g"))
-
-    # 2. status entering each chunk, from the entity's short list of chunk maps
+    cmd = commands.select("entity_id", "seq", "ts", "role", "action")
+    # The tree's depth follows the longest log: one number for the driver,
+    # from a partially aggregated count.
+    longest = cmd.groupBy("entity_id").count().agg(F.max("count")).first()[0] or 0
+    if longest > fanout:
+        # Dense positions, so consecutive runs of `fanout` commands form the leaves.
+        cmd = (number_within(cmd, ["entity_id"], ["ts", "seq", "role", "action"],
+                             F.date_trunc(bucket_unit, "ts"), name="_n")
+               .withColumn("_c", F.expr(f"(_n - 1) div {fanout}")))
+    else:
+        # Every log fits in one leaf.
+        cmd = cmd.withColumn("_c", F.lit(0).cast("bigint"))
+
+    # 1. leaves, each composed into one map
+    leaf = (cmd.groupBy("entity_id", "_c")
+               .agg(F.array_sort(F.collect_list(F.struct("ts", "seq", "role", "action"))).alias("_cmds")))
+    current = leaf.select("entity_id", "_c", F.aggregate(
+        "_cmds", identity, lambda acc, c: _compose(machine, acc, _command_fn(machine, c))).alias("_g"))
+
+    # 2. upper levels until each entity has a single chunk
+    levels = []
+    span = fanout
+    while span < longest:
+        up = (current.withColumn("_p", F.expr(f"_c div {fanout}"))
+                     .groupBy("entity_id", "_p")
+                     .agg(F.array_sort(F.collect_list(F.struct(F.col("_c").alias("_k"), "_g"))).alias("_kids"))
+                     .withColumnRenamed("_p", "_c"))
+        levels.append(up)
+        current = up.select("entity_id", "_c", F.aggregate(
+            "_kids", identity, lambda acc, x: _compose(machine, acc, x["_g"])).alias("_g"))
+        span *= fanout
+
+    # 3. entering statuses, from the stored status at the top down to the leaves
     init = states.select("entity_id", F.col("status").alias("_init"))
-    per_entity = (chunk.groupBy("entity_id")
-                       .agg(F.array_sort(F.collect_list(F.struct("_bucket", "_g"))).alias("_chunks"))
-                       .join(init, "entity_id", "left")
-                       .withColumn("_init", F.coalesce(F.col("_init"), F.lit(NONE))))
-    seed = F.struct(F.col("_init").alias("status"),
-                    F.array().cast("array<struct<_bucket:timestamp,start:string>>").alias("starts"))
+    starts = (current.select("entity_id", "_c").join(init, "entity_id", "left")
+                     .select("entity_id", "_c", F.coalesce(F.col("_init"), F.lit(NONE)).alias("_start")))
+    seed = F.struct(F.col("_start").alias("status"),
+                    F.array().cast("array<struct<_k:bigint,_start:string>>").alias("starts"))
 
     def advance(acc, x):
-        start = acc["status"]
-        end = _apply_fn(machine, x["_g"], start)
-        entry = F.struct(x["_bucket"].cast("timestamp").alias("_bucket"), start.alias("start"))
-        return F.struct(end.alias("status"), F.concat(acc["starts"], F.array(entry)).alias("starts"))
-
-    starts = (per_entity.select("entity_id", F.explode(F.aggregate("_chunks", seed, advance)["starts"]).alias("s"))
-                        .select("entity_id", F.col("s._bucket").cast(cmd.schema["_bucket"].dataType).alias("_bucket"),
-                                F.col("s.start").alias("_start")))
-
-    # 3. fold each chunk from its entering status, reporting every command
-    rows = (cmd.join(starts, ["entity_id", "_bucket"])
-               .groupBy("entity_id", "_bucket", "_start")
-               .agg(F.array_sort(F.collect_list(F.struct("ts", "seq", "role", "action"))).alias("_cmds")))
+        entry = F.struct(x["_k"].cast("bigint").alias("_k"), acc["status"].alias("_start"))
+        return F.struct(_apply_fn(machine, x["_g"], acc["status"]).alias("status"),
+                        F.concat(acc["starts"], F.array(entry)).alias("starts"))
+
+    for level in reversed(levels):
+        starts = (level.join(starts, ["entity_id", "_c"])
+                       .select("entity_id", F.explode(F.aggregate("_kids", seed, advance)["starts"]).alias("s"))
+                       .select("entity_id", F.col("s._k").alias("_c"), F.col("s._start").alias("_start")))
+
+    # 4. fold each leaf from its entering status, reporting every command
+    rows = leaf.join(starts, ["entity_id", "_c"])
     seed2 = F.struct(F.col("_start").alias("status"),
                      F.array().cast("array<struct<seq:bigint,ts:timestamp_ntz,role:string,action:string,"
                                     "status_before:string,status_after:string,accepted:boolean,reason:string>>")
