@@ -56,12 +56,12 @@ def enquiry_thread(enquiries: DataFrame, messages: DataFrame) -> DataFrame:
     ``messages``: ``message_id, enquiry_id, sender_nursery_id, body, sent_at``.
     ``side`` tells whether the enquirer or the ad's owner wrote it.  One row
     per message, so a long thread is never gathered into a single value, and
-    positions are counted per day of the thread and offset by the days
+    positions are counted per hour of the thread and offset by the hours
     before, so a busy thread is numbered by many tasks.
     """
     e = enquiries.select("enquiry_id", "enquirer_nursery_id")
     m = number_within(messages.join(e, "enquiry_id"), ["enquiry_id"], ["sent_at", "message_id"],
-                      F.to_date("sent_at"), name="position")
+                      F.date_trunc("hour", "sent_at"), name="position")
     side = F.when(F.col("sender_nursery_id") == F.col("enquirer_nursery_id"), F.lit("enquirer")) \
             .otherwise(F.lit("owner"))
     return m.select("enquiry_id", "position", "message_id",
