@@ -167,7 +167,7 @@ def test_previous_within_matches_lag_across_buckets(spark):
              None if i % 97 == 0 else T0 + dt.timedelta(minutes=rnd.randrange(0, 20 * 60)),
              rnd.choice(["A", "B", "C"])) for i in range(600)]
     df = spark.createDataFrame(data, "id bigint, g bigint, ts timestamp_ntz, v string")
-    got = previous_within(df, ["g"], ["ts", "id"], "v", F.date_trunc("hour", "ts"), name="prev")
+    got = previous_within(df, ["g"], ["ts", "id"], "v", F.date_trunc("hour", "ts"), name="prev", small_group=50)
     want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("g").orderBy("ts", "id")))
     assert sorted(map(tuple, got.select("id", "prev").collect()), key=str) == \
         sorted(map(tuple, want.select("id", "prev").collect()), key=str)

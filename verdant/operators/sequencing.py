@@ -42,16 +42,25 @@ def first_in_group(rows: DataFrame, key: list[str], order: list[str]) -> DataFra
             .drop("_min"))
 
 
+SMALL_GROUP = 100_000
+"""Rows a single window task may hold for one group."""
+
+
 def previous_within(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str,
-                    bucket: Column, name: str = "previous") -> DataFrame:
+                    bucket: Column, name: str = "previous", small_group: int = SMALL_GROUP) -> DataFrame:
     """Add ``name``: the ``value`` of the row before in the group's order.
 
-    Like ``lag`` over a window partitioned by the group, but taken within
-    ``(group, bucket)`` chunks; a chunk's first row takes the last value of
-    the chunk before, from a summary with one row per chunk.  ``bucket`` must
-    be non-decreasing along the order.
+    When the largest group (one partially aggregated count) holds at most
+    ``small_group`` rows, this is a plain ``lag`` over a window partitioned
+    by the group.  Otherwise the lag is taken within ``(group, bucket)``
+    chunks, and a chunk's first row takes the last value of the chunk
+    before, from a summary with one row per chunk.  ``bucket`` must be
+    non-decreasing along the order.
     """
     g = list(group_cols)
+    longest = df.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    if longest <= small_group:
+        return df.withColumn(name, F.lag(value).over(Window.partitionBy(*g).orderBy(*order_cols)))
     d = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*g, "_bucket").orderBy(*order_cols)
     inner = d.withColumn("_prev_in", F.lag(value).over(w)).withColumn("_pos", F.row_number().over(w))
