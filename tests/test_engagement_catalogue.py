@@ -273,3 +273,19 @@ def test_hot_record_as_of_and_versions_across_buckets(spark):
         mine = sorted((d for d in docs if d[2] == owner), key=lambda d: (d[3], d[0]))
         expected += [(d[0], "order", owner, v, v == len(mine)) for v, d in enumerate(mine, 1)]
     assert got == sorted(expected, key=lambda r: r[0])
+
+
+def test_audit_timeline_filters_by_entity_and_request(spark):
+    audit = spark.createDataFrame(
+        [(1, 5, 9, "orders", "update", h(1), "order", 70, "r1"), (2, 5, 9, "orders", "cancel", h(2), "order", 71, "r2"),
+         (3, 6, 9, "quotations", "send", h(3), "quotation", 70, None)],
+        "log_id bigint, user_id bigint, nursery_id bigint, module string, action string, at timestamp_ntz, "
+        "entity string, entity_id bigint, request_id string")
+    security = spark.createDataFrame([(9, 5, "login", 1_700_000_000_000, "r1")],
+                                     "log_id bigint, user_id bigint, event string, at_epoch_ms bigint, request_id string")
+    by_entity = history.audit_timeline(audit, security, entity="order", entity_id=70)
+    assert [r.log_id for r in by_entity.collect()] == [1]
+    by_request = history.audit_timeline(audit, security, request_id="r1")
+    assert sorted((r.source, r.log_id) for r in by_request.collect()) == [("audit", 1), ("security", 9)]
+    everything = history.audit_timeline(audit, security)
+    assert [r.log_id for r in everything.collect()] == [3, 2, 1, 9]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.operators.sequencing import join_matching_nulls, number_within
@@ -63,27 +63,36 @@ def audit_as_of(probes: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def audit_timeline(audit_logs: DataFrame, security_logs: DataFrame, user_id=None, nursery_id=None,
-                   module: str | None = None) -> DataFrame:
+                   module: str | None = None, entity: str | None = None, entity_id=None,
+                   request_id: str | None = None) -> DataFrame:
     """One newest-first history from the audit log and the security log.
 
     ``audit_logs``: ``log_id, user_id, nursery_id, module, action, at``
-    (timestamp); ``security_logs``: ``log_id, user_id, event, at_epoch_ms``
-    (epoch milliseconds).  Both are brought to one timestamp and source tag;
-    optional filters narrow by user, nursery or module.
+    (timestamp), optionally ``entity, entity_id, request_id``;
+    ``security_logs``: ``log_id, user_id, event, at_epoch_ms`` (epoch
+    milliseconds), optionally ``request_id``.  Both are brought to one
+    timestamp and source tag; optional filters narrow by user, nursery,
+    module, entity (type and id) or request.
     """
+    def optional(df: DataFrame, name: str, dtype: str) -> Column:
+        return F.col(name) if name in df.columns else F.lit(None).cast(dtype).alias(name)
+
     a = audit_logs.select(F.lit("audit").alias("source"), "log_id", "user_id", "nursery_id", "module",
-                          F.col("action").alias("event"), F.col("at").cast("timestamp").alias("at"))
+                          F.col("action").alias("event"), F.col("at").cast("timestamp").alias("at"),
+                          optional(audit_logs, "entity", "string"), optional(audit_logs, "entity_id", "bigint"),
+                          optional(audit_logs, "request_id", "string"))
     s = security_logs.select(F.lit("security").alias("source"), "log_id", "user_id",
                              F.lit(None).cast(a.schema["nursery_id"].dataType).alias("nursery_id"),
                              F.lit("security").alias("module"), "event",
-                             F.timestamp_millis("at_epoch_ms").alias("at"))
+                             F.timestamp_millis("at_epoch_ms").alias("at"),
+                             F.lit(None).cast("string").alias("entity"),
+                             F.lit(None).cast(a.schema["entity_id"].dataType).alias("entity_id"),
+                             optional(security_logs, "request_id", "string"))
     t = a.unionByName(s)
-    if user_id is not None:
-        t = t.filter(F.col("user_id") == F.lit(user_id))
-    if nursery_id is not None:
-        t = t.filter(F.col("nursery_id") == F.lit(nursery_id))
-    if module is not None:
-        t = t.filter(F.col("module") == F.lit(module))
+    for column, wanted in (("user_id", user_id), ("nursery_id", nursery_id), ("module", module),
+                           ("entity", entity), ("entity_id", entity_id), ("request_id", request_id)):
+        if wanted is not None:
+            t = t.filter(F.col(column) == F.lit(wanted))
     return t.orderBy(F.col("at").desc(), "source", F.col("log_id").desc())
 
 
