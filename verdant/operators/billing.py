@@ -282,3 +282,26 @@ def plan_quota_usage(ads: DataFrame, nurseries: DataFrame, subscriptions: DataFr
                 .join(limits, "plan_id", "left"))
     return out.select("nursery_id", "day", "posts", "plan_id", "limit",
                       F.coalesce(F.col("posts") > F.col("limit"), F.lit(False)).alias("over"))
+
+
+def subscription_revenue(payments: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Monthly revenue per plan from successful subscription payments.
+
+    One row per plan and calendar month of payment (the payment date, else
+    its creation): the number of payments with status exactly ``SUCCESS``,
+    their sum and the distinct paying users.  Payments naming an unknown
+    subscription stay under a null plan, so the months add up to all revenue
+    collected.  Payments are first summed per subscription, month and payer,
+    so the joins meet one row per subscription-month, not every payment.
+    """
+    paid = (payments.filter((F.col("payment_for") == "SUBSCRIPTION") & (F.col("payment_status") == "SUCCESS"))
+                    .withColumn("month", F.trunc(F.coalesce("payment_date", "created_at").cast("date"), "month"))
+                    .groupBy("user_subscription_id", "month", "payer_user_id")
+                    .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount")))
+    subs = subscriptions.select("user_subscription_id", "plan_id")
+    j = (paid.join(subs, "user_subscription_id", "left")
+             .join(plans.select("plan_id", "plan_code"), "plan_id", "left"))
+    return (j.groupBy("plan_id", "plan_code", "month")
+             .agg(F.sum("_n").cast("bigint").alias("payments"), money(F.sum("_amount")).alias("revenue"),
+                  F.countDistinct("payer_user_id").alias("paying_users")))
+

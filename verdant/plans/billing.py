@@ -66,3 +66,11 @@ def plan_quota_usage_job(spark: SparkSession, root: str) -> DataFrame:
                                 read_table(spark, root, "nurseries"),
                                 read_table(spark, root, "user_subscriptions"),
                                 read_table(spark, root, "subscription_plans"))
+
+
+def subscription_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly subscription revenue per plan from successful payments."""
+    return ops.subscription_revenue(read_table(spark, root, "payments"),
+                                    read_table(spark, root, "user_subscriptions"),
+                                    read_table(spark, root, "subscription_plans"))
+
