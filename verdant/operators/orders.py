@@ -294,3 +294,38 @@ def apply_item_edits(items: DataFrame, decisions: DataFrame, new_ids: DataFrame)
                .select("order_item_id", "order_id", "plant_id", "quantity", "unit_price",
                        F.lit(None).cast(kept.schema["loaded_quantity"].dataType).alias("loaded_quantity")))
     return kept.unionByName(added)
+
+
+def nursery_fulfilment(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller nursery and month: how much of what was ordered was loaded.
+
+    Orders whose loading finished (exactly ``LOADED``, ``PARTIALLY_FULFILLED``
+    or ``COMPLETED``) and not deleted, by the month of ``order_date``; the
+    seller is ``nursery_id`` else ``seller_nursery_id``.  A line's loaded
+    quantity is its loaded quantity when short, else the ordered quantity.
+    Returns ``seller_id, month, orders, partial_orders, short_lines,
+    ordered_quantity, loaded_quantity, fill_rate`` (loaded over ordered, null
+    when nothing was ordered).  Lines are summed per order first.
+    """
+    short = F.col("loaded_quantity").isNotNull() & (F.col("loaded_quantity") < F.col("quantity"))
+    per_order = (items.groupBy("order_id")
+                      .agg(F.sum("quantity").alias("_ordered"),
+                           F.sum(billed_quantity("quantity", "loaded_quantity")).alias("_loaded"),
+                           F.count_if(short).alias("_short")))
+    done = (orders.filter(F.col("order_status").isin("LOADED", PARTIALLY_FULFILLED, "COMPLETED")
+                          & F.col("deleted_at").isNull())
+                  .select("order_id", seller_id().alias("seller_id"), month_start("order_date").alias("month"),
+                          "order_status")
+                  .filter(F.col("seller_id").isNotNull()))
+    ordered = money(F.coalesce(F.sum("_ordered"), F.lit(0)))
+    loaded = money(F.coalesce(F.sum("_loaded"), F.lit(0)))
+    out = (done.join(per_order, "order_id", "left")
+               .groupBy("seller_id", "month")
+               .agg(F.count(F.lit(1)).alias("orders"),
+                    F.count_if(F.col("order_status") == PARTIALLY_FULFILLED).alias("partial_orders"),
+                    F.coalesce(F.sum("_short"), F.lit(0)).cast("bigint").alias("short_lines"),
+                    ordered.alias("ordered_quantity"), loaded.alias("loaded_quantity")))
+    rate = F.when(F.col("ordered_quantity") != 0,
+                  F.col("loaded_quantity").cast("double") / F.col("ordered_quantity").cast("double"))
+    return out.withColumn("fill_rate", rate)
+

@@ -65,3 +65,9 @@ def quotation_detail_job(spark: SparkSession, root: str) -> DataFrame:
                                 read_table(spark, root, "quotation_items"),
                                 read_table(spark, root, "nurseries"),
                                 read_table(spark, root, "nursery_orders"))
+
+
+def nursery_fulfilment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered against loaded quantity per seller nursery and month."""
+    return ops.nursery_fulfilment(read_table(spark, root, "nursery_orders"), read_table(spark, root, "order_items"))
+
