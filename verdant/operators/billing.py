@@ -305,3 +305,37 @@ def subscription_revenue(payments: DataFrame, subscriptions: DataFrame, plans: D
              .agg(F.sum("_n").cast("bigint").alias("payments"), money(F.sum("_amount")).alias("revenue"),
                   F.countDistinct("payer_user_id").alias("paying_users")))
 
+
+def subscription_churn(subscriptions: DataFrame, until) -> DataFrame:
+    """Per plan and month up to ``until``: subscriptions started, cancelled,
+    expired, and active at the month's end.
+
+    Started counts by the month of ``start_date``; cancelled and expired by
+    the month of ``end_date`` (on or before ``until``) for rows whose status
+    is exactly ``CANCELLED`` or ``EXPIRED``.  A subscription is active at a
+    month's end when that day lies between its start and its end (open ends
+    run to ``until``), and the month has ended by ``until``.  Every
+    subscription adds one row per month it spans and one per event, and a
+    single grouped count turns them into the table; no join is needed.
+    """
+    u = date_lit(until)
+    s = subscriptions.filter(F.col("start_date") <= u).select(
+        "plan_id", "start_date", "end_date", "subscription_status")
+    started = s.select("plan_id", F.trunc("start_date", "month").alias("month"), F.lit("started").alias("kind"))
+    ended = (s.filter(F.col("end_date").isNotNull() & (F.col("end_date") <= u)
+                      & F.col("subscription_status").isin("CANCELLED", "EXPIRED"))
+              .select("plan_id", F.trunc("end_date", "month").alias("month"),
+                      F.lower("subscription_status").alias("kind")))
+    stop = F.least(F.coalesce(F.col("end_date"), u), u)
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc(stop, "month"), F.expr("INTERVAL 1 MONTH"))
+    active = (s.filter(stop >= F.col("start_date"))
+               .select("plan_id", "start_date", stop.alias("_stop"), F.explode(months).alias("month"))
+               .filter((F.last_day("month") >= F.col("start_date")) & (F.last_day("month") <= F.col("_stop")))
+               .select("plan_id", "month", F.lit("active").alias("kind")))
+    events = started.unionByName(ended).unionByName(active)
+    return (events.groupBy("plan_id", "month")
+                  .agg(F.count_if(F.col("kind") == "started").alias("started"),
+                       F.count_if(F.col("kind") == "cancelled").alias("cancelled"),
+                       F.count_if(F.col("kind") == "expired").alias("expired"),
+                       F.count_if(F.col("kind") == "active").alias("active_at_month_end")))
+

@@ -74,3 +74,8 @@ def subscription_revenue_job(spark: SparkSession, root: str) -> DataFrame:
                                     read_table(spark, root, "user_subscriptions"),
                                     read_table(spark, root, "subscription_plans"))
 
+
+def subscription_churn_job(spark: SparkSession, root: str, until: str = "2026-12-31") -> DataFrame:
+    """Subscriptions started, cancelled, expired and active at month end, per plan and month."""
+    return ops.subscription_churn(read_table(spark, root, "user_subscriptions"), until)
+
