@@ -1,9 +1,10 @@
 """Ingest the views log and the driver pings as streams.
 
 Repeated deliveries are dropped by key with Spark's streaming deduplication,
-whose state lives in the checkpoint (use the RocksDB state store provider on
-a cluster: the state holds one entry per key ever seen).  Late rows are kept:
-no watermark is applied, because the dedup must be exact whatever the delay.
+whose state lives in the checkpoint; the job settings select the RocksDB
+state store, since the state holds one entry per key ever seen.  Late rows
+are kept: no watermark is applied, because the dedup must be exact whatever
+the delay.
 """
 
 from __future__ import annotations
