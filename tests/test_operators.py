@@ -172,3 +172,46 @@ def test_previous_within_matches_lag_across_buckets(spark):
     assert sorted(map(tuple, got.select("id", "prev").collect()), key=str) == \
         sorted(map(tuple, want.select("id", "prev").collect()), key=str)
     assert got.count() == 600
+
+
+def test_subscription_churn_counts_month_ends_by_brute_force(spark):
+    import calendar
+
+    from verdant.operators import billing
+    until = dt.date(2025, 6, 15)
+    # Odd rows on purpose: an end before the start, an open end, a start after the cut-off,
+    # an end after the cut-off, and statuses that do not count as endings.
+    subs = [(1, dt.date(2025, 1, 31), dt.date(2025, 3, 31), "EXPIRED"),
+            (1, dt.date(2025, 2, 1), None, "ACTIVE"),
+            (1, dt.date(2025, 4, 10), dt.date(2025, 4, 2), "CANCELLED"),
+            (2, dt.date(2024, 12, 31), dt.date(2025, 9, 30), "CANCELLED"),
+            (2, dt.date(2025, 7, 1), None, "ACTIVE"),
+            (2, dt.date(2025, 5, 31), dt.date(2025, 5, 31), "PAUSED")]
+    df = spark.createDataFrame(subs, "plan_id bigint, start_date date, end_date date, subscription_status string")
+    got = {(r.plan_id, r.month): (r.started, r.cancelled, r.expired, r.active_at_month_end)
+           for r in billing.subscription_churn(df, until.isoformat()).collect()}
+
+    def month_end(d):
+        return d.replace(day=calendar.monthrange(d.year, d.month)[1])
+
+    want = {}
+
+    def bump(plan, day, slot):
+        key = (plan, day.replace(day=1))
+        row = list(want.get(key, (0, 0, 0, 0)))
+        row[slot] += 1
+        want[key] = tuple(row)
+
+    for plan, start, end, status in subs:
+        if start > until:
+            continue
+        bump(plan, start, 0)
+        if end is not None and end <= until and status in ("CANCELLED", "EXPIRED"):
+            bump(plan, end, 1 if status == "CANCELLED" else 2)
+        stop = min(end or until, until)
+        m = start.replace(day=1)
+        while m <= stop:
+            if start <= month_end(m) <= stop:
+                bump(plan, m, 3)
+            m = (m + dt.timedelta(days=32)).replace(day=1)
+    assert got == want
