@@ -30,6 +30,40 @@ def save_toggle(toggles: DataFrame) -> DataFrame:
                   .select("nursery_id", "ad_id", F.col("_l.ts").alias("saved_at")))
 
 
+def ad_engagement_funnel(views: DataFrame, saves: DataFrame, enquiries: DataFrame) -> DataFrame:
+    """Per ad and week (weeks start on Monday): how far nurseries went.
+
+    ``viewing_nurseries`` distinct nurseries that viewed the ad,
+    ``anonymous_views`` distinct anonymous views (delivered copies count
+    once), ``saves`` bookmarks standing that were made that week (``saves``
+    as returned by ``save_toggle``), ``enquiries`` opened that week and
+    ``quotations`` among them that led to a quotation.  Each input is
+    aggregated per ad and week on its own, then the parts are stacked and
+    summed, so no outer join meets a hot ad's rows.
+    """
+    def week(c: str):
+        return F.date_trunc("week", c).cast("date").alias("week")
+
+    zero = F.lit(0).cast("bigint")
+    v = (views.groupBy("ad_id", week("viewed_at"))
+              .agg(F.countDistinct("nursery_id").alias("viewing_nurseries"),
+                   F.countDistinct(F.when(F.col("nursery_id").isNull(), F.col("view_id"))).alias("anonymous_views"))
+              .select("ad_id", "week", "viewing_nurseries", "anonymous_views", zero.alias("saves"),
+                      zero.alias("enquiries"), zero.alias("quotations")))
+    sv = (saves.groupBy("ad_id", week("saved_at")).agg(F.count(F.lit(1)).alias("saves"))
+               .select("ad_id", "week", zero.alias("viewing_nurseries"), zero.alias("anonymous_views"), "saves",
+                       zero.alias("enquiries"), zero.alias("quotations")))
+    quoted = clean_status("status").isin("QUOTATION_CREATED")
+    en = (enquiries.groupBy("ad_id", week("created_at"))
+                   .agg(F.count(F.lit(1)).alias("enquiries"), F.count_if(quoted).alias("quotations"))
+                   .select("ad_id", "week", zero.alias("viewing_nurseries"), zero.alias("anonymous_views"),
+                           zero.alias("saves"), "enquiries", "quotations"))
+    parts = v.unionByName(sv).unionByName(en)
+    return (parts.groupBy("ad_id", "week")
+                 .agg(*[F.sum(c).cast("bigint").alias(c) for c in
+                        ("viewing_nurseries", "anonymous_views", "saves", "enquiries", "quotations")]))
+
+
 def saved_ads(saves: DataFrame, ads: DataFrame) -> DataFrame:
     """Each nursery's bookmarked ads that still exist, with their title and status."""
     return (saves.join(ads.select("ad_id", "title", "status"), "ad_id")
