@@ -132,7 +132,8 @@ def reachable_pairs(machine: StateMachine) -> list[tuple[str, str]]:
     return sorted(pairs)
 
 
-def check_transitions(history: DataFrame, machines: dict[str, StateMachine]) -> DataFrame:
+def check_transitions(history: DataFrame, machines: dict[str, StateMachine],
+                      longest_history: int | None = None) -> DataFrame:
     """Status changes no sequence of legal moves explains.
 
     ``history`` holds ``entity, entity_id, ts, ord, status`` observations; the
@@ -140,7 +141,8 @@ def check_transitions(history: DataFrame, machines: dict[str, StateMachine]) ->
     observations are skipped).  The allowed pairs come from the machines'
     reachability and form a small literal table that is broadcast.  The
     status before each observation is taken per hour of an entity's history,
-    so a very long history is not ordered in one task.
+    so a very long history is not ordered in one task; ``longest_history``,
+    when known, spares counting the longest one.
     """
     spark = history.sparkSession
     allowed = spark.createDataFrame(
@@ -148,13 +150,17 @@ def check_transitions(history: DataFrame, machines: dict[str, StateMachine]) ->
         "entity string, from_status string, to_status string")
     observed = history.filter(F.col("status").isNotNull())
     steps = (previous_within(observed, ["entity", "entity_id"], ["ts", "ord"], "status",
-                             F.date_trunc("hour", "ts"), name="from_status")
+                             F.date_trunc("hour", "ts"), name="from_status", longest=longest_history)
              .filter(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status")))
              .select("entity", "entity_id", "from_status", F.col("status").alias("to_status"), F.col("ts").alias("at")))
     return steps.join(F.broadcast(allowed), ["entity", "from_status", "to_status"], "left_anti") \
                 .select("entity", "entity_id", "from_status", "to_status", "at")
 
 
+STATUS_OBSERVATIONS_PER_ROW = 4
+"""Most observations ``status_history`` derives from one stored row (an ad)."""
+
+
 def status_history(orders: DataFrame, quotations: DataFrame, ads: DataFrame,
                    subscriptions: DataFrame) -> DataFrame:
     """Status observations implied by each row's own timestamps.

@@ -47,7 +47,8 @@ SMALL_GROUP = 100_000
 
 
 def previous_within(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str,
-                    bucket: Column, name: str = "previous", small_group: int = SMALL_GROUP) -> DataFrame:
+                    bucket: Column, name: str = "previous", small_group: int = SMALL_GROUP,
+                    longest: int | None = None) -> DataFrame:
     """Add ``name``: the ``value`` of the row before in the group's order.
 
     When the largest group (one partially aggregated count) holds at most
@@ -55,10 +56,13 @@ def previous_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
     by the group.  Otherwise the lag is taken within ``(group, bucket)``
     chunks, and a chunk's first row takes the last value of the chunk
     before, from a summary with one row per chunk.  ``bucket`` must be
-    non-decreasing along the order.
+    non-decreasing along the order.  A caller that knows the largest group
+    passes it as ``longest`` and saves the count; a wrong value costs only
+    the skew protection, never the result.
     """
     g = list(group_cols)
-    longest = df.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    if longest is None:
+        longest = df.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
     if longest <= small_group:
         return df.withColumn(name, F.lag(value).over(Window.partitionBy(*g).orderBy(*order_cols)))
     d = df.withColumn("_bucket", bucket)

@@ -48,7 +48,9 @@ def check_transitions_job(spark: SparkSession, root: str) -> DataFrame:
                                  read_table(spark, root, "quotations"),
                                  read_table(spark, root, "market_ads"),
                                  read_table(spark, root, "user_subscriptions"))
-    return ops.check_transitions(history, MACHINES)
+    # Keys are unique in these tables, so no entity has more observations
+    # than one row yields.
+    return ops.check_transitions(history, MACHINES, longest_history=ops.STATUS_OBSERVATIONS_PER_ROW)
 
 
 def audit_diff_job(spark: SparkSession, root: str, as_of: str = "2026-03-01 00:00:00") -> DataFrame:
