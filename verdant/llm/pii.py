@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 LOCAL = "A-Za-z0-9._%+-"
 NEEDED_SCORE = 0.5
 NEARBY = 40
-"""Characters before a span in which context words count."""
+"""Characters before a span, back to the span before, in which context words
+count."""
+TOGETHER = 256
+"""Matches placed one by one before they join the others: an array is copied
+whenever it grows."""
 
 
 def _luhn(value: Column) -> Column:
@@ -78,17 +82,20 @@ FURTHER = (
 """Kinds beside the base ones; they count from a score of 0.5."""
 
 
-def _spans(kind: Kind, found: str) -> Column:
-    """The confirmed spans of ``kind`` as an array.  ``found`` holds the matches;
-    what lies between them gives their places."""
-    pairs = F.arrays_zip(F.split("text", kind.pattern, -1).alias("gap"), F.col(found).alias("value"))
+def _pairs(kind: Kind, found: str) -> Column:
+    """Each match with the text before it, back to the match before."""
+    return F.when(F.size(found) > 0, F.arrays_zip(F.split("text", kind.pattern, -1).alias("gap"),
+                                                  F.col(found).alias("value")))
+
+
+def _spans(kind: Kind, pairs: str) -> Column:
+    """The confirmed spans of ``kind``, whose places follow from ``pairs``."""
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,score:double>>")
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
-        near = F.lower(F.substring(F.col("text"), F.greatest(start - NEARBY, F.lit(0)) + 1,
-                                   F.least(start, F.lit(NEARBY))))
+        near = F.lower(F.substring(pair["gap"], -NEARBY, NEARBY))
         score = F.lit(kind.score) + F.when(near.rlike(rf"\b(?:{kind.context})\b"), 0.3).otherwise(0.0)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
                         pair["value"].alias("value"), score.alias("score"))
@@ -98,9 +105,15 @@ def _spans(kind: Kind, found: str) -> Column:
         return F.struct(end.alias("at"), F.when(good, F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    placed = F.aggregate(pairs, start, step, lambda done: done["spans"])
-    return F.when(F.size(found) > 0, placed).otherwise(empty)
+    def steps(done: Column, part: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), empty.alias("spans"))
+        here = F.aggregate(F.slice(pairs, part * TOGETHER + 1, TOGETHER), start, step)
+        return F.struct(here["at"].alias("at"), F.concat(done["spans"], here["spans"]).alias("spans"))
+
+    nothing = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    parts = F.sequence(F.lit(0), F.floor(F.size(pairs) / TOGETHER).cast("int"))
+    placed = F.aggregate(parts, nothing, steps, lambda done: done["spans"])
+    return F.when(F.size(pairs) > 0, placed).otherwise(empty)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -116,4 +129,5 @@ def personal_data(docs: DataFrame) -> DataFrame:
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     matched = text.select("*", *[F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0)).alias(f"_{k.name}")
                                  for k in kinds])
-    return matched.select("doc_id", F.concat(*[_spans(k, f"_{k.name}") for k in kinds]).alias("spans"))
+    paired = matched.select("doc_id", *[_pairs(k, f"_{k.name}").alias(f"_{k.name}") for k in kinds])
+    return paired.select("doc_id", F.concat(*[_spans(k, f"_{k.name}") for k in kinds]).alias("spans"))
