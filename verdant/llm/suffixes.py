@@ -33,9 +33,9 @@ LENGTH = 200
 SAMPLE = 32
 PIECE = 1 << 18
 """Strings of one text looked at together."""
-BUCKET = 20_000
+BUCKET = 4_000
 """Stretches that one task sorts as a bucket, at most."""
-HELD = 8 << 20
+HELD = 1 << 20
 """Bytes of stretches sorted together."""
 
 _DICE = np.random.default_rng(20250101)
@@ -236,13 +236,11 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, sample: int = SAMPLE
             .union(_count_strings(cut.where("crowded"), length)))
 
 
-def _remove(text: bytes, ranges: list[dict] | None, length: int) -> tuple[int, int, int, bytes]:
+def _remove(text: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tuple[int, int, int, bytes]:
     """Size of the text, bytes and spans removed, and what is left."""
-    if not ranges:
+    if not len(first):
         return len(text), 0, 0, text
-    change = np.zeros(len(text) + 1, np.int32)
-    np.add.at(change, [r["first"] for r in ranges], 1)
-    np.add.at(change, [r["last"] + length for r in ranges], -1)
+    change = np.bincount(first, minlength=len(text) + 1) - np.bincount(last + length, minlength=len(text) + 1)
     gone = np.cumsum(change[:-1]) > 0
     left = np.frombuffer(text, np.uint8)[~gone].tobytes()
     return len(text), int(gone.sum()), len(_runs(gone)), left
@@ -264,8 +262,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, sample: int =
     joined = docs.select("doc_id", "text").join(ranges, "doc_id", "left")
 
     def rows(batch):
-        made = [_remove(text, ranges, length)
-                for text, ranges in zip(encoded(batch["text"]), batch["ranges"].to_pylist())]
+        ends, ranges = batch["ranges"].offsets.to_numpy(), batch["ranges"].values
+        first, last = ranges.field("first").to_numpy(), ranges.field("last").to_numpy()
+        made = [_remove(text, first[a:b], last[a:b], length)
+                for text, a, b in zip(encoded(batch["text"]), ends, ends[1:])]
         return {"doc_id": batch["doc_id"], **dict(zip(("n_bytes", "n_removed", "n_spans", "kept"), zip(*made)))}
 
     return map_batches(joined, rows, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
