@@ -12,7 +12,7 @@ def _to_smallest(links: DataFrame, node: str, other: str) -> DataFrame:
     """Hang what ``node`` is linked with on the smallest of it all.  The minimum
     is a partial aggregate joined back, so a node with very many links is never
     gathered."""
-    least = links.groupBy(node).agg(F.min(other).alias("least"))
+    least = stored(links.groupBy(node).agg(F.min(other).alias("least")), "least_neighbours")
     return links.join(least, node).withColumn("least", F.least("least", node))
 
 

@@ -83,7 +83,7 @@ def fingerprints(docs: DataFrame, primes: tuple[int, int] = PRIMES) -> DataFrame
 def _collisions(docs: DataFrame, prints: DataFrame) -> DataFrame:
     """Fingerprints (with lengths) that texts of different content share."""
     key = ["fingerprint", "n_bytes"]
-    shared = prints.groupBy(*key).count().where("count > 1").drop("count")
+    shared = stored(prints.groupBy(*key).count().where("count > 1").drop("count"), "shared_fingerprints")
     suspects = prints.join(shared, key).select("doc_id", *key)
     text = F.translate("text", UPPER, LOWER)
     chunks = (docs.select("doc_id", "text").join(suspects, "doc_id")
@@ -109,8 +109,8 @@ def exact_duplicates(docs: DataFrame, primes: tuple[int, int] = PRIMES) -> DataF
     collisions = stored(_collisions(docs, prints), "fingerprint_collisions")
     told = prints.join(collisions, ["fingerprint", "n_bytes"], "left")
     told = told.withColumn("content", F.when(F.col("collides"), F.col("text_sha256")).otherwise(""))
-    groups = told.groupBy(*key).agg(F.max("doc_id").alias("keep_id"),
-                                    F.count(F.lit(1)).alias("group_size"))
+    groups = stored(told.groupBy(*key).agg(F.max("doc_id").alias("keep_id"),
+                                           F.count(F.lit(1)).alias("group_size")), "equal_texts")
     return told.join(groups, key).select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

@@ -47,8 +47,8 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     key = ["first_key", "second_key"]
     windows = stored(_windows(docs, size), "line_windows")
     place = F.struct("doc_id", "line")
-    first = (windows.groupBy(*key).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
-             .where("times > 1").drop("times"))
+    first = stored(windows.groupBy(*key).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+                   .where("times > 1").drop("times"), "first_windows")
     later = windows.join(first, key).where(place > F.col("first")).select("doc_id", "line")
     marked = later.groupBy("doc_id").agg(F.collect_set("line").alias("starts")).withColumnRenamed("doc_id", "_id")
     joined = (docs.select("doc_id", "text").join(marked, F.col("doc_id") == F.col("_id"), "left")

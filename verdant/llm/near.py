@@ -175,7 +175,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
     smallest = (roots.join(nodes, roots["node"] == nodes["fingerprint"])
                 .groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = roots.join(smallest, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    members = nodes.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    members = stored(nodes.join(named, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")), "alike")
     return prints.join(members, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -25,7 +25,11 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back, so that
     several later steps use it without computing it again, and a lost executor
-    costs a read."""
+    costs a read.
+
+    Per-key summaries are stored before they are joined back: a join right
+    after the aggregate would reuse its partitions, which Spark cannot split
+    when one key holds much of the rows."""
     return write_snapshot(df, name, area="corpus")
 
 

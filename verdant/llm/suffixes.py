@@ -222,13 +222,14 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, sample: int = SAMPLE
     """``doc_id, first, last``: ranges of places where strings of ``length``
     bytes begin that also begin elsewhere in the corpus."""
     every = stored(_all_stretches(docs, length, sample), "stretches")
-    common = every.groupBy("sample").count().where("count > 1").select("sample")
+    common = stored(every.groupBy("sample").count().where("count > 1").select("sample"), "common_samples")
     shared = stored(every.join(common, "sample"), "shared_stretches")
     kinds = stored(shared.groupBy("sample", "whole").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "first", "last")).alias("one")), "stretch_kinds")
     whole = shared.join(kinds.where("times > 1").select("sample", "whole"), ["sample", "whole"])
-    mixed = (kinds.groupBy("sample").agg(F.count(F.lit(1)).alias("kinds"), F.min("times").alias("least"))
-             .where("kinds > 1 and least = 1").select("sample", (F.col("kinds") > bucket).alias("crowded")))
+    mixed = stored(kinds.groupBy("sample").agg(F.count(F.lit(1)).alias("kinds"), F.min("times").alias("least"))
+                   .where("kinds > 1 and least = 1").select("sample", (F.col("kinds") > bucket).alias("crowded")),
+                   "mixed_samples")
     wanted = kinds.join(mixed, "sample").select("sample", "one.*", (F.col("times") == 1).alias("open"), "crowded")
     cut = stored(_cut_out(docs, wanted, length), "cut_stretches")
     return (whole.select("doc_id", "first", "last")
