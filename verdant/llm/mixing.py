@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 PERIOD = 1000
 """Slots after which the schedule repeats; weights are rounded to its parts."""
 BLOCK_CHARS = 100_000
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 """Documents numbered together; a larger source is numbered in several tasks."""
 
 
