@@ -260,7 +260,8 @@ def market_permissions(ads: DataFrame) -> DataFrame:
     Owners and managers act for their own nursery (``own_nursery`` true) or as
     another nursery; buyers and drivers get nothing; admins browse, post,
     edit, archive and review reports but do not save, enquire or report.
-    Nobody enquires on their own nursery's ad.  Rows are generated per ad with
+    Other nurseries see and answer only published ads; nobody enquires on their
+    own nursery's ad, whose staff reply to enquiries instead.  Rows are generated per ad with
     ``explode``, so no join is needed.
     """
     s = F.col("status")
@@ -273,11 +274,12 @@ def market_permissions(ads: DataFrame) -> DataFrame:
         own_lit = F.lit(own) if own is not None else F.lit(None).cast("boolean")
         return F.struct(
             F.lit(role).alias("role"), own_lit.alias("own_nursery"),
-            F.lit(staff or admin).alias("browse"),
+            (F.lit((staff and bool(own)) or admin) | (F.lit(staff) & F.coalesce(live, F.lit(False)))).alias("browse"),
             ((F.lit(staff and bool(own)) | F.lit(admin)) & not_archived).alias("edit"),
             ((F.lit(staff and bool(own)) | F.lit(admin)) & not_archived).alias("archive"),
             (F.lit(staff and not own) & live).alias("save"),
             (F.lit(staff and not own) & live).alias("enquire"),
+            F.lit(staff and bool(own)).alias("reply"),
             (F.lit(staff and not own) & live).alias("report"),
             F.lit(admin).alias("review_reports"))
 

@@ -46,9 +46,9 @@ def subscription_create(requests: DataFrame, plans: DataFrame, subscriptions: Da
     The cycle defaults to ``MONTHLY`` and ``ANNUAL`` reads as ``YEARLY``.
     Refusals, first match wins: ``plan_inactive`` (unknown or inactive plan),
     ``bad_cycle`` (not one of the plan's listed cycles, or no price for it),
-    ``already_active`` (the user holds an ``ACTIVE`` subscription covering
-    the start date), ``duplicate_request`` (a user's later request in the same
-    batch; the earliest start, then the lowest id, is the one considered).
+    ``already_active`` (the user holds an ``ACTIVE`` subscription, whatever its
+    dates), ``duplicate_request`` (of a user's requests that pass the other
+    rules, all but the one with the earliest start, then the lowest id).
     An accepted request gets its inclusive end date and price.
     """
     raw = F.upper(F.trim(F.coalesce(F.col("billing_cycle"), F.lit("MONTHLY"))))
@@ -57,24 +57,22 @@ def subscription_create(requests: DataFrame, plans: DataFrame, subscriptions: Da
     f = F.from_json("features", FEATURES_SCHEMA)
     p = plans.select("plan_id", F.col("is_active").alias("_plan_active"), "monthly_price", "yearly_price",
                      f["cycles"].alias("_cycles"))
-    covering = subscriptions.filter(F.col("subscription_status") == "ACTIVE") \
-                            .select(F.col("user_id").alias("_u"), F.col("start_date").alias("_s"),
-                                    F.col("end_date").alias("_e"))
-    cover = ((F.col("user_id") == F.col("_u")) & (F.col("_s") <= F.col("start_date"))
-             & (F.col("_e").isNull() | (F.col("_e") >= F.col("start_date"))))
-    active_ids = r.join(covering, cover, "left_semi").select("request_id").withColumn("_active", F.lit(True))
-    j = (first_in_group(r, ["user_id"], ["start_date", "request_id"])
-         .join(p, "plan_id", "left").join(active_ids, "request_id", "left"))
+    active = (subscriptions.filter(F.col("subscription_status") == "ACTIVE").select("user_id").distinct()
+              .withColumn("_active", F.lit(True)))
+    j = r.join(p, "plan_id", "left").join(active, "user_id", "left")
     price = F.when(F.col("billing_cycle") == "YEARLY", F.col("yearly_price")).otherwise(F.col("monthly_price"))
     months = cycle_months("billing_cycle")
     cycle_ok = months.isNotNull() & price.isNotNull() & (
         F.col("_cycles").isNull() | F.array_contains(F.col("_cycles"), F.col("billing_cycle")))
     reason = (F.when(~F.coalesce(F.col("_plan_active"), F.lit(False)), F.lit("plan_inactive"))
                .when(~cycle_ok, F.lit("bad_cycle"))
-               .when(F.col("_active").isNotNull(), F.lit("already_active"))
-               .when(~F.col("_first"), F.lit("duplicate_request")))
+               .when(F.col("_active").isNotNull(), F.lit("already_active")))
+    # Refused requests form groups of their own, so they never come before a good one.
+    judged = first_in_group(j.withColumn("_refused", reason).withColumn("_open", reason.isNull()),
+                            ["user_id", "_open"], ["start_date", "request_id"])
+    reason = F.coalesce("_refused", F.when(~F.col("_first"), F.lit("duplicate_request")))
     ok = reason.isNull()
-    return j.select("request_id", "user_id", "plan_id", "billing_cycle", "start_date",
+    return judged.select("request_id", "user_id", "plan_id", "billing_cycle", "start_date",
                     F.when(ok, period_end("start_date", months)).alias("end_date"),
                     F.when(ok, price).cast("decimal(12,2)").alias("price"),
                     ok.alias("accepted"), reason.alias("reason"))

@@ -188,15 +188,23 @@ def notification_render(notifications: DataFrame, templates: DataFrame) -> DataF
 
     ``templates``: ``type, version, body, is_active``; the highest active
     version of a type is used.  ``{{name}}`` in the body is replaced by the
-    value of ``name`` in the data; unknown placeholders stay as written.
+    value of ``name`` in the data; unknown placeholders stay as written, and so
+    do values that look like placeholders.
     A notification without an active template gets a null ``text``.
     """
     active = (templates.filter(F.col("is_active"))
                        .groupBy("type").agg(F.max_by("body", "version").alias("body")))
     data = F.from_json("data", "map<string,string>")
-    fill = F.aggregate(F.map_entries(data), F.col("body"),
-                       lambda acc, kv: F.replace(acc, F.concat(F.lit("{{"), kv["key"], F.lit("}}")),
-                                                 F.coalesce(kv["value"], F.lit(""))))
+    place = r"\{\{[^{}]*\}\}"
+    parts = F.arrays_zip(F.split("body", place, -1).alias("before"),
+                         F.regexp_extract_all("body", F.lit(place), F.lit(0)).alias("name"))
+
+    def filled(part):
+        name = F.substring(part["name"], F.lit(3), F.length(part["name"]) - 4)
+        value = F.when(F.map_contains_key(data, name), F.coalesce(F.element_at(data, name), F.lit("")))
+        return F.concat(part["before"], F.coalesce(value, part["name"], F.lit("")))
+
+    fill = F.array_join(F.transform(parts, filled), "")
     return (notifications.join(active, "type", "left")
                          .select("notification_id", "user_id", "type",
                                  F.when(F.col("body").isNotNull(), F.coalesce(fill, F.col("body")))

@@ -236,9 +236,9 @@ def download_audit(downloads: DataFrame, quotations: DataFrame, nurseries: DataF
 def quotation_assign(quotations: DataFrame, nurseries: DataFrame, commands: DataFrame) -> DataFrame:
     """Set, replace or clear the single assignee of quotations.
 
-    ``commands``: ``quotation_id, seq, ts, actor_id, assignee_id`` (null
-    clears).  Only the owner of the quotation's nursery may assign (an owner
-    may name themselves); converted quotations refuse with
+    ``commands``: ``quotation_id, seq, ts, actor_id, actor_role, assignee_id``
+    (null clears).  Only the owner of the quotation's nursery (who may name
+    themselves) and admins may assign; converted quotations refuse with
     ``already_converted``.  Returns each command with ``accepted`` and
     ``reason``; the last accepted command per quotation decides the assignee.
     """
@@ -247,7 +247,7 @@ def quotation_assign(quotations: DataFrame, nurseries: DataFrame, commands: Data
     j = commands.join(q, "quotation_id", "left").join(own, ["actor_id", "nursery_id"], "left")
     reason = (F.when(F.col("nursery_id").isNull() & F.col("status").isNull(), F.lit("unknown_quotation"))
                .when(F.col("status") == "CONVERTED", F.lit("already_converted"))
-               .when(F.col("_owner").isNull(), F.lit("forbidden")))
+               .when(F.col("_owner").isNull() & ~F.col("actor_role").eqNullSafe("ADMIN"), F.lit("forbidden")))
     return j.select("quotation_id", "seq", "ts", "actor_id", "assignee_id",
                     reason.isNull().alias("accepted"), reason.alias("reason"))
 

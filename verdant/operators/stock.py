@@ -39,13 +39,18 @@ def current_stock(stock: DataFrame) -> DataFrame:
 def merge_current_stock(previous: DataFrame | None, current: DataFrame) -> DataFrame:
     """Upsert freshly merged current rows into a previous current-stock table.
 
-    Keys present in ``current`` take its row; other keys keep the previous
-    row.  Merging the same input twice gives the same table.
+    The newest row of a key wins, by ``last_updated_at`` and then
+    ``inventory_id``, whichever side it comes from; of the same row in both,
+    the one in ``current`` stays.  Merging the same input twice gives the same
+    table.
     """
     if previous is None:
         return current
-    kept = previous.join(current.select(*STOCK_KEY), list(STOCK_KEY), "left_anti")
-    return kept.unionByName(current)
+    others = [c for c in current.columns if c not in (*STOCK_KEY, "last_updated_at", "inventory_id")]
+    both = previous.withColumn("_fresh", F.lit(0)).unionByName(current.withColumn("_fresh", F.lit(1)))
+    newest = F.max(F.struct("last_updated_at", "inventory_id", "_fresh", *others)).alias("_row")
+    return both.groupBy(*STOCK_KEY).agg(newest).select(
+        *[c if c in STOCK_KEY else F.col(f"_row.{c}").alias(c) for c in current.columns])
 
 
 def inventory_availability(stock: DataFrame) -> DataFrame:

@@ -100,14 +100,14 @@ def counter_resync(codes: list[CodeColumn]) -> DataFrame:
 
     Undated prefixes give one row with a null day and the largest number in
     use; dated prefixes give one row per day present.  Codes that do not match
-    their pattern are ignored; a prefix without a valid code gives 0.
+    their pattern, or name an impossible day, are ignored; a prefix without a valid code gives 0.
     """
     parts = []
     for spec in codes:
         c = F.col(spec.column)
         if spec.dated:
             pattern = f"^{spec.prefix}-([0-9]{{8}})-([0-9]+)$"
-            day = F.to_date(F.regexp_extract(c, pattern, 1), "yyyyMMdd")
+            day = F.try_to_date(F.regexp_extract(c, pattern, 1), "yyyyMMdd")
             number = F.regexp_extract(c, pattern, 2)
         else:
             pattern = f"^{spec.prefix}-([0-9]+)$"
@@ -220,20 +220,21 @@ def cascade_delete(tables: dict[str, DataFrame], keys: dict[str, str], root: str
     Cascading children are deleted with their parent, set-null children lose
     the reference, and a restricting child blocks the delete of the root row
     it descends from (and of everything that delete would cascade to).  Only
-    the edge metadata is walked on the driver; each step is a semi-join.
+    the edge metadata is walked on the driver; each step is a semi-join.  A table
+    that several paths reach is followed along each of them; a path ends where
+    it comes back to a table that it has passed.
 
     Returns ``table_name, row_key, root_key, action`` with action ``delete``,
     ``set_null:COLUMN`` or ``blocked``.
     """
     rk = keys[root]
-    frontier = {root: root_keys.select(F.col(rk).alias("_key"), F.col(rk).alias("_root"))}
-    candidates = [(root, frontier[root])]
+    doomed = root_keys.select(F.col(rk).alias("_key"), F.col(rk).alias("_root"))
+    candidates = [(root, doomed)]
     set_null, blockers = [], []
-    seen = {root}
-    queue = [root]
+    queue = [(doomed, (root,))]
     while queue:
-        parent = queue.pop(0)
-        doomed = frontier[parent]
+        doomed, path = queue.pop(0)
+        parent = path[-1]
         for e in (e for e in edges if e.parent == parent):
             child = tables[e.child]
             ck = keys[e.child]
@@ -241,11 +242,9 @@ def cascade_delete(tables: dict[str, DataFrame], keys: dict[str, str], root: str
                          .join(doomed.select(F.col("_key").alias("_ref"), "_root"), "_ref")
                          .select("_key", "_root"))
             if e.action == "cascade":
-                frontier[e.child] = hits if e.child not in frontier else frontier[e.child].unionByName(hits)
                 candidates.append((e.child, hits))
-                if e.child not in seen:
-                    seen.add(e.child)
-                    queue.append(e.child)
+                if e.child not in path:
+                    queue.append((hits, (*path, e.child)))
             elif e.action == "set_null":
                 set_null.append((e.child, e.column, hits))
             else:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.functions.geo import valid_coordinates
 from verdant.operators import stock as ops
 from verdant.sources import published_version, publish_version, read_table, write_version
 
@@ -17,15 +18,17 @@ def inventory_availability_job(spark: SparkSession, root: str) -> DataFrame:
 def inventory_snapshot_merge_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge stock rows into the current stock table and publish the new version.
 
-    The previous published version (if any) is upserted by natural key, so a
-    rerun over the same input publishes an identical table.  Returns the
-    merged rows of this input.
+    Each source folder has a published table of its own.  Its previous version
+    (if any) is upserted by natural key, the newest row winning, so a rerun over
+    the same input publishes an identical table.  Returns the merged rows of
+    this input's keys.
     """
+    dataset = f"current_stock/{md5(root.rstrip('/').encode()).hexdigest()}"
     current = ops.current_stock(read_table(spark, root, "nursery_inventory"))
-    prev_dir = published_version(spark, "current_stock")
+    prev_dir = published_version(spark, dataset)
     previous = spark.read.parquet(prev_dir) if prev_dir else None
     path = write_version(ops.merge_current_stock(previous, current), "current_stock")
-    publish_version(spark, "current_stock", path)
+    publish_version(spark, dataset, path)
     merged = spark.read.parquet(path)
     return merged.join(current.select(*ops.STOCK_KEY), list(ops.STOCK_KEY), "left_semi")
 
@@ -34,14 +37,6 @@ def stale_stock_alert_job(spark: SparkSession, root: str, as_of: str = "2026-07-
     return ops.stale_stock_alert(read_table(spark, root, "nursery_inventory"), as_of)
 
 
-def network_nurseries(nurseries: DataFrame) -> DataFrame:
-    """Network members with usable coordinates, as ``id, lat, lon, radius_km``."""
-    return (nurseries.filter(F.coalesce(F.col("network_member"), F.lit(False))
-                             & valid_coordinates("latitude", "longitude"))
-                     .select("nursery_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-                             F.col("service_radius_km").alias("radius_km"), "deleted_at"))
-
-
 def nearest_points_job(spark: SparkSession, root: str, k: int = 3, radius_km: float = 50.0) -> DataFrame:
     """The k nearest live nurseries to each ad's pickup point."""
     ads = read_table(spark, root, "market_ads")

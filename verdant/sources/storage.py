@@ -18,6 +18,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,12 +84,18 @@ def publish_version(spark: SparkSession, dataset: str, version_dir: str) -> None
 
 
 def published_version(spark: SparkSession, dataset: str) -> str | None:
-    """The most recently published version directory of ``dataset``, if any."""
+    """The most recently published version directory of ``dataset``, if any.
+
+    Only a log that does not exist means that none was published; any other
+    failure to read it is raised.
+    """
     log = f"{work_root(spark)}/published/{dataset}"
     try:
         rows = (spark.read.schema("version_dir string, published_at timestamp")
                      .json(log).orderBy(F.desc("published_at"), F.desc("version_dir"))
                      .limit(1).collect())
-    except Exception:  # no version was ever published
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return rows[0]["version_dir"] if rows else None

@@ -88,12 +88,13 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-_RESOLVED: dict[tuple[int, str, str], DataFrame] = {}
+_STORED: dict[str, StructType] = {}
 
 
 def forget_tables() -> None:
-    """Drop the resolved table relations, so the next read lists the files again."""
-    _RESOLVED.clear()
+    """Drop the remembered stored schemas, so the next read looks at the files
+    again.  Needed only when a table's columns or types were changed in place."""
+    _STORED.clear()
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -104,21 +105,16 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     converted with ``try_cast``.  Use ``read_declared`` to see which values
     failed to convert.
 
-    The resolved relation (file listing, footer schema, projection) is kept
-    per session, folder and table, so jobs that read the same tables do not
-    resolve them again; input tables are immutable snapshots.  Call
-    ``forget_tables`` after replacing files in place.
+    Only the stored schema is remembered between reads.  The files are listed
+    every time, so rows added during a session are seen.
     """
-    key = (id(spark), root, table)
-    if key not in _RESOLVED:
-        _RESOLVED[key] = _resolve_table(spark, root, table)
-    return _RESOLVED[key]
-
-
-def _resolve_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    schema = declared_schema(table)
-    raw = spark.read.parquet(table_path(root, table))
-    stored = {f.name: f.dataType for f in raw.schema.fields}
+    path = table_path(root, table)
+    if path not in _STORED:
+        _STORED[path] = spark.read.parquet(path).schema
+    raw, schema = spark.read.schema(_STORED[path]).parquet(path), declared_schema(table)
+    stored = {f.name: f.dataType for f in _STORED[path].fields}
+    if all(stored.get(f.name) == f.dataType for f in schema.fields):
+        return raw.select(*schema.names)
     cols = []
     for field in schema.fields:
         if field.name not in stored:
