@@ -104,3 +104,43 @@ def test_values_that_look_like_placeholders_stay(spark):
     templates = spark.createDataFrame([("T", 1, "{{a}}-{{b}}-{{n}}-{{x}}.", True)],
                                       "type string, version int, body string, is_active boolean")
     assert engagement.notification_render(notes, templates).first().text == "{{b}}-B--{{x}}."
+
+
+class _State:
+    """The state of one timer between batches, as the engine keeps it."""
+
+    def __init__(self):
+        self.get, self.exists, self.hasTimedOut, self.wakes, self.watermark = None, False, False, None, 0
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def remove(self):
+        self.get, self.exists = None, False
+
+    def setTimeoutTimestamp(self, at):
+        assert at > self.watermark
+        self.wakes = at
+
+
+def test_an_older_event_does_not_revive_a_cancelled_deadline():
+    import pandas as pd
+
+    from verdant.streaming.state import _deadline_timer
+
+    at = lambda hour: pd.Timestamp(2025, 1, 1, hour)
+    event = lambda seq, ts, due: pd.DataFrame({"seq": [seq], "ts": [at(ts)], "due_at": [due and at(due)]})
+    state = _State()
+    state.watermark = at(0).value // 1_000_000
+    assert list(_deadline_timer((1,), iter([event(2, 5, None)]), state)) == [] and state.exists
+    assert list(_deadline_timer((1,), iter([event(1, 3, 9)]), state)) == []
+    state.watermark, state.hasTimedOut = at(10).value // 1_000_000, True
+    assert list(_deadline_timer((1,), iter([]), state)) == [] and not state.exists
+    state.watermark, state.hasTimedOut = at(10).value // 1_000_000, False
+    list(_deadline_timer((1,), iter([event(3, 11, 12)]), state))
+    state.watermark, state.hasTimedOut = at(13).value // 1_000_000, True
+    fired = list(_deadline_timer((1,), iter([]), state))
+    assert [f.due_at[0] for f in fired] == [at(12)] and not state.exists

@@ -102,7 +102,7 @@ def stream_notifications(events: DataFrame, home: str) -> DataFrame:
 # ---- deadline timers ---------------------------------------------------------
 
 DEADLINE_OUT = "entity_id long, due_at timestamp, fired_at timestamp"
-DEADLINE_STATE = "due_at timestamp, version long"
+DEADLINE_STATE = "due_at timestamp, seen_at timestamp, seen_seq long"
 
 
 def _fired(entity_id, due, at) -> pd.DataFrame:
@@ -115,33 +115,37 @@ def _deadline_timer(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     New events are replayed in event-time order: a deadline that lies before
     the next event's time fired before that event could move or cancel it.
     A deadline already behind the watermark fires at once; the rest wait on
-    an event-time timeout.
+    an event-time timeout.  An event that arrives after a newer one changes
+    nothing; the newest event is remembered, also once its deadline is
+    cancelled or has fired, until no older one can arrive.
     """
     (entity_id,) = key
     watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-    if state.hasTimedOut:
-        due, _ = state.get
-        state.remove()
-        yield _fired(entity_id, pd.Timestamp(due), watermark)
-        return
-    events = [pdf for pdf in batches if len(pdf)]
-    if not events:
-        return
-    due, version = (pd.Timestamp(state.get[0]), state.get[1]) if state.exists else (None, -1)
-    for ev in pd.concat(events).sort_values(["ts", "seq"]).itertuples(index=False):
+    due, seen = None, (pd.Timestamp.min, -1)
+    if state.exists:
+        stored_due, seen_at, seen_seq = state.get
+        due = None if pd.isna(stored_due) else pd.Timestamp(stored_due)
+        seen = (pd.Timestamp(seen_at), seen_seq)
+    events = [] if state.hasTimedOut else [pdf for pdf in batches if len(pdf)]
+    for ev in pd.concat(events).sort_values(["ts", "seq"]).itertuples(index=False) if events else ():
         ts = pd.Timestamp(ev.ts)
+        if (ts, ev.seq) <= seen:
+            continue
         if due is not None and due <= ts:
             yield _fired(entity_id, due, ts)
         due = None if pd.isna(ev.due_at) else pd.Timestamp(ev.due_at)
-        version += 1
-    if due is None:
-        state.remove()
-    elif due <= watermark:
-        state.remove()
+        seen = (ts, ev.seq)
+    if due is not None and due <= watermark:
         yield _fired(entity_id, due, watermark)
-    else:
-        state.update((due.to_pydatetime(), version))
-        state.setTimeoutTimestamp(int(due.value // 1_000_000))
+        due = None
+    wake = seen[0] if due is None else due
+    if wake <= watermark:
+        if state.exists:
+            state.remove()
+        return
+    state.update((due.to_pydatetime() if due is not None else None, seen[0].to_pydatetime(), int(seen[1])))
+    # A timeout lies at least one millisecond beyond the watermark.
+    state.setTimeoutTimestamp(max(int(wake.value // 1_000_000), state.getCurrentWatermarkMs() + 1))
 
 
 def deadline_timers(deadlines: DataFrame, lateness: str = "1 hour") -> DataFrame:
