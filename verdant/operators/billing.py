@@ -337,3 +337,32 @@ def subscription_churn(subscriptions: DataFrame, until) -> DataFrame:
                        F.count_if(F.col("kind") == "expired").alias("expired"),
                        F.count_if(F.col("kind") == "active").alias("active_at_month_end")))
 
+
+def manager_quota_usage(nurseries: DataFrame, quotations: DataFrame, subscriptions: DataFrame,
+                        plans: DataFrame, day) -> DataFrame:
+    """Each nursery's managers at the end of ``day`` against the limit of its owner's plan.
+
+    Managers are the users assigned to the nursery's live quotations so far,
+    without its owner.  The plan is that of the owner's ``ACTIVE`` subscription
+    covering ``day``, latest start then greatest id.  A null limit means
+    unlimited.  Every nursery has a row.
+    """
+    d = date_lit(day)
+    assigned = (quotations.filter(F.col("deleted_at").isNull() & (F.to_date("created_at") <= d)
+                                  & F.col("assigned_manager_user_id").isNotNull())
+                          .select("nursery_id", F.col("assigned_manager_user_id").alias("_manager")).distinct())
+    owners = nurseries.select("nursery_id", "owner_user_id")
+    managers = (assigned.join(owners, "nursery_id")
+                        .filter(~F.col("_manager").eqNullSafe(F.col("owner_user_id")))
+                        .groupBy("nursery_id").agg(F.count(F.lit(1)).alias("managers")))
+    covering = (subscriptions.filter((F.col("subscription_status") == "ACTIVE") & (F.col("start_date") <= d)
+                                     & (F.col("end_date").isNull() | (F.col("end_date") >= d)))
+                             .groupBy(F.col("user_id").alias("owner_user_id"))
+                             .agg(F.max(F.struct("start_date", "user_subscription_id", "plan_id"))["plan_id"]
+                                  .alias("plan_id")))
+    limits = plans.select("plan_id", F.col("max_managers").alias("manager_limit"))
+    out = (owners.join(managers, "nursery_id", "left").join(covering, "owner_user_id", "left")
+                 .join(limits, "plan_id", "left")
+                 .withColumn("managers", F.coalesce("managers", F.lit(0).cast("bigint"))))
+    return out.select("nursery_id", "managers", "plan_id", "manager_limit",
+                      F.coalesce(F.col("managers") > F.col("manager_limit"), F.lit(False)).alias("over"))

@@ -9,10 +9,11 @@ partially before their shuffle, so no task ever holds a hot ad's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.core import ts_lit
+from verdant.operators.sequencing import number_within
 
 AD_LIFETIME = "INTERVAL 30 DAYS"
 
@@ -121,3 +122,40 @@ def nursery_activity(nurseries: DataFrame, quotations: DataFrame, orders: DataFr
            .join(a, "nursery_id", "left").join(v, "nursery_id", "left"))
     return out.select("nursery_id", *[F.coalesce(F.col(c), zero).alias(c)
                                       for c in ("quotations", "orders", "ads", "views")])
+
+
+def ad_digest(ads: DataFrame, views: DataFrame, as_of, size: int = 10) -> DataFrame:
+    """Up to ``size`` live ads for each nursery, unseen and on the plants it looks at most.
+
+    A nursery's interest in a plant is the number of distinct ads with that
+    plant it viewed before ``as_of``.  Live ads of other nurseries rank by
+    interest, then newest first, then by id.
+
+    Live ads are numbered per plant, newest first.  A nursery can have seen or
+    posted only so many of them, so its best ``size`` lie within that many more
+    places from the top: only those are looked up, and a popular plant's ads
+    are never paired with everyone interested in it.
+    """
+    t = ts_lit(as_of)
+    seen = (views.filter(F.col("nursery_id").isNotNull() & (F.col("viewed_at") < t))
+                 .select("nursery_id", "ad_id").distinct())
+    known = ads.filter(F.col("plant_id").isNotNull())
+    interest = (seen.join(known.select("ad_id", "plant_id"), "ad_id")
+                    .groupBy("nursery_id", "plant_id").agg(F.count(F.lit(1)).alias("interest")))
+    live = (known.filter((F.col("status") == "PUBLISHED") & (F.col("published_at") <= t)
+                         & (t <= F.col("published_at") + F.expr(AD_LIFETIME)))
+                 .select("ad_id", "plant_id", "published_at", F.col("nursery_id").alias("_poster")))
+    newest_first = [F.col("published_at").desc(), F.col("ad_id")]
+    placed = number_within(live, ["plant_id"], newest_first, F.date_diff(t, "published_at"), name="_place")
+    own = live.groupBy(F.col("_poster").alias("nursery_id"), "plant_id").agg(F.count(F.lit(1)).alias("_own"))
+    supply = live.groupBy("plant_id").agg(F.count(F.lit(1)).alias("_live"))
+    depth = F.least(F.col("_live"), F.col("interest") + F.coalesce("_own", F.lit(0)) + size)
+    wanted = (interest.join(supply, "plant_id").join(own, ["nursery_id", "plant_id"], "left")
+                      .select("nursery_id", "plant_id", "interest",
+                              F.explode(F.sequence(F.lit(1).cast("bigint"), depth)).alias("_place")))
+    unseen = (wanted.join(placed, ["plant_id", "_place"])
+                    .filter(~F.col("_poster").eqNullSafe(F.col("nursery_id")))
+                    .join(seen, ["nursery_id", "ad_id"], "left_anti"))
+    w = Window.partitionBy("nursery_id").orderBy(F.col("interest").desc(), *newest_first)
+    return (unseen.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= size)
+                  .select("nursery_id", "ad_id", "position", "interest"))

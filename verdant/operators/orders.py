@@ -8,10 +8,10 @@ carries one partial row per header and partition instead of every line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdant.functions.core import billed_quantity, line_amount, money, month_start
+from verdant.functions.core import billed_quantity, date_lit, line_amount, money, month_start
 
 LOADING = "LOADING"
 LOADED = "LOADED"
@@ -329,3 +329,38 @@ def nursery_fulfilment(orders: DataFrame, items: DataFrame) -> DataFrame:
                   F.col("loaded_quantity").cast("double") / F.col("ordered_quantity").cast("double"))
     return out.withColumn("fill_rate", rate)
 
+
+def nursery_statement(orders: DataFrame, payments: DataFrame, until) -> DataFrame:
+    """Monthly statement per selling nursery: billed, received and the balance still owed.
+
+    Billed are live orders whose loading finished, by the month of
+    ``order_date``; received are successful order payments for any order of
+    the seller, by the month of payment (else of creation).  Every month from
+    the seller's first to ``until`` has a row.  The running balance is taken
+    over one row per seller and month, never over orders or payments.
+    """
+    last = date_lit(until)
+    sold = orders.withColumn("seller_id", seller_id()).filter(F.col("seller_id").isNotNull())
+    billed = (sold.filter(F.col("deleted_at").isNull()
+                          & F.col("order_status").isin(LOADED, PARTIALLY_FULFILLED, "COMPLETED"))
+                  .groupBy("seller_id", month_start("order_date").alias("month"))
+                  .agg(F.sum(F.coalesce("total_amount", F.lit(0))).alias("billed"))
+                  .withColumn("received", F.lit(0)))
+    per_order = (payments.filter((F.col("payment_for") == "ORDER") & (F.col("payment_status") == "SUCCESS"))
+                         .groupBy("order_id", month_start(F.coalesce("payment_date", "created_at")).alias("month"))
+                         .agg(F.sum("amount").alias("_paid")))
+    received = (per_order.join(sold.select("order_id", "seller_id").distinct(), "order_id")
+                         .groupBy("seller_id", "month").agg(F.sum("_paid").alias("received"))
+                         .withColumn("billed", F.lit(0)))
+    months = (billed.unionByName(received).filter(F.col("month") <= last)
+                    .groupBy("seller_id", "month")
+                    .agg(money(F.sum("billed")).alias("billed"), money(F.sum("received")).alias("received")))
+    w = Window.partitionBy("seller_id").orderBy("month")
+    shown_to = F.coalesce(F.date_sub(F.lead("month").over(w), 1), last)
+    shown = (months.withColumn("balance", F.sum(F.col("billed") - F.col("received")).over(w))
+                   .withColumn("_shown_to", shown_to)
+                   .withColumn("_month", F.explode(F.sequence("month", "_shown_to", F.expr("INTERVAL 1 MONTH")))))
+    active = F.col("_month") == F.col("month")
+    return shown.select("seller_id", F.col("_month").alias("month"),
+                        *[money(F.when(active, F.col(c)).otherwise(0)).alias(c) for c in ("billed", "received")],
+                        money("balance").alias("balance"))

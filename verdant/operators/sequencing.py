@@ -42,29 +42,15 @@ def first_in_group(rows: DataFrame, key: list[str], order: list[str]) -> DataFra
             .drop("_min"))
 
 
-SMALL_GROUP = 100_000
-"""Rows a single window task may hold for one group."""
-
-
 def previous_within(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str,
-                    bucket: Column, name: str = "previous", small_group: int = SMALL_GROUP,
-                    longest: int | None = None) -> DataFrame:
+                    bucket: Column, name: str = "previous") -> DataFrame:
     """Add ``name``: the ``value`` of the row before in the group's order.
 
-    When the largest group (one partially aggregated count) holds at most
-    ``small_group`` rows, this is a plain ``lag`` over a window partitioned
-    by the group.  Otherwise the lag is taken within ``(group, bucket)``
-    chunks, and a chunk's first row takes the last value of the chunk
-    before, from a summary with one row per chunk.  ``bucket`` must be
-    non-decreasing along the order.  A caller that knows the largest group
-    passes it as ``longest`` and saves the count; a wrong value costs only
-    the skew protection, never the result.
+    The lag is taken within ``(group, bucket)`` chunks, and a chunk's first row
+    takes the last value of the chunk before, from a summary with one row per
+    chunk.  ``bucket`` must be non-decreasing along the order.
     """
     g = list(group_cols)
-    if longest is None:
-        longest = df.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
-    if longest <= small_group:
-        return df.withColumn(name, F.lag(value).over(Window.partitionBy(*g).orderBy(*order_cols)))
     d = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*g, "_bucket").orderBy(*order_cols)
     inner = d.withColumn("_prev_in", F.lag(value).over(w)).withColumn("_pos", F.row_number().over(w))
@@ -77,6 +63,25 @@ def previous_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
     return out.withColumn(name, prev).drop("_bucket", "_prev_in", "_pos", "_carry")
 
 
+def sum_before(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str,
+               bucket: Column, name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the group (0 for the first).
+
+    ``order_cols`` must totally order the rows of a group and ``bucket`` must
+    be non-decreasing along that order.
+    """
+    g, zero = list(group_cols), F.lit(0)
+    earlier = (Window.unboundedPreceding, -1)
+    d = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*g, "_bucket").orderBy(*order_cols).rowsBetween(*earlier)
+    inner = d.withColumn("_sum_in", F.coalesce(F.sum(value).over(w), zero))
+    summary = (d.groupBy(*g, "_bucket").agg(F.sum(value).alias("_sum"))
+                .withColumn("_carry", F.coalesce(F.sum("_sum").over(_summary_window(g).rowsBetween(*earlier)), zero))
+                .drop("_sum"))
+    out = join_matching_nulls(inner, summary, [*g, "_bucket"])
+    return out.withColumn(name, F.col("_carry") + F.col("_sum_in")).drop("_bucket", "_sum_in", "_carry")
+
+
 def _summary_window(group_cols: list[str]) -> Window:
     w = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
     return w.orderBy("_bucket")

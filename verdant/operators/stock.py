@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from verdant.functions.core import ts_lit
 from verdant.functions.geo import grid_cell, haversine_km, neighbour_cells
+from verdant.operators.orders import seller_id
+from verdant.operators.sequencing import sum_before
 
 STOCK_KEY = ("nursery_id", "plant_id", "size_id")
 
@@ -120,3 +122,35 @@ def nearest_points(origins: DataFrame, points: DataFrame, k: int, radius_km: flo
     return (cand.withColumn("rank", F.row_number().over(w).cast("int"))
                 .filter(F.col("rank") <= k)
                 .select("origin_id", "point_id", "rank", "distance_km"))
+
+
+def stock_allocation(stock: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Promise each nursery's current stock to its open order lines, oldest order first.
+
+    Open lines are not loaded yet and belong to a live ``PENDING``,
+    ``CONFIRMED`` or ``LOADING`` order.  A line gets its whole quantity or what
+    earlier lines of the same seller, plant and size left over; negative stock
+    and quantities count as 0.  Lines without stock get 0 and keep apart, line
+    by line, so that they never gather under one key.
+    """
+    nothing = F.lit(0).cast("decimal(12,2)")
+
+    def positive(c: str):
+        return F.greatest(F.coalesce(F.col(c).cast("decimal(12,2)"), nothing), nothing)
+
+    current = current_stock(stock).select(F.col("nursery_id").alias("seller_id"), "plant_id", "size_id",
+                                          positive("available_quantity").alias("_stock"))
+    waiting = (orders.filter(F.col("deleted_at").isNull()
+                             & F.col("order_status").isin("PENDING", "CONFIRMED", "LOADING"))
+                     .select("order_id", "order_date", seller_id().alias("seller_id")))
+    lines = (items.filter(F.col("loaded_quantity").isNull())
+                  .select("order_item_id", "order_id", "plant_id", "size_id", positive("quantity").alias("_wanted"))
+                  .join(waiting, "order_id")
+                  .join(current, ["seller_id", "plant_id", "size_id"], "left")
+                  .withColumn("_stock", F.coalesce("_stock", nothing))
+                  .withColumn("_apart", F.when(F.col("_stock") == 0, F.col("order_item_id"))))
+    queued = sum_before(lines, ["seller_id", "plant_id", "size_id", "_apart"],
+                        ["order_date", "order_id", "order_item_id"], "_wanted", F.to_date("order_date"))
+    given = F.least(F.col("_wanted"), F.greatest(F.col("_stock") - F.col("before"), F.lit(0)))
+    return queued.select("order_item_id", "seller_id", given.cast("decimal(12,2)").alias("allocated"),
+                         (F.col("_wanted") - given).cast("decimal(12,2)").alias("short"))

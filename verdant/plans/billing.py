@@ -79,3 +79,9 @@ def subscription_churn_job(spark: SparkSession, root: str, until: str = "2026-12
     """Subscriptions started, cancelled, expired and active at month end, per plan and month."""
     return ops.subscription_churn(read_table(spark, root, "user_subscriptions"), until)
 
+
+def manager_quota_usage_job(spark: SparkSession, root: str, day: str = "2026-01-15") -> DataFrame:
+    """Nurseries' managers against the number their plans allow."""
+    return ops.manager_quota_usage(read_table(spark, root, "nurseries"), read_table(spark, root, "quotations"),
+                                   read_table(spark, root, "user_subscriptions"),
+                                   read_table(spark, root, "subscription_plans"), day)

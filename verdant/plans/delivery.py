@@ -18,3 +18,13 @@ def trip_trace_job(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_daily_distance_job(spark: SparkSession, root: str) -> DataFrame:
     return ops.driver_daily_distance(read_table(spark, root, "driver_pings"))
+
+
+def latest_dispatch_location_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where each delivery was last seen, for the customer who follows it."""
+    return ops.latest_dispatch_location(read_table(spark, root, "driver_pings"))
+
+
+def driver_utilisation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Time on trips against time between trips, per driver and day."""
+    return ops.driver_utilisation(read_table(spark, root, "driver_pings"))

@@ -40,3 +40,9 @@ def nursery_activity_job(spark: SparkSession, root: str) -> DataFrame:
                                 read_table(spark, root, "nursery_orders"),
                                 read_table(spark, root, "market_ads"),
                                 read_table(spark, root, "market_ad_views"))
+
+
+def ad_digest_job(spark: SparkSession, root: str, as_of: str = "2026-05-29 00:00:00", size: int = 10) -> DataFrame:
+    """Each nursery's digest of unseen live ads on the plants it looks at most."""
+    return ops.ad_digest(read_table(spark, root, "market_ads"), read_table(spark, root, "market_ad_views"),
+                         as_of, size)

@@ -71,3 +71,8 @@ def nursery_fulfilment_job(spark: SparkSession, root: str) -> DataFrame:
     """Ordered against loaded quantity per seller nursery and month."""
     return ops.nursery_fulfilment(read_table(spark, root, "nursery_orders"), read_table(spark, root, "order_items"))
 
+
+def nursery_statement_job(spark: SparkSession, root: str, until: str = "2026-06-01") -> DataFrame:
+    """Month-end statements of all selling nurseries, written as a new snapshot."""
+    return write_snapshot(ops.nursery_statement(read_table(spark, root, "nursery_orders"),
+                                                read_table(spark, root, "payments"), until), "nursery_statements")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators import stock as ops
-from verdant.sources import published_version, publish_version, read_table, write_version
+from verdant.sources import published_version, publish_version, read_table, write_snapshot, write_version
 
 
 def inventory_availability_job(spark: SparkSession, root: str) -> DataFrame:
@@ -51,3 +51,10 @@ def nearest_points_job(spark: SparkSession, root: str, k: int = 3, radius_km: fl
     out = ops.nearest_points(origins, points, k, radius_km)
     return out.select(F.col("origin_id").alias("ad_id"), F.col("point_id").alias("nursery_id"),
                       "rank", "distance_km")
+
+
+def stock_allocation_job(spark: SparkSession, root: str) -> DataFrame:
+    """The night's loading plan, written as a new snapshot."""
+    return write_snapshot(ops.stock_allocation(read_table(spark, root, "nursery_inventory"),
+                                               read_table(spark, root, "nursery_orders"),
+                                               read_table(spark, root, "order_items")), "loading_plan")

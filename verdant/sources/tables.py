@@ -79,9 +79,17 @@ TABLES: dict[str, str] = {
 }
 
 
+LOG_TABLES: dict[str, str] = {
+    "quotation_logs": (
+        "log_id bigint, quotation_id bigint, action_type string, new_data string, "
+        "changed_by bigint, changed_at timestamp_ntz"),
+}
+"""Change logs.  They lie beside the marketplace tables but are not part of a dataset version."""
+
+
 def declared_schema(table: str) -> StructType:
-    """The declared ``StructType`` of a marketplace table."""
-    return StructType.fromDDL(TABLES[table])
+    """The declared ``StructType`` of a marketplace table or change log."""
+    return StructType.fromDDL(TABLES.get(table) or LOG_TABLES[table])
 
 
 def table_path(root: str, table: str) -> str:
