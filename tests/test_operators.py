@@ -187,7 +187,10 @@ def test_subscription_churn_counts_month_ends_by_brute_force(spark):
             (2, dt.date(2024, 12, 31), dt.date(2025, 9, 30), "CANCELLED"),
             (2, dt.date(2025, 7, 1), None, "ACTIVE"),
             (2, dt.date(2025, 5, 31), dt.date(2025, 5, 31), "PAUSED")]
-    df = spark.createDataFrame(subs, "plan_id bigint, start_date date, end_date date, subscription_status string")
+    # Cancelled ones were cancelled on May 20, whatever their end.
+    cancelled_on = dt.date(2025, 5, 20)
+    df = spark.createDataFrame([(*s, cancelled_on) for s in subs],
+                               "plan_id bigint, start_date date, end_date date, subscription_status string, updated_at date")
     got = {(r.plan_id, r.month): (r.started, r.cancelled, r.expired, r.active_at_month_end)
            for r in billing.subscription_churn(df, until.isoformat()).collect()}
 
@@ -206,9 +209,15 @@ def test_subscription_churn_counts_month_ends_by_brute_force(spark):
         if start > until:
             continue
         bump(plan, start, 0)
-        if end is not None and end <= until and status in ("CANCELLED", "EXPIRED"):
-            bump(plan, end, 1 if status == "CANCELLED" else 2)
+        if status == "CANCELLED":
+            bump(plan, cancelled_on, 1)
+        if end is not None and end <= until and status == "EXPIRED":
+            bump(plan, end, 2)
         stop = min(end or until, until)
+        if status == "CANCELLED":
+            stop = min(stop, cancelled_on - dt.timedelta(days=1))
+        if status == "PAUSED":
+            continue
         m = start.replace(day=1)
         while m <= stop:
             if start <= month_end(m) <= stop:

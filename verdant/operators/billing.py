@@ -308,25 +308,31 @@ def subscription_churn(subscriptions: DataFrame, until) -> DataFrame:
     """Per plan and month up to ``until``: subscriptions started, cancelled,
     expired, and active at the month's end.
 
-    Started counts by the month of ``start_date``; cancelled and expired by
-    the month of ``end_date`` (on or before ``until``) for rows whose status
-    is exactly ``CANCELLED`` or ``EXPIRED``.  A subscription is active at a
-    month's end when that day lies between its start and its end (open ends
-    run to ``until``), and the month has ended by ``until``.  Every
+    Started counts by the month of ``start_date``, expired by the month of
+    ``end_date`` and cancelled by the month of ``updated_at``, since cancelling
+    takes effect at once (statuses exactly ``EXPIRED`` and ``CANCELLED``, days
+    up to ``until``).  A subscription is active at a month's end when that day
+    lies between its start and its end (open ends run to ``until``) and before
+    its cancellation, and the month has ended by ``until``.  Paused ones are
+    not active.  Every
     subscription adds one row per month it spans and one per event, and a
     single grouped count turns them into the table; no join is needed.
     """
     u = date_lit(until)
+    cancelled = F.coalesce(F.col("subscription_status") == "CANCELLED", F.lit(False))
     s = subscriptions.filter(F.col("start_date") <= u).select(
-        "plan_id", "start_date", "end_date", "subscription_status")
+        "plan_id", "start_date", "subscription_status",
+        F.when(cancelled, F.to_date("updated_at")).otherwise(F.col("end_date")).alias("end_date"),
+        F.when(cancelled, F.least(F.date_sub(F.to_date("updated_at"), 1), F.col("end_date")))
+         .otherwise(F.col("end_date")).alias("_last_day"))
     started = s.select("plan_id", F.trunc("start_date", "month").alias("month"), F.lit("started").alias("kind"))
     ended = (s.filter(F.col("end_date").isNotNull() & (F.col("end_date") <= u)
                       & F.col("subscription_status").isin("CANCELLED", "EXPIRED"))
               .select("plan_id", F.trunc("end_date", "month").alias("month"),
                       F.lower("subscription_status").alias("kind")))
-    stop = F.least(F.coalesce(F.col("end_date"), u), u)
+    stop = F.least(F.coalesce(F.col("_last_day"), u), u)
     months = F.sequence(F.trunc("start_date", "month"), F.trunc(stop, "month"), F.expr("INTERVAL 1 MONTH"))
-    active = (s.filter(stop >= F.col("start_date"))
+    active = (s.filter((stop >= F.col("start_date")) & ~F.col("subscription_status").eqNullSafe("PAUSED"))
                .select("plan_id", "start_date", stop.alias("_stop"), F.explode(months).alias("month"))
                .filter((F.last_day("month") >= F.col("start_date")) & (F.last_day("month") <= F.col("_stop")))
                .select("plan_id", "month", F.lit("active").alias("kind")))

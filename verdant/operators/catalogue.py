@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.core import clean_status, money
 from verdant.operators.sequencing import number_within
+from verdant.sources.storage import write_snapshot
 
 SHOWCASE_SIZE = 20
 
@@ -123,9 +124,9 @@ def promo_pricing(purchases: DataFrame, promos: DataFrame) -> DataFrame:
 
     The date range join is an equi-join on the purchase day: each promo is
     expanded to the days it runs, so no pair of rows is compared outside a
-    shared day.  A promo's uses are counted in purchase order and its
-    ``max_uses`` caps them; among the promos left, the largest discount wins
-    (ties to the lower promo id).  A discount is capped by ``max_discount``
+    shared day.  Purchases are served in the order they were made: each takes
+    the largest discount (ties to the lower promo id) among the promos with
+    uses left, and only the promo it takes loses a use.  A discount is capped by ``max_discount``
     and never exceeds the price; a purchase without a price takes no promo
     and uses none up.
     """
@@ -142,13 +143,39 @@ def promo_pricing(purchases: DataFrame, promos: DataFrame) -> DataFrame:
     raw = F.coalesce(F.col("price") * F.col("percent_off") / 100, F.lit(0)) + F.coalesce(F.col("amount_off"), F.lit(0))
     capped = F.least(raw, F.coalesce(F.col("max_discount"), raw), F.col("price"))
     j = j.withColumn("discount", money(capped))
-    # Use numbers per promo, counted per day and offset by earlier days, so a
-    # popular promo is not numbered in a single task.
-    j = (number_within(j, ["promo_id"], ["purchased_at", "purchase_id"], F.col("_day"), name="_use")
-         .filter(F.col("max_uses").isNull() | (F.col("_use") <= F.col("max_uses"))))
-    best = (j.groupBy("purchase_id")
-             .agg(F.max(F.struct("discount", (-F.col("promo_id")).alias("_neg"))).alias("_b")))
+    offers = (j.filter(F.col("max_uses").isNull() | (F.col("max_uses") > 0))
+               .select("purchase_id", "purchased_at", "promo_id", "max_uses", "discount"))
+    best = _taken(offers)
     out = purchases.join(best, "purchase_id", "left")
     discount = F.coalesce(F.col("_b.discount"), F.lit(0))
     return out.select("purchase_id", (-F.col("_b._neg")).alias("promo_id"), money(discount).alias("discount"),
                       money(F.col("price") - discount).alias("final_price"))
+
+
+def _taken(offers: DataFrame) -> DataFrame:
+    """The offer each purchase takes: ``purchase_id`` and ``_b`` (``discount, _neg``).
+
+    Every purchase picks its best offer at once.  Where a promo is picked more
+    often than it may be used, the earliest purchases keep it, and everyone
+    after the last of them loses that offer and picks again.  Nobody who lost an
+    offer could have had it when served in turn, so the last picks are those of
+    serving purchases one by one.  Every pass but the last removes offers.
+    """
+    turn = F.struct("purchased_at", "purchase_id")
+    offers = write_snapshot(offers, "promo_offers", area="work")
+    while True:
+        pick = F.max(F.struct("discount", (-F.col("promo_id")).alias("_neg"), "purchased_at", "max_uses")).alias("_b")
+        picks = write_snapshot(offers.groupBy("purchase_id").agg(pick), "promo_picks", area="work")
+        limited = (picks.filter(F.col("_b.max_uses").isNotNull())
+                        .select("purchase_id", "_b.purchased_at", "_b.max_uses", (-F.col("_b._neg")).alias("promo_id")))
+        placed = number_within(limited, ["promo_id"], ["purchased_at", "purchase_id"], F.to_date("purchased_at"),
+                               name="_use")
+        overdrawn = placed.groupBy("promo_id").agg(
+            F.max(F.when(F.col("_use") == F.col("max_uses"), turn)).alias("_last"),
+            F.max(F.col("_use") > F.col("max_uses")).alias("_over")).filter("_over")
+        overdrawn = write_snapshot(overdrawn.select("promo_id", "_last"), "promo_limits", area="work")
+        if overdrawn.isEmpty():
+            return picks
+        offers = write_snapshot(offers.join(overdrawn, "promo_id", "left")
+                                      .filter(F.col("_last").isNull() | (turn <= F.col("_last")))
+                                      .drop("_last"), "promo_offers", area="work")

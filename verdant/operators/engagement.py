@@ -102,6 +102,10 @@ def enquiry_thread(enquiries: DataFrame, messages: DataFrame) -> DataFrame:
                     "sender_nursery_id", side.alias("side"), "body", "sent_at")
 
 
+STRANGER = " of another nursery"
+"""Added to the role of someone who cancels an enquiry of another nursery, which no move allows."""
+
+
 def enquiry_apply(enquiries: DataFrame, ads: DataFrame, commands: DataFrame) -> DataFrame:
     """Fold enquiry commands, creating at most one enquiry per ad and nursery.
 
@@ -109,12 +113,13 @@ def enquiry_apply(enquiries: DataFrame, ads: DataFrame, commands: DataFrame) ->
     A ``create`` for an ad the nursery itself posted is refused
     (``own_ad``), as is a second enquiry by the same nursery on the same ad
     (``duplicate_enquiry``, the earliest create or the existing enquiry
-    wins).  The other commands go through the enquiry state machine.
+    wins; a create its role may not make takes no place).  Only the enquiring
+    nursery may cancel.  The other commands go through the enquiry state machine.
     """
     existing = enquiries.select(F.col("enquiry_id").alias("_eid"), F.col("ad_id").alias("_ad"),
                                 F.col("enquirer_nursery_id").alias("_n"))
     owners = ads.select(F.col("ad_id").alias("_oad"), F.col("nursery_id").alias("_owner"))
-    creates = commands.filter(F.col("action") == "create")
+    creates = commands.filter((F.col("action") == "create") & F.col("role").isin("OWNER", "MANAGER"))
     c = (first_in_group(creates, ["ad_id", "nursery_id"], ["ts", "seq", "enquiry_id"])
          .join(owners, F.col("ad_id") == F.col("_oad"), "left")
          .join(existing, (F.col("ad_id") == F.col("_ad")) & (F.col("nursery_id") == F.col("_n")), "left"))
@@ -122,9 +127,17 @@ def enquiry_apply(enquiries: DataFrame, ads: DataFrame, commands: DataFrame) ->
                 .when(F.col("_eid").isNotNull() | ~F.col("_first"), F.lit("duplicate_enquiry")))
     refused = c.filter(refusal.isNotNull()).select("enquiry_id", "seq", refusal.alias("_why"))
     states = enquiries.select(F.col("enquiry_id").alias("entity_id"), clean_status("status").alias("status"))
+    enquirers = (existing.select(F.col("_eid").alias("enquiry_id"), F.col("_n").alias("_enquirer"))
+                 .unionByName(creates.select("enquiry_id", F.col("nursery_id").alias("_enquirer")))
+                 .groupBy("enquiry_id").agg(F.max("_enquirer").alias("_enquirer")))
+    stranger = (F.col("action") == "cancel") & ~F.col("nursery_id").eqNullSafe(F.col("_enquirer"))
     cmds = (commands.join(refused.select("enquiry_id").distinct(), "enquiry_id", "left_anti")
-                    .select(F.col("enquiry_id").alias("entity_id"), "seq", "ts", "role", "action"))
-    folded = fold.apply_commands(states, cmds, fold.ENQUIRY_MACHINE)
+                    .join(enquirers, "enquiry_id", "left")
+                    .select(F.col("enquiry_id").alias("entity_id"), "seq", "ts",
+                            F.when(stranger, F.concat("role", F.lit(STRANGER))).otherwise(F.col("role")).alias("role"),
+                            "action"))
+    folded = (fold.apply_commands(states, cmds, fold.ENQUIRY_MACHINE)
+              .withColumn("role", F.replace("role", F.lit(STRANGER), F.lit(""))))
     blocked = (commands.join(refused, ["enquiry_id", "seq"], "left")
                        .join(refused.select("enquiry_id").distinct().withColumn("_dead", F.lit(True)),
                              "enquiry_id")

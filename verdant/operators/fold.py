@@ -120,14 +120,10 @@ def apply_commands(states: DataFrame, commands: DataFrame, machine: StateMachine
     # The tree's depth follows the longest log: one number for the driver,
     # from a partially aggregated count.
     longest = cmd.groupBy("entity_id").count().agg(F.max("count")).first()[0] or 0
-    if longest > fanout:
-        # Dense positions, so consecutive runs of `fanout` commands form the leaves.
-        cmd = (number_within(cmd, ["entity_id"], ["ts", "seq", "role", "action"],
-                             F.date_trunc(bucket_unit, "ts"), name="_n")
-               .withColumn("_c", F.expr(f"(_n - 1) div {fanout}")))
-    else:
-        # Every log fits in one leaf.
-        cmd = cmd.withColumn("_c", F.lit(0).cast("bigint"))
+    # Dense positions, so consecutive runs of `fanout` commands form the leaves.
+    cmd = (number_within(cmd, ["entity_id"], ["ts", "seq", "role", "action"],
+                         F.date_trunc(bucket_unit, "ts"), name="_n")
+           .withColumn("_c", F.expr(f"(_n - 1) div {fanout}")))
 
     # 1. leaves, each composed into one map
     leaf = (cmd.groupBy("entity_id", "_c")
@@ -253,7 +249,7 @@ SUBSCRIPTION_MACHINE = StateMachine("subscription", (
           for t in ("ACTIVE", "PAUSED", "CANCELLED", "EXPIRED") if s != t))
 
 ENQUIRY_MACHINE = StateMachine("enquiry", (
-    Transition(NONE, "create", "NEW", STAFF),
+    Transition(NONE, "create", "NEW", ("OWNER", "MANAGER")),
     Transition("NEW", "engage", "IN_PROGRESS", STAFF),
     Transition("IN_PROGRESS", "link_quotation", "QUOTATION_CREATED", STAFF),
     Transition("NEW", "link_quotation", "QUOTATION_CREATED", STAFF),
@@ -268,8 +264,3 @@ REPORT_MACHINE = StateMachine("report", (
 
 MACHINES = {m.name: m for m in (ORDER_MACHINE, QUOTATION_MACHINE, AD_MACHINE, SUBSCRIPTION_MACHINE,
                                 ENQUIRY_MACHINE, REPORT_MACHINE)}
-
-
-def allowed_edges(machine: StateMachine) -> list[tuple[str, str]]:
-    """Distinct ``(from, to)`` status pairs the machine allows, creation excluded."""
-    return sorted({(t.source, t.target) for t in machine.transitions if t.source != NONE})

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from verdant.functions.core import clean_status, month_start, ts_lit
 from verdant.operators.access import owners, quotation_routes
-from verdant.operators.fold import NONE, StateMachine
+from verdant.operators.answers import VALIDITY
+from verdant.operators.fold import NONE, QUOTATION_MACHINE, SUBSCRIPTION_MACHINE, StateMachine, apply_commands
 from verdant.operators.sequencing import previous_within
 
 
@@ -314,3 +315,48 @@ def quotation_write(quotations: DataFrame, drafts: DataFrame) -> DataFrame:
     status = F.when(create, new_status).otherwise(F.col("_status"))
     return j.select("draft_id", "quotation_id", F.when(create, F.lit("create")).otherwise(F.lit("edit")).alias("kind"),
                     status.alias("status"), reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
+def quotation_apply(quotations: DataFrame, states: DataFrame, commands: DataFrame) -> DataFrame:
+    """Fold quotation commands; a buyer cannot accept once the validity has passed.
+
+    The deadline is the quotation's ``valid_until``, else 15 days after the
+    last send command before the acceptance.  A late acceptance is refused as
+    ``expired`` and leaves the quotation as it was.  ``states`` and
+    ``commands`` are those of ``fold.apply_commands``.
+    """
+    late_action = "accept_expired"
+    accepts = commands.filter(F.col("action") == "accept").select("entity_id", "seq", "ts")
+    sends = (commands.filter(F.col("action").isin("send", "approve"))
+                     .select("entity_id", F.col("ts").alias("_sent")))
+    deadline = F.coalesce(F.col("valid_until"), F.col("_sent") + F.expr(VALIDITY))
+    late = (accepts.join(sends, "entity_id", "left")
+                   .groupBy("entity_id", "seq", "ts")
+                   .agg(F.max(F.when(F.col("_sent") <= F.col("ts"), F.col("_sent"))).alias("_sent"))
+                   .join(quotations.select(F.col("quotation_id").alias("entity_id"), "valid_until"), "entity_id", "left")
+                   .filter(deadline < F.col("ts"))
+                   .select("entity_id", "seq", "ts", F.lit(late_action).alias("_late")))
+    marked = (commands.join(late, ["entity_id", "seq", "ts"], "left")
+                      .withColumn("action", F.when((F.col("action") == "accept") & F.col("_late").isNotNull(),
+                                                   F.col("_late")).otherwise(F.col("action"))))
+    expired = (F.col("action") == late_action) & (F.col("status_before") == "CUSTOMER_SENT")
+    return (apply_commands(states, marked, QUOTATION_MACHINE)
+            .withColumn("reason", F.when(expired, F.lit("expired")).otherwise(F.col("reason")))
+            .withColumn("action", F.when(F.col("action") == late_action, F.lit("accept")).otherwise(F.col("action"))))
+
+
+def subscription_apply(subscriptions: DataFrame, states: DataFrame, commands: DataFrame) -> DataFrame:
+    """Fold subscription commands; ``auto_renew`` is the setting after each command.
+
+    Cancelling or expiring a subscription switches its automatic renewal off,
+    and a later move back to ``ACTIVE`` does not switch it on again.
+    """
+    results = apply_commands(states, commands, SUBSCRIPTION_MACHINE)
+    at = F.struct("ts", "seq")
+    ended = (results.filter(F.col("accepted") & F.col("status_after").isin("CANCELLED", "EXPIRED"))
+                    .groupBy("entity_id").agg(F.min(at).alias("_ended")))
+    settings = subscriptions.select(F.col("user_subscription_id").alias("entity_id"), "auto_renew")
+    off = F.coalesce(at >= F.col("_ended"), F.lit(False))
+    return (results.join(settings, "entity_id", "left").join(ended, "entity_id", "left")
+                   .withColumn("auto_renew", F.when(off, F.lit(False)).otherwise(F.col("auto_renew")))
+                   .drop("_ended"))

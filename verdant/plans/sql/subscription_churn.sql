@@ -1,7 +1,9 @@
 -- Per plan and month up to 2026-12-31: subscriptions started, cancelled, expired and active at month end.
 WITH s AS (
-    SELECT plan_id, start_date, end_date, subscription_status,
-           least(coalesce(end_date, DATE '2026-12-31'), DATE '2026-12-31') AS stop
+    SELECT plan_id, start_date, subscription_status,
+           CASE WHEN subscription_status = 'CANCELLED' THEN updated_at::DATE ELSE end_date END AS end_date,
+           least(end_date, CASE WHEN subscription_status = 'CANCELLED' THEN updated_at::DATE - 1 END,
+                 DATE '2026-12-31') AS stop
     FROM user_subscriptions WHERE start_date <= DATE '2026-12-31'
 ), events AS (
     SELECT plan_id, CAST(date_trunc('month', start_date) AS DATE) AS month, 'started' AS kind FROM s
@@ -14,7 +16,7 @@ WITH s AS (
         SELECT plan_id, start_date, stop,
                CAST(unnest(generate_series(date_trunc('month', start_date), date_trunc('month', stop),
                                            INTERVAL 1 MONTH)) AS DATE) AS month
-        FROM s WHERE stop >= start_date) m
+        FROM s WHERE stop >= start_date AND subscription_status IS DISTINCT FROM 'PAUSED') m
     WHERE last_day(month) >= start_date AND last_day(month) <= stop
 )
 SELECT plan_id, month,
