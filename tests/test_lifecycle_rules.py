@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from verdant.operators import catalogue, engagement, lifecycle
+from verdant.operators import catalogue, engagement, lifecycle, orders
 
 T0 = dt.datetime(2026, 1, 1)
 NO_STATES = "entity_id bigint, status string"
@@ -70,3 +70,44 @@ def test_a_purchase_uses_up_only_the_promo_it_takes(spark):
         "percent_off double, amount_off double, max_discount double, max_uses int, is_active boolean")
     got = catalogue.promo_pricing(purchases, promos).orderBy("purchase_id").collect()
     assert [(r.promo_id, float(r.final_price)) for r in got] == [(1, 70), (2, 80), (3, 95), (None, 100)]
+
+
+def test_edits_of_a_draft_change_its_details_and_lines(spark):
+    quotations = spark.createDataFrame(
+        [(1, "CUSTOMER_DRAFT", None, "old", "keep", day(0)), (2, "CUSTOMER_SENT", None, "sent", None, day(0)),
+         (3, "INTERNAL_DRAFT", 70, "mine", None, day(0))],
+        "quotation_id bigint, status string, assigned_manager_user_id bigint, recipient_name string, notes string, "
+        "updated_at timestamp_ntz")
+    drafts = spark.createDataFrame(
+        [(1, 1, None, 5, "OWNER", None, day(1), "new", None), (2, 1, None, 5, "BUYER", None, day(2), "thief", "x"),
+         (3, 2, None, 5, "OWNER", None, day(1), "late", None), (4, 3, None, 5, "OWNER", None, day(1), "not mine", None),
+         (5, None, "CUSTOMER", 5, "DRIVER", None, day(1), "none", None)],
+        "draft_id bigint, quotation_id bigint, quotation_type string, actor_id bigint, actor_role string, "
+        "assignee_id bigint, ts timestamp_ntz, recipient_name string, notes string")
+    decisions = lifecycle.quotation_write(quotations, drafts)
+    assert {r.draft_id: r.reason for r in decisions.collect()} == {
+        1: None, 2: "forbidden", 3: "not_draft", 4: "not_assignee", 5: "forbidden"}
+    after = lifecycle.edited_quotations(quotations, decisions, drafts).orderBy("quotation_id").collect()
+    assert [(r.recipient_name, r.notes, r.updated_at) for r in after] == [
+        ("new", "keep", day(1)), ("sent", None, day(0)), ("mine", None, day(0))]
+    items = spark.createDataFrame([(1, 1, 8), (2, 1, 9), (3, 2, 8)], "quotation_item_id bigint, quotation_id bigint, quantity int")
+    lines = spark.createDataFrame([(1, 10, 4), (2, 11, 5), (3, 12, 6)], "draft_id bigint, quotation_item_id bigint, quantity int")
+    got = lifecycle.edited_quotation_lines(items, decisions, drafts, lines)
+    assert sorted(map(tuple, got.collect())) == [(3, 2, 8), (10, 1, 4)]
+
+
+def test_a_removed_order_line_does_not_come_back(spark):
+    header = spark.createDataFrame([(1, "PENDING")], "order_id bigint, order_status string")
+    items = spark.createDataFrame([(10, 1, 5, "Fern", 2, 3.0, 6.0, None), (11, 1, 6, "Moss", 2, 3.0, 6.0, None)],
+                                  "order_item_id bigint, order_id bigint, plant_id bigint, plant_name_snapshot string, "
+                                  "quantity int, unit_price double, total_price double, loaded_quantity int")
+    edits = spark.createDataFrame(
+        [(1, 1, 10, day(1), 1, "remove", None, None, None, None), (2, 1, 10, day(2), 1, "change", None, 9, None, None),
+         (3, 1, 11, day(1), 1, "change", None, 4, None, None), (4, 1, 11, day(0), 1, "change", None, 7, 2.0, None)],
+        "edit_id bigint, order_id bigint, order_item_id bigint, ts timestamp_ntz, seq bigint, action string, "
+        "plant_id bigint, quantity int, unit_price double, loaded_quantity int")
+    decisions = orders.order_item_apply(header, items, edits)
+    assert {r.edit_id: r.reason for r in decisions.collect()} == {1: None, 2: "removed_line", 3: None, 4: None}
+    none_new = spark.createDataFrame([], "edit_id bigint, order_item_id bigint")
+    got = orders.apply_item_edits(items, decisions, none_new).collect()
+    assert [tuple(r) for r in got] == [(11, 1, 6, "Moss", 4, 2.0, 8.0, None)]

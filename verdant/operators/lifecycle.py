@@ -290,8 +290,8 @@ def quotation_write(quotations: DataFrame, drafts: DataFrame) -> DataFrame:
 
     ``drafts``: ``draft_id, quotation_id (null to create), quotation_type,
     actor_id, actor_role, assignee_id, ts``.  A creation starts in its
-    type's draft status; only an owner or admin may name an assignee
-    (``forbidden_assign``); an unknown type is refused (``bad_type``).  An
+    type's draft status; buyers and drivers write none (``forbidden``); only an
+    owner or admin may name an assignee (``forbidden_assign``); an unknown type is refused (``bad_type``).  An
     edit needs an existing quotation (``unknown_quotation``) still in a draft
     status (``not_draft``); when it has an assignee, only that user or an
     admin may edit it (``not_assignee``).  Returns each draft with ``kind``,
@@ -305,7 +305,8 @@ def quotation_write(quotations: DataFrame, drafts: DataFrame) -> DataFrame:
     new_status = F.when(qtype == "CUSTOMER", F.lit(DRAFT_OF_TYPE["CUSTOMER"])) \
                   .when(qtype == "INTERNAL", F.lit(DRAFT_OF_TYPE["INTERNAL"]))
     role = F.upper(F.trim("actor_role"))
-    reason = (F.when(create & new_status.isNull(), F.lit("bad_type"))
+    reason = (F.when(~F.coalesce(role.isin("OWNER", "MANAGER", "ADMIN"), F.lit(False)), F.lit("forbidden"))
+               .when(create & new_status.isNull(), F.lit("bad_type"))
                .when(create & F.col("assignee_id").isNotNull() & ~role.isin("OWNER", "ADMIN"),
                      F.lit("forbidden_assign"))
                .when(~create & F.col("_qid").isNull(), F.lit("unknown_quotation"))
@@ -360,3 +361,40 @@ def subscription_apply(subscriptions: DataFrame, states: DataFrame, commands: Da
     return (results.join(settings, "entity_id", "left").join(ended, "entity_id", "left")
                    .withColumn("auto_renew", F.when(off, F.lit(False)).otherwise(F.col("auto_renew")))
                    .drop("_ended"))
+
+
+QUOTATION_DETAILS = ("recipient_name", "recipient_mobile", "notes", "valid_until")
+
+
+def edited_quotations(quotations: DataFrame, decisions: DataFrame, drafts: DataFrame) -> DataFrame:
+    """The quotations table after the accepted edits of drafts.
+
+    ``drafts`` may carry any of ``QUOTATION_DETAILS``; per quotation the latest
+    value given for each wins, and a null leaves the stored one.
+    """
+    given = [c for c in QUOTATION_DETAILS if c in drafts.columns]
+    latest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.struct("ts", "draft_id"))).alias(f"_{c}") for c in given]
+    edits = (_accepted_edits(decisions, drafts).groupBy("quotation_id")
+             .agg(F.max("ts").alias("_updated_at"), *latest))
+    return (quotations.join(edits, "quotation_id", "left")
+                      .withColumns({c: F.coalesce(f"_{c}", c) for c in [*given, "updated_at"]})
+                      .select(*quotations.columns))
+
+
+def edited_quotation_lines(items: DataFrame, decisions: DataFrame, drafts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The quotation lines after the accepted edits of drafts.
+
+    ``lines``: ``draft_id`` and columns of ``items`` but for ``quotation_id``.
+    The lines of the latest accepted edit that has any replace all lines of its
+    quotation; other quotations keep theirs.
+    """
+    with_lines = _accepted_edits(decisions, drafts).join(lines.select("draft_id").distinct(), "draft_id", "left_semi")
+    latest = (with_lines.groupBy("quotation_id").agg(F.max(F.struct("ts", "draft_id"))["draft_id"].alias("draft_id")))
+    return (items.join(latest, "quotation_id", "left_anti")
+                 .unionByName(lines.join(latest, "draft_id").drop("draft_id"), allowMissingColumns=True)
+                 .select(*items.columns))
+
+
+def _accepted_edits(decisions: DataFrame, drafts: DataFrame) -> DataFrame:
+    edits = decisions.filter(F.col("accepted") & (F.col("kind") == "edit")).select("draft_id")
+    return drafts.join(edits, "draft_id", "left_semi")

@@ -243,7 +243,8 @@ def order_item_apply(orders: DataFrame, items: DataFrame, edits: DataFrame) -> D
     while it is ``LOADING``.  Refusals: ``unknown_order``, ``unknown_line``
     (the line does not belong to the order), ``bad_quantity`` (a quantity
     that is not positive, a loaded quantity below zero), ``locked``,
-    ``not_loading``, ``unknown_action``.  Returns every edit with
+    ``not_loading``, ``unknown_action``, ``removed_line`` (an accepted removal
+    came before).  Returns every edit with
     ``accepted`` and ``reason``; ``apply_item_edits`` writes the accepted ones.
     """
     status = orders.select("order_id", F.col("order_status").alias("_status")).dropDuplicates(["order_id"])
@@ -262,38 +263,46 @@ def order_item_apply(orders: DataFrame, items: DataFrame, edits: DataFrame) -> D
                .when(bad_qty, F.lit("bad_quantity"))
                .when((action == "set_loaded") & (F.col("_status") != "LOADING"), F.lit("not_loading"))
                .when((action != "set_loaded") & ~unlocked, F.lit("locked")))
-    return j.select("edit_id", "order_id", "order_item_id", "ts", "seq", action.alias("action"),
-                    "plant_id", "quantity", "unit_price", "loaded_quantity",
-                    reason.isNull().alias("accepted"), reason.alias("reason"))
+    judged = j.select("edit_id", "order_id", "order_item_id", "ts", "seq", action.alias("action"),
+                      "plant_id", "quantity", "unit_price", "loaded_quantity", reason.alias("reason"))
+    removals = (judged.filter((F.col("action") == "remove") & F.col("reason").isNull())
+                      .groupBy("order_item_id").agg(F.min(F.struct("ts", "seq")).alias("_removed")))
+    gone = F.col("reason").isNull() & (F.struct("ts", "seq") > F.col("_removed"))
+    return (judged.join(removals, "order_item_id", "left")
+                  .withColumn("reason", F.when(gone, F.lit("removed_line")).otherwise(F.col("reason")))
+                  .select("edit_id", "order_id", "order_item_id", "ts", "seq", "action", "plant_id", "quantity",
+                          "unit_price", "loaded_quantity", F.col("reason").isNull().alias("accepted"), "reason"))
 
 
 def apply_item_edits(items: DataFrame, decisions: DataFrame, new_ids: DataFrame) -> DataFrame:
     """The next order lines table after the accepted edits.
 
-    Per existing line, accepted changes and loaded quantities apply in
-    ``(ts, seq)`` order field by field (the latest non-null value of each
-    field wins) and a removal after them deletes the line.  ``new_ids``
+    The latest accepted value of each field wins, and removed lines are left
+    out.  All other columns stay as they are; of an added line they are null.
+    A line's stored total follows its new quantity and price.  ``new_ids``
     (``edit_id, order_item_id``) numbers the accepted additions.
     """
     ok = decisions.filter("accepted")
-    per_line = (ok.filter(F.col("action") != "add").groupBy("order_item_id").agg(
-        F.max_by("quantity", F.when(F.col("quantity").isNotNull() & (F.col("action") == "change"),
-                                    F.struct("ts", "seq"))).alias("_q"),
-        F.max_by("unit_price", F.when(F.col("unit_price").isNotNull() & (F.col("action") == "change"),
-                                      F.struct("ts", "seq"))).alias("_p"),
-        F.max_by("loaded_quantity", F.when(F.col("action") == "set_loaded", F.struct("ts", "seq"))).alias("_l"),
-        F.max(F.when(F.col("action") == "remove", F.struct("ts", "seq"))).alias("_removed_at"),
-        F.max(F.when(F.col("action") != "remove", F.struct("ts", "seq"))).alias("_last_edit")))
-    gone = F.col("_removed_at").isNotNull() & (F.col("_last_edit").isNull() | (F.col("_removed_at") > F.col("_last_edit")))
-    kept = items.join(per_line, "order_item_id", "left").filter(~F.coalesce(gone, F.lit(False)))
-    kept = kept.select("order_item_id", "order_id", "plant_id",
-                       F.coalesce("_q", "quantity").alias("quantity"),
-                       F.coalesce("_p", "unit_price").alias("unit_price"),
-                       F.coalesce("_l", "loaded_quantity").alias("loaded_quantity"))
+
+    def latest(column: str, action: str):
+        given = F.col(column).isNotNull() & (F.col("action") == action)
+        return F.max_by(column, F.when(given, F.struct("ts", "seq")))
+
+    per_line = (ok.filter(F.col("action") != "add").groupBy("order_item_id")
+                  .agg(latest("quantity", "change").alias("_q"), latest("unit_price", "change").alias("_p"),
+                       latest("loaded_quantity", "set_loaded").alias("_l"),
+                       F.bool_or(F.col("action") == "remove").alias("_gone")))
+    edited = {"quantity": F.coalesce("_q", "quantity"), "unit_price": F.coalesce("_p", "unit_price"),
+              "loaded_quantity": F.coalesce("_l", "loaded_quantity")}
+    if "total_price" in items.columns:
+        changed = F.col("_q").isNotNull() | F.col("_p").isNotNull()
+        total = F.round(edited["quantity"] * edited["unit_price"], 2).cast(items.schema["total_price"].dataType)
+        edited["total_price"] = F.when(changed, total).otherwise(F.col("total_price"))
+    kept = (items.join(per_line, "order_item_id", "left").filter(~F.coalesce("_gone", F.lit(False)))
+                 .withColumns(edited).select(*items.columns))
     added = (ok.filter(F.col("action") == "add").drop("order_item_id").join(new_ids, "edit_id")
-               .select("order_item_id", "order_id", "plant_id", "quantity", "unit_price",
-                       F.lit(None).cast(kept.schema["loaded_quantity"].dataType).alias("loaded_quantity")))
-    return kept.unionByName(added)
+               .select("order_item_id", "order_id", "plant_id", "quantity", "unit_price"))
+    return kept.unionByName(added, allowMissingColumns=True)
 
 
 def nursery_fulfilment(orders: DataFrame, items: DataFrame) -> DataFrame:
