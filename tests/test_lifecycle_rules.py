@@ -111,3 +111,21 @@ def test_a_removed_order_line_does_not_come_back(spark):
     none_new = spark.createDataFrame([], "edit_id bigint, order_item_id bigint")
     got = orders.apply_item_edits(items, decisions, none_new).collect()
     assert [tuple(r) for r in got] == [(11, 1, 6, "Moss", 4, 2.0, 8.0, None)]
+
+
+def test_values_that_do_not_convert_are_reported_and_key_rules_drop_no_row(spark, tmp_path):
+    from verdant.operators import quality
+    from verdant.sources import read_declared
+    # Made up for the test: an id that is no number, and a table without its other columns.
+    spark.createDataFrame([("7", "EXPIRED"), ("x", "ACTIVE")], "user_subscription_id string, subscription_status string") \
+         .write.parquet(str(tmp_path / "user_subscriptions.parquet"))
+    declared = read_declared(spark, str(tmp_path), "user_subscriptions")
+    found = quality.type_violations({"user_subscriptions": declared}).collect()
+    assert sorted((r.rule, r.row_key) for r in found) == [("missing:subscription_code", "7"),
+                                                          ("type:user_subscription_id", None)]
+    table = spark.createDataFrame([(1, 5), (2, 6), (5, 7)], "user_subscription_id bigint, user_id bigint")
+    report = spark.createDataFrame([("user_subscriptions", "partial_unique:user_id", "5"),
+                                    ("user_subscriptions", "enum:billing_cycle", "2"), ("payments", "enum:x", "1")],
+                                   "table_name string, rule string, row_key string")
+    kept = quality.valid_rows(table, report, "user_subscriptions")
+    assert sorted(r.user_subscription_id for r in kept.collect()) == [1, 5]

@@ -61,6 +61,15 @@ def notification_fanout(events: DataFrame, nurseries: DataFrame) -> DataFrame:
              .filter(F.col("recipient_user_id").isNotNull()).distinct())
 
 
+def expired_quotations(quotations: DataFrame, as_of) -> DataFrame:
+    """Sent quotations valid until before ``as_of``, as changes to ``EXPIRED`` (deleted ones skipped)."""
+    lapsed = ((clean_status("status") == "CUSTOMER_SENT") & (F.col("valid_until") < ts_lit(as_of))
+              & F.col("deleted_at").isNull())
+    return quotations.filter(lapsed).select(
+        F.lit("quotation").alias("entity"), F.col("quotation_id").alias("entity_id"),
+        F.col("status").alias("old_status"), F.lit("EXPIRED").alias("new_status"))
+
+
 def lifecycle_sweep(quotations: DataFrame, ads: DataFrame, subscriptions: DataFrame, as_of) -> DataFrame:
     """Entities whose deadline passed at ``as_of`` and now expire.
 
@@ -70,10 +79,6 @@ def lifecycle_sweep(quotations: DataFrame, ads: DataFrame, subscriptions: DataFr
     (an open end never expires).
     """
     t = ts_lit(as_of)
-    q = (quotations.filter((clean_status("status") == "CUSTOMER_SENT") & (F.col("valid_until") < t)
-                           & F.col("deleted_at").isNull())
-                   .select(F.lit("quotation").alias("entity"), F.col("quotation_id").alias("entity_id"),
-                           F.col("status").alias("old_status")))
     a = (ads.filter((clean_status("status") == "PUBLISHED")
                     & ((F.col("published_at") + F.expr("INTERVAL 30 DAYS")) < t))
             .select(F.lit("ad").alias("entity"), F.col("ad_id").alias("entity_id"), F.col("status").alias("old_status")))
@@ -81,7 +86,8 @@ def lifecycle_sweep(quotations: DataFrame, ads: DataFrame, subscriptions: DataFr
                               & (F.col("end_date") < F.to_date(t)))
                       .select(F.lit("subscription").alias("entity"), F.col("user_subscription_id").alias("entity_id"),
                               F.col("subscription_status").alias("old_status")))
-    return q.unionByName(a).unionByName(s).withColumn("new_status", F.lit("EXPIRED"))
+    return expired_quotations(quotations, as_of).unionByName(
+        a.unionByName(s).withColumn("new_status", F.lit("EXPIRED")))
 
 
 def apply_status_changes(table: DataFrame, changes: DataFrame, entity: str, key: str,

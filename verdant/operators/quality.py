@@ -208,7 +208,7 @@ def check_foreign_keys(tables: dict[str, DataFrame], book: RuleBook | None = Non
         if child not in tables or parent not in tables:
             continue
         c = tables[child]
-        keys = tables[parent].select(F.col(parent_key).alias("_ref")).distinct()
+        keys = tables[parent].select(F.col(parent_key).alias("_ref"))
         orphans = (c.filter(F.col(column).isNotNull())
                     .select(row_key(c).alias("row_key"), F.col(column).cast("bigint").alias("_ref"))
                     .join(keys, "_ref", "left_anti"))
@@ -350,8 +350,22 @@ def dataset_summary(flagged: dict[str, DataFrame]) -> DataFrame:
 
 
 def valid_rows(table: DataFrame, violations: DataFrame, table_name: str) -> DataFrame:
-    """Rows of ``table`` whose row key has no row-identified violation."""
-    bad = (violations.filter((F.col("table_name") == table_name) & ~F.col("rule").startswith("unique:"))
+    """Rows of ``table`` without a violation of their own.
+
+    Violations of key rules name the repeated value, not a row, and drop none.
+    """
+    of_a_key = F.col("rule").startswith("unique:") | F.col("rule").startswith("partial_unique:")
+    bad = (violations.filter((F.col("table_name") == table_name) & ~of_a_key)
                      .select(F.col("row_key").alias("_k")).distinct())
     return table.join(bad, row_key(table) == F.col("_k"), "left_anti")
 
+
+def type_violations(declared: dict[str, DataFrame]) -> DataFrame:
+    """Rows with a value that did not convert to its declared type, as violations.
+
+    ``declared``: tables with the ``accepted`` and ``reason`` columns of ``read_declared``.
+    """
+    return reduce(DataFrame.unionByName, [
+        df.filter(~F.col("accepted")).select(F.lit(table).alias("table_name"), F.col("reason").alias("rule"),
+                                             row_key(df).alias("row_key"), F.lit("does not convert").alias("detail"))
+        for table, df in declared.items()]).distinct()

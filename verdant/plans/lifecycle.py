@@ -54,9 +54,7 @@ def check_transitions_job(spark: SparkSession, root: str) -> DataFrame:
 def audit_diff_job(spark: SparkSession, root: str, as_of: str = "2026-03-01 00:00:00") -> DataFrame:
     """Audit rows for the quotation changes a sweep at ``as_of`` makes."""
     quotations = read_table(spark, root, "quotations")
-    empty_ads = read_table(spark, root, "market_ads").limit(0)
-    empty_subs = read_table(spark, root, "user_subscriptions").limit(0)
-    changes = ops.lifecycle_sweep(quotations, empty_ads, empty_subs, as_of)
+    changes = ops.expired_quotations(quotations, as_of)
     after = ops.apply_status_changes(quotations, changes, "quotation", "quotation_id", "status")
     return ops.audit_diff(quotations, after, "quotation_id",
                           ["status", "converted_order_id", "deleted_at", "total_amount"], "quotation", as_of)

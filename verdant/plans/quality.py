@@ -88,7 +88,8 @@ def dataset_load_job(spark: SparkSession, root: str) -> DataFrame:
     version = new_version_dir(spark, "datasets", DATASET)
     summary_rows = ops.dataset_summary(flagged).collect()
     ok = next(r for r in summary_rows if r["table_name"] == "ALL")["violation_rows"] == 0
-    ops.violation_report(tables).write.parquet(f"{version}/_violations")
+    violations = ops.violation_report(tables).unionByName(ops.type_violations(declared))
+    violations.write.parquet(f"{version}/_violations")
     for t, df in tables.items():
         df.write.parquet(f"{version}/{t}")
     if ok:

@@ -144,7 +144,8 @@ def read_declared(spark: SparkSession, root: str, table: str) -> DataFrame:
     Adds ``accepted`` (boolean) and ``reason`` (``'type:COLUMN'`` for the first
     column, in declared order, whose non-null stored value cannot be represented
     in its declared type; null when accepted).  Values never silently become
-    null: a failed conversion is always reported.
+    null: a failed conversion is always reported.  A declared column that the
+    stored table lacks fails every row (``'missing:COLUMN'``).
     """
     schema = declared_schema(table)
     raw = spark.read.parquet(table_path(root, table))
@@ -153,6 +154,7 @@ def read_declared(spark: SparkSession, root: str, table: str) -> DataFrame:
     for field in schema.fields:
         if field.name not in stored:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            failures.append(F.lit(f"missing:{field.name}"))
             continue
         if stored[field.name] == field.dataType:
             cols.append(F.col(field.name))
