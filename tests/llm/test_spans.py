@@ -8,7 +8,7 @@ import re
 
 from tests.llm.rows import ODD_TEXTS, clashing, documents, prose
 from verdant.llm import pii
-from verdant.llm.licences import aligned, licence_notices, longest_increasing
+from verdant.llm.licences import COVERAGE, TEMPLATES, Finder, aligned, licence_notices, longest_increasing
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -85,6 +85,35 @@ def test_licence_notices(spark):
     assert licence_notices(documents(spark, []).limit(0)).count() == 0
 
 
+def test_licence_headers_and_relatives():
+    finder, dice = Finder(TEMPLATES, COVERAGE), random.Random(4)
+    free = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General " \
+           "Public License as published by the Free Software Foundation; either version {} of the License, or (at " \
+           "your option) any later version."
+    wanted = {
+        free.format("program", ":", "", 3): "GPL-3.0-header", free.format("program", ";", "", 2): "GPL-2.0-header",
+        free.format("library", ";", "Lesser ", 2.1): "LGPL-2.1-header",
+        free.format("program", ":", "Affero ", 3): "AGPL-3.0-header",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Released under the ISC License.": "ISC", "Released under the GPL License.": None,
+        "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0", "Licensed under CC BY-XY 7.0.": None,
+    }
+    for notice, name in wanted.items():
+        found = finder.found(f"{prose(dice, 40)} {notice} {prose(dice, 40)}")
+        assert [f[0] for f in found] == [name] * (name is not None), notice
+
+
+def test_full_licence_texts():
+    finder, dice = Finder(TEMPLATES, COVERAGE), random.Random(4)
+    full = {name: text for name, text in TEMPLATES.items() if name.endswith("-full")}
+    assert len(full) >= 18
+    for name, text in full.items():
+        found = finder.found(f"{prose(dice, 300)} {text} {prose(dice, 300)}")
+        assert [(f[0], f[3]) for f in found] == [(name, 1.0)]
+
+
 def test_digest_of_no_spans_is_that_of_an_empty_string(spark, tmp_path):
     from verdant.llm.queries import personal_data_job
 
