@@ -63,6 +63,13 @@ def test_checks_and_context_decide_on_further_kinds(spark):
     assert scores[0].spans[0].score < scores[1].spans[0].score
 
 
+def test_iban_before_capitals_and_digits(spark):
+    # The account numbers are published examples.
+    after = ["OK", "Please pay", "BIC COBADEFFXXX", "12 May", "ok", "", ", DE"]
+    texts = [f"IBAN {number} {rest}" for number in ("GB82 WEST 1234 5698 7654 32", "NO9386011117947") for rest in after]
+    assert found(spark, texts, ["iban"]) == [["iban:5:32"]] * len(after) + [["iban:5:20"]] * len(after)
+
+
 def test_long_runs_take_linear_time(spark):
     texts = ["a" * 400_000, "1" * 400_000, "1." * 200_000, "a@" + "b." * 200_000, "+1" + "(" * 200_000]
     assert found(spark, texts, PLAIN)[:2] == [[], []]

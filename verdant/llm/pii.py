@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 LOCAL = "A-Za-z0-9._%+-"
 NEEDED_SCORE = 0.5
 NEARBY = 40
-"""Characters before a span, back to the span before, in which context words
-count."""
+"""Characters before and after a span in which context words count."""
 TOGETHER = 256
 """Matches placed one by one before they join the others: an array is copied
 whenever it grows."""
@@ -52,6 +51,18 @@ def _digits(low: int, high: int):
     return lambda value: F.length(F.regexp_replace(value, "[^0-9]", "")).between(low, high)
 
 
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+"""Countries by the length of their IBANs."""
+IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                for length, codes in IBAN_COUNTRIES.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     name: str
@@ -73,7 +84,7 @@ BASE = (
          _digits(8, 15), 0.6, "phone|tel|call|mobile|fax|telefon"),
 )
 FURTHER = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])",
          _mod_97, 0.6, "iban|account|bank|konto|compte|cuenta"),
     Kind("local_phone", r"(?<![0-9A-Za-z+.(-])(?<!\+[0-9]{1,3}[ -])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])"
                         r"[0-9]{3}[ .-][0-9]{4}(?![0-9.-]?[0-9])",
