@@ -70,6 +70,14 @@ def test_iban_before_capitals_and_digits(spark):
     assert found(spark, texts, ["iban"]) == [["iban:5:32"]] * len(after) + [["iban:5:20"]] * len(after)
 
 
+def test_context_reaches_past_other_matches_and_after_a_span(spark):
+    # The numbers are made up for the test.
+    texts = ["call 555-123-4567 or 555-987-6543", "555-123-4567 (mobile)", "555-123-4567 (part)",
+             "call 555-123-4567" + " " * 30 + "555-987-6543"]
+    assert found(spark, texts, ["local_phone"]) == [
+        ["local_phone:5:17", "local_phone:21:33"], ["local_phone:0:12"], [], ["local_phone:5:17"]]
+
+
 def test_long_runs_take_linear_time(spark):
     texts = ["a" * 400_000, "1" * 400_000, "1." * 200_000, "a@" + "b." * 200_000, "+1" + "(" * 200_000]
     assert found(spark, texts, PLAIN)[:2] == [[], []]

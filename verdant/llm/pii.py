@@ -94,34 +94,41 @@ FURTHER = (
 
 
 def _pairs(kind: Kind, found: str) -> Column:
-    """Each match with the text before it, back to the match before."""
+    """Each match with the text before it, back to the match before, and the
+    characters that follow it."""
+    following = F.regexp_extract_all("text", F.lit(f"(?:{kind.pattern})(?=((?s:.{{0,{NEARBY}}})))"), F.lit(1))
     return F.when(F.size(found) > 0, F.arrays_zip(F.split("text", kind.pattern, -1).alias("gap"),
-                                                  F.col(found).alias("value")))
+                                                  F.col(found).alias("value"), following.alias("after")))
 
 
 def _spans(kind: Kind, pairs: str) -> Column:
     """The confirmed spans of ``kind``, whose places follow from ``pairs``."""
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,score:double>>")
 
+    def last(text: Column) -> Column:
+        return F.substring(text, -NEARBY, NEARBY)
+
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
-        near = F.lower(F.substring(pair["gap"], -NEARBY, NEARBY))
+        before = last(F.concat(done["before"], last(pair["gap"])))
+        near = F.lower(F.concat_ws(" ", before, pair["after"]))
         score = F.lit(kind.score) + F.when(near.rlike(rf"\b(?:{kind.context})\b"), 0.3).otherwise(0.0)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
                         pair["value"].alias("value"), score.alias("score"))
         good = pair["value"].isNotNull() & kind.confirmed(pair["value"])
         if kind in FURTHER:
             good = good & (score >= NEEDED_SCORE)
-        return F.struct(end.alias("at"), F.when(good, F.concat(done["spans"], F.array(span)))
+        passed = last(F.concat(before, F.coalesce(pair["value"], F.lit(""))))
+        return F.struct(end.alias("at"), passed.alias("before"), F.when(good, F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).alias("spans"))
 
     def steps(done: Column, part: Column) -> Column:
-        start = F.struct(done["at"].alias("at"), empty.alias("spans"))
+        start = F.struct(done["at"].alias("at"), done["before"].alias("before"), empty.alias("spans"))
         here = F.aggregate(F.slice(pairs, part * TOGETHER + 1, TOGETHER), start, step)
-        return F.struct(here["at"].alias("at"), F.concat(done["spans"], here["spans"]).alias("spans"))
+        return F.struct(here["at"].alias("at"), here["before"].alias("before"), F.concat(done["spans"], here["spans"]).alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), empty.alias("spans"))
     parts = F.sequence(F.lit(0), F.floor(F.size(pairs) / TOGETHER).cast("int"))
     placed = F.aggregate(parts, nothing, steps, lambda done: done["spans"])
     return F.when(F.size(pairs) > 0, placed).otherwise(empty)
