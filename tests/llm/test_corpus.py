@@ -84,15 +84,23 @@ def test_contaminated(spark, block):
     assert got == pytest.approx(want) and len(want) > 20
 
 
-def test_schedule_stays_within_one_block():
-    parts = mixing.shares({"a": 0.5, "b": 0.3, None: 0.15, "c": 0.05, "d": 1e-9}, 1000)
-    assert sum(parts.values()) == 1000 and min(parts.values()) == 1
-    done = Counter()
-    for slot, (source, block, at) in enumerate(mixing.schedule(parts), 1):
+@pytest.mark.parametrize("weights", [
+    [0.5, 0.3, 0.15, 0.05, 1e-9], [1 / 3, 0.30049, 0.2, 0.16617], [(i + 1) ** 0.5 for i in range(1200)]])
+def test_schedule_stays_within_one_block_of_the_exact_weights(weights):
+    total, slots = sum(weights), 20_000 if len(weights) < 10 else 3_000
+    done = [0] * len(weights)
+    for slot, (source, block, at) in enumerate(mixing.schedule((w, slots) for w in weights), 1):
         assert at == slot - 1 and block == done[source]
         done[source] += 1
-        assert all(abs(done[s] - slot * parts[s] / 1000) < 1 for s in parts)
-    assert done == Counter(parts)
+        assert all(abs(d - slot * w / total) < 1 + 1e-9 for d, w in zip(done, weights))
+        if slot == slots:
+            break
+
+
+def test_more_than_a_thousand_sources(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat('t', 50) as text", "concat('site', id % 1500) as source")
+    rows = mixing.mixing_order(docs, mixing.tempered_weights(docs), block_chars=50).collect()
+    assert len({r.slot for r in rows}) == len(rows) == 3000 and all(r.slot is not None for r in rows)
 
 
 def test_mixing_order(spark):
