@@ -56,6 +56,8 @@ def test_quality_of_odd_texts_and_labels(spark):
 
 
 def best_similarity(words, item):
+    if len(item) < 5:
+        return float(any(words[i:i + len(item)] == item for i in range(len(words) - len(item) + 1)))
     grams = Counter(" ".join(item[i:i + 5]) for i in range(len(item) - 4))
     best = 0.0
     for start in range(max(1, len(words) - len(item) + 1)):
@@ -80,10 +82,21 @@ def test_contaminated(spark, block):
     benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.similarity for r in contaminated(clashing(documents(spark, texts)), benchmark, block).collect()}
     want = {(n, i): s for n, t in enumerate(texts) for i, item in enumerate(items)
-            if len(words_of(item)) >= 5 and (s := best_similarity(words_of(t), words_of(item))) >= 0.8}
+            if words_of(item) and (s := best_similarity(words_of(t), words_of(item))) >= 0.8}
     assert got == pytest.approx(want) and len(want) > 20
 
 
+def test_contaminated_by_short_items_and_scripts_without_spaces(spark):
+    # Questions made up for the test.
+    items = ["水の沸点は何度ですか。", "Capital of France?", "中国最长的河流是哪一条？", "!?"]
+    texts = ["問題集：水の沸点は何度ですか。答えは百度です。", "the capital of France is", "capital of all France",
+             "请问中国最长的河流是哪一条？长江。", "水は何度で沸きますか"]
+    for chosen in (items, items[1:2]):
+        benchmark = spark.createDataFrame([(items.index(t), t) for t in chosen], "item_id long, text string")
+        got = {(r.doc_id, r.item_id) for r in contaminated(documents(spark, texts), benchmark).collect()}
+        assert got == {(n, i) for n, i in ((0, 0), (1, 1), (3, 2)) if items[i] in chosen}
+
+
 @pytest.mark.parametrize("weights", [
     [0.5, 0.3, 0.15, 0.05, 1e-9], [1 / 3, 0.30049, 0.2, 0.16617], [(i + 1) ** 0.5 for i in range(1200)]])
 def test_schedule_stays_within_one_block_of_the_exact_weights(weights):

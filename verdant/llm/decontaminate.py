@@ -7,7 +7,8 @@ and then the weighted similarity of the shingles themselves decides.  The index
 of fingerprints has one table for each byte.  Fingerprints within 23 bits of
 each other differ by at most two bits in one of their eight bytes, so the
 tables list every item within the radius.  Windows without a shingle of any
-item have similarity zero and are passed over beforehand.
+item have similarity zero and are passed over beforehand.  Items of fewer than
+five words have no shingle and are found as exact sequences of words.
 """
 
 from __future__ import annotations
@@ -23,7 +24,13 @@ from pyspark.sql import DataFrame
 
 from verdant.llm.shared import map_batches
 
+UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ecd\u0edc-\u0edf\u1000-\u103f\u1780-\u17d3\u3005-\u3007\u3041-\u3096"
+            "\u30a1-\u30fa\u30fc\u3105-\u312f\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9d\U00020000-\U0003ffff")
+"""Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer,
+Japanese and Chinese."""
 WORD = re.compile(r"\w+")
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+WORD_OR_CHARACTER = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 23
@@ -34,8 +41,12 @@ WITHIN_TWO = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)) <= RADIU
 
 
 def words_of(text: str | None) -> list[str]:
-    """Runs of letters, digits and underscores, in lower case."""
-    return WORD.findall((text or "").lower())
+    """Runs of letters, digits and underscores, in lower case; in scripts
+    without spaces each character is a word."""
+    text = (text or "").lower()
+    if text.isascii() or not HAS_UNSPACED.search(text):
+        return WORD.findall(text)
+    return WORD_OR_CHARACTER.findall(text)
 
 
 def _shingles(words: list[str]) -> list[str]:
@@ -62,6 +73,12 @@ class Items:
     """A block of benchmark items, ready to be looked up in texts."""
 
     def __init__(self, items: list[tuple[int, list[str]]]):
+        self.short = defaultdict(lambda: defaultdict(list))
+        for i, words in items:
+            if len(words) < SHINGLE_WORDS:
+                self.short[len(words)][tuple(words)].append(i)
+        self.short = {size: dict(phrases) for size, phrases in self.short.items()}
+        items = [item for item in items if len(item[1]) >= SHINGLE_WORDS]
         self.ids = [i for i, _ in items]
         self.shingles = [_shingles(w) for _, w in items]
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, ws in items for w in ws}), 1)}
@@ -73,7 +90,8 @@ class Items:
                 owners[key].add(len(self.shingles[n]))
         self.sizes = dict(owners)
         self.known = np.array(sorted(owners), np.uint64)
-        self.prints = np.vstack([_fingerprint(_votes(s).sum(axis=0)[None]) for s in self.shingles])
+        self.prints = np.vstack([np.empty((0, 8), np.uint8),
+                                 *(_fingerprint(_votes(s).sum(axis=0)[None]) for s in self.shingles)])
 
     def numbers(self, words: list[str]) -> np.ndarray:
         get = self.vocabulary.get
@@ -89,9 +107,23 @@ class Items:
 
     def seeds(self, keys: np.ndarray) -> np.ndarray:
         """Positions of ``keys`` that belong to an item."""
+        if not len(self.known):
+            return np.empty(0, np.int64)
         at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
         return np.flatnonzero(self.known[at] == keys)
 
+    def found_short(self, words: list[str]) -> Iterator[tuple[int, int, int, float]]:
+        """The same as ``found`` for items too short for a shingle: the first
+        place where all their words stand in order."""
+        for size, phrases in self.short.items():
+            first: dict[tuple[str, ...], int] = {}
+            for start, phrase in enumerate(zip(*(words[i:] for i in range(size)))):
+                if phrase in phrases and phrase not in first:
+                    first[phrase] = start
+            for phrase, start in first.items():
+                for item_id in phrases[phrase]:
+                    yield item_id, start, size, 1.0
+
     def found(self, words: list[str]) -> Iterator[tuple[int, int, int, float]]:
         """``(item_id, first word, words, similarity)`` of the best window for
         each item that the text holds."""
@@ -134,8 +166,8 @@ class Items:
 
 def _blocks(benchmark: DataFrame, size: int) -> Iterator[Items]:
     rows = ((r["item_id"], words_of(r["text"])) for r in benchmark.select("item_id", "text").toLocalIterator())
-    long_enough = (r for r in rows if len(r[1]) >= SHINGLE_WORDS)
-    while block := list(islice(long_enough, size)):
+    with_words = (r for r in rows if r[1])
+    while block := list(islice(with_words, size)):
         yield Items(block)
 
 
@@ -144,8 +176,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK
     and benchmark item that it holds, the window most like the item (the first
     of equals), with a similarity of at least 0.8.
 
-    Case and punctuation don't count.  Items of fewer than five words, null
-    ones included, are too short to tell and match nothing.  The benchmark is
+    Case and punctuation don't count.  Items of fewer than five words must occur
+    word for word; those without words match nothing.  The benchmark is
     taken in blocks of ``block_items``, each compared with all documents.
     """
     schema = "doc_id long, item_id long, first_word int, n_words int, similarity double"
@@ -156,6 +188,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK
             made = []
             for doc_id, text in zip(ids, texts):
                 words = words_of(text)
+                made += [(doc_id, *match) for match in items.found_short(words)]
                 if len(items.seeds(items.keys(items.numbers(words)))):
                     made += [(doc_id, *match) for match in items.found(words)]
             return dict(enumerate(zip(*made))) if made else {n: [] for n in range(5)}
