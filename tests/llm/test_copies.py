@@ -152,3 +152,13 @@ def test_repeated_lines(spark):
     texts = [*ODD_TEXTS, *["\n".join(dice.choice(pool) for _ in range(dice.randrange(12))) for _ in range(200)]]
     got = remove_repeated_lines(clashing(documents(spark, texts))).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == plain_lines(texts)
+
+
+def test_repeated_lines_with_null_and_shared_ids(spark):
+    from verdant.llm.lines import remove_repeated_lines
+
+    same = "one\ntwo\nthree"
+    docs = spark.createDataFrame([(None, same), (None, f"{same}\nnull"), (7, f"seven\n{same}"), (7, "a\nb\nc\nd")],
+                                 "doc_id long, text string")
+    rows = remove_repeated_lines(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in rows) == [(0, "null"), (0, same), (7, "a\nb\nc\nd"), (7, "seven")]
