@@ -12,11 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import (decontaminate, exact, licences, lines, mixing, near, pii, quality, suffixes,
-                         tokens)
+from verdant.llm import (alignment, decontaminate, exact, licences, lines, mixing, near, pii, quality, suffixes,
+                         tokens, vectors)
 from verdant.llm.shared import read
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
@@ -87,3 +88,18 @@ def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 def licence_job(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in texts."""
     return licences.licence_notices(read(spark, root, "documents"))
+
+
+def similar_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links to near duplicates of its label, and its group."""
+    return vectors.similar_vectors(read(spark, root, "embeddings"))
+
+
+def alignment_job(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every text, the groups as a
+    digest.  The tokenizer files lie in ``tokenizer_dir``, by default the folder
+    that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, BYTE_TOKENIZER), encoding="utf-8") as first, \
+            open(os.path.join(folder, PIECE_TOKENIZER), "rb") as second:
+        return alignment.aligned(read(spark, root, "documents"), first.read(), second.read())
