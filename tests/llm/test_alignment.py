@@ -80,6 +80,7 @@ def files():
 def test_aligned(spark, monkeypatch, segment):
     monkeypatch.setattr(alignment, "SEGMENT_BYTES", segment)
     monkeypatch.setattr(alignment, "STEP_BYTES", segment // 2)
+    monkeypatch.setattr(alignment, "SENT_PAIRS", alignment.SENT_PAIRS if segment > 2000 else 0)
     dice = random.Random(9)
     texts = TEXTS + [prose(dice, dice.randint(1, 300)) for _ in range(60)]
     want = plain(texts)

@@ -38,6 +38,8 @@ STEP_BYTES = 1 << 20
 SEGMENT_BYTES = 16 << 20
 SEGMENT_DOCUMENTS = 1 << 14
 HELD_SEGMENTS = 256
+SENT_PAIRS = 1_000_000
+"""Pairs whose counts every task can get a copy of, some 40 MB; beyond that the lists are shuffled to the counts."""
 LONG = pa.int64()
 POSTINGS = pa.schema({"segment": LONG, "position": LONG, "doc_id": LONG, "n_a": LONG, "n_b": LONG, "n_groups": LONG,
                       "n_links": LONG, "groups": pa.string(), "pair": LONG, "plane": pa.int32(), "n_docs": LONG,
@@ -289,10 +291,14 @@ def aligned(docs: DataFrame, byte_level: str, pieces: bytes, whole_groups: bool
     """
     made = stored(postings(docs, byte_level, pieces, whole_groups), "postings")
     known = stored(pair_counts(made), "pair_scores")
-    back = (made.where("pair is not null").join(known, "pair")
-            .select("segment", "plane", "packed", "docs", "links", F.col("best").cast("int").alias("best"))
-            .repartition("segment").mapInArrow(scores, from_arrow_schema(SCORES))
-            .groupBy("segment", "position").agg(F.sum("count_sum").alias("count_sum"), F.sum("n_best").alias("n_best")))
+    lists = made.where("pair is not null").select("segment", "plane", "packed", "docs", "pair")
+    counts = known.select("pair", "links", F.col("best").cast("int").alias("best"))
+    if known.count() <= SENT_PAIRS:
+        scored = lists.join(F.broadcast(counts), "pair")  # a segment's lists lie together as they were written
+    else:
+        scored = lists.join(counts, "pair").repartition("segment")
+    back = (scored.mapInArrow(scores, from_arrow_schema(SCORES)).groupBy("segment", "position")
+            .agg(F.sum("count_sum").alias("count_sum"), F.sum("n_best").alias("n_best")))
     rows = made.where("pair is null").join(back, ["segment", "position"], "left")
     return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
                        F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
