@@ -1,24 +1,17 @@
-"""Stock: current rows per natural key, availability, stale alerts, and
-spatial matching of supply to demand.
+"""Stock: current rows per natural key, availability, stale alerts and loading plans.
 
 Stock rows repeat their natural key ``(nursery_id, plant_id, size_id)``; the
 current row is the newest ``last_updated_at``, ties to the greatest
 ``inventory_id``.  It is picked with a max over a struct, an aggregate that
 combines partially, so a hot key never gathers in one task.
-
-Spatial joins use an equi-join on cells of a 3-D grid (see
-``verdant.functions.geo``) followed by the exact great-circle filter: each
-demand point is replicated to its 27 neighbour cells, each supply point sits in
-one cell, and no pair farther than one cell apart is ever formed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdant.functions.core import ts_lit
-from verdant.functions.geo import grid_cell, haversine_km, neighbour_cells
 from verdant.operators.orders import seller_id
 from verdant.operators.sequencing import sum_before
 
@@ -80,50 +73,6 @@ def stale_stock_alert(stock: DataFrame, as_of, stale_days: int = 90) -> DataFram
                .filter(F.col("stale") | F.col("negative")))
 
 
-def radius_match(requests: DataFrame, suppliers: DataFrame, max_radius_km: float) -> DataFrame:
-    """Pairs of requester and supplier within both parties' service radius.
-
-    ``requests``: ``requester_id, lat, lon, radius_km``; ``suppliers``:
-    ``supplier_id, lat, lon, radius_km``.  ``max_radius_km`` bounds every
-    radius and sets the grid cell; a pair is kept when its great-circle
-    distance is at most both radii.  A requester never matches itself.
-    """
-    cell = float(max_radius_km)
-    req = requests.select("requester_id", F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"),
-                          F.col("radius_km").alias("r_radius"),
-                          F.explode(neighbour_cells("lat", "lon", cell)).alias("cell"))
-    sup = suppliers.select("supplier_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
-                           F.col("radius_km").alias("s_radius"),
-                           grid_cell("lat", "lon", cell).alias("cell"))
-    pairs = req.join(sup, "cell").filter(F.col("requester_id") != F.col("supplier_id"))
-    d = haversine_km("r_lat", "r_lon", "s_lat", "s_lon")
-    return (pairs.select("requester_id", "supplier_id", d.alias("distance_km"), "r_radius", "s_radius")
-                 .filter((F.col("distance_km") <= F.col("r_radius")) & (F.col("distance_km") <= F.col("s_radius")))
-                 .select("requester_id", "supplier_id", "distance_km"))
-
-
-def nearest_points(origins: DataFrame, points: DataFrame, k: int, radius_km: float) -> DataFrame:
-    """The ``k`` closest points to each origin within ``radius_km``.
-
-    ``origins``: ``origin_id, lat, lon``; ``points``: ``point_id, lat, lon``.
-    Candidates come from the grid join; ranking by distance then point id
-    keeps only the top ``k`` per origin (Spark plans this as a window group
-    limit, trimming each partition before the shuffle).
-    """
-    cell = float(radius_km)
-    o = origins.select("origin_id", F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"),
-                       F.explode(neighbour_cells("lat", "lon", cell)).alias("cell"))
-    p = points.select("point_id", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"),
-                      grid_cell("lat", "lon", cell).alias("cell"))
-    d = haversine_km("o_lat", "o_lon", "p_lat", "p_lon")
-    cand = (o.join(p, "cell").select("origin_id", "point_id", d.alias("distance_km"))
-             .filter(F.col("distance_km") <= F.lit(radius_km)))
-    w = Window.partitionBy("origin_id").orderBy("distance_km", "point_id")
-    return (cand.withColumn("rank", F.row_number().over(w).cast("int"))
-                .filter(F.col("rank") <= k)
-                .select("origin_id", "point_id", "rank", "distance_km"))
-
-
 def stock_allocation(stock: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Promise each nursery's current stock to its open order lines, oldest order first.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators import stock as ops
+from verdant.operators.spatial import nearest_points
 from verdant.sources import published_version, publish_version, read_table, write_snapshot, write_version
 
 
@@ -48,7 +49,7 @@ def nearest_points_job(spark: SparkSession, root: str, k: int = 3, radius_km: fl
                                & F.col("deleted_at").isNull())
                        .select(F.col("nursery_id").alias("point_id"), F.col("latitude").alias("lat"),
                                F.col("longitude").alias("lon")))
-    out = ops.nearest_points(origins, points, k, radius_km)
+    out = nearest_points(origins, points, k, radius_km)
     return out.select(F.col("origin_id").alias("ad_id"), F.col("point_id").alias("nursery_id"),
                       "rank", "distance_km")
 
