@@ -35,8 +35,9 @@ from verdant.llm.tokens import byte_letters
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 STEP_BYTES = 1 << 20
 """Text that is lined up in one step."""
-SEGMENT_BYTES = 16 << 20
-SEGMENT_DOCUMENTS = 1 << 14
+SEGMENT_BYTES = 8 << 20
+DOCUMENT_BITS = 14
+SEGMENT_DOCUMENTS = 1 << DOCUMENT_BITS
 HELD_SEGMENTS = 256
 SENT_PAIRS = 1_000_000
 """Pairs whose counts every task can get a copy of, some 40 MB; beyond that the lists are shuffled to the counts."""
@@ -85,6 +86,8 @@ class Pair:
         self.b = Tokens([bytes([int(t[1:-1], 16)]) if self.second.is_byte(i) else t.replace("▁", " ").encode()
                          for i, t in enumerate(texts)], ";")
         self.written = np.concatenate([self.a.written, self.b.written])
+        if len(names) * len(texts) >> 63 - DOCUMENT_BITS:
+            raise ValueError("the vocabularies are too large")
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Both tokenizers' tokens of every text, none where the text is empty
@@ -104,15 +107,15 @@ def _pair(byte_level: str, pieces: bytes) -> Pair:
     return Pair(byte_level, pieces)
 
 
-def line_up(pair: Pair, texts: list[str], whole_groups: bool) -> tuple[dict[str, np.ndarray | list], np.ndarray, np.ndarray]:
-    """Counts and groups of every text; and of every link the pair of tokens
-    (as one number) and the text that it is in."""
+def line_up(pair: Pair, texts: list[str], whole_groups: bool) -> tuple[dict[str, np.ndarray | list], np.ndarray]:
+    """Counts and groups of every text; and of every link the pair of tokens and
+    the text that it is in, as one number."""
     first, second = pair.encode(texts)
     counts = {"n_a": np.array(list(map(len, first))), "n_b": np.array(list(map(len, second)))}
     a, b = np.concatenate(first), np.concatenate(second)
     if not len(a):
         none = np.zeros(len(texts), np.int64)
-        return counts | {"n_groups": none, "n_links": none, "groups": [""] * len(texts)}, a, a
+        return counts | {"n_groups": none, "n_links": none, "groups": [""] * len(texts)}, a
     ends = [np.cumsum(side.width[ids]) for side, ids in ((pair.a, a), (pair.b, b))]
     is_end = np.zeros((2, ends[0][-1] + 1), bool)
     is_end[0, ends[0]] = is_end[1, ends[1]] = True
@@ -137,16 +140,16 @@ def line_up(pair: Pair, texts: list[str], whole_groups: bool) -> tuple[dict[str,
     stop = np.r_[0, np.cumsum(np.count_nonzero(signs, axis=1))][np.r_[0, np.cumsum(counts["n_a"] + counts["n_b"])]]
     texts_of = [written[s:max(s, e - 1)] for s, e in zip(stop, stop[1:])]
     counts["groups"] = [t.decode() if whole_groups or not t else hashlib.sha256(t).hexdigest() for t in texts_of]
-    return counts, a[at[0]] << 32 | b[at[1]], text
+    return counts, (a[at[0]] * len(pair.b.width) + b[at[1]] << DOCUMENT_BITS) + text
 
 
-def bitmaps(pairs: np.ndarray, positions: np.ndarray, n_docs: int) -> Iterator[dict]:
+def bitmaps(keys: np.ndarray, n_docs: int, seconds: int) -> Iterator[dict]:
     """A segment's inverted lists: ``pair, plane, n_docs, packed, docs``.  Plane 0
     marks the documents that link a pair, plane k those where the k-th binary
     digit of the links beyond the first is one.  Lists of few documents hold
-    their numbers in two bytes each, others are packed one bit a document."""
-    kinds, which = np.unique(pairs, return_inverse=True)
-    keys = which * SEGMENT_DOCUMENTS + positions
+    their numbers in two bytes each, others are packed one bit a document.
+    ``keys`` are the links as ``line_up`` gives them, and ``seconds`` is the size of
+    the second vocabulary."""
     keys.sort()
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     more = np.diff(np.r_[starts, len(keys)]) - 1
@@ -172,7 +175,8 @@ def bitmaps(pairs: np.ndarray, positions: np.ndarray, n_docs: int) -> Iterator[d
                 data, offsets = mine.astype("<u2"), np.r_[0, np.cumsum(sizes[chosen])] * 2
             lists = pa.Array.from_buffers(pa.binary(), len(offsets) - 1,
                                           [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
-            yield {"pair": kinds[which[begins[chosen]]], "plane": np.full(len(lists), plane),
+            first, second = np.divmod(which[begins[chosen]], seconds)
+            yield {"pair": first << 32 | second, "plane": np.full(len(lists), plane),
                    "n_docs": sizes[chosen], "packed": np.full(len(lists), packed), "docs": lists}
 
 
@@ -190,8 +194,8 @@ def postings(docs: DataFrame, byte_level: str, pieces: bytes, whole_groups: bool
         segment, taken, held = TaskContext.get().partitionId() << 32, 0, []
 
         def lists() -> Iterator[pa.RecordBatch]:
-            if sum(len(p) for p, _ in held):
-                for made in bitmaps(*map(np.concatenate, zip(*held)), taken):
+            if sum(map(len, held)):
+                for made in bitmaps(np.concatenate(held), taken, len(pair.b.width)):
                     yield rows(segment=np.full(len(made["pair"]), segment), **made)
 
         size = 0
@@ -201,10 +205,10 @@ def postings(docs: DataFrame, byte_level: str, pieces: bytes, whole_groups: bool
                 if taken and (size >= SEGMENT_BYTES or taken + end - start > SEGMENT_DOCUMENTS):
                     yield from lists()
                     segment, taken, size, held = segment + 1, 0, 0, []
-                counts, pairs, text = line_up(pair, pc.fill_null(batch["text"][start:end], "").to_pylist(), whole_groups)
+                counts, links = line_up(pair, pc.fill_null(batch["text"][start:end], "").to_pylist(), whole_groups)
                 places = taken + np.arange(end - start)
                 yield rows(segment=np.full(end - start, segment), position=places, doc_id=batch["doc_id"][start:end], **counts)
-                held.append((pairs, taken + text))
+                held.append(links + taken)
                 taken, size = taken + end - start, size + int(widths[start:end].sum())
         yield from lists()
 
