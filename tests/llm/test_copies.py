@@ -162,3 +162,15 @@ def test_repeated_lines_with_null_and_shared_ids(spark):
                                  "doc_id long, text string")
     rows = remove_repeated_lines(docs).collect()
     assert sorted((r.doc_id or 0, r.text) for r in rows) == [(0, "null"), (0, same), (7, "a\nb\nc\nd"), (7, "seven")]
+
+
+def test_repeated_strings_with_null_and_shared_ids(spark):
+    """Rows that share an id, or have none, are cut each by its own repeats."""
+    dice = random.Random(31)
+    shared, own = prose(dice, 120), [prose(dice, 60 + 40 * i) for i in range(4)]
+    rows = [(None, own[0] + shared), (None, own[1]), (5, own[2]), (5, shared + own[3])]
+    got = suffixes.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    alone = suffixes.remove_repeated_strings(spark.createDataFrame(
+        [(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), bytes(r.kept)) for r in got) == sorted((str(rows[r.doc_id][0]), bytes(r.kept)) for r in alone)
+    assert sum(r.n_removed > 0 for r in got) == 2

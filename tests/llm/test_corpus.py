@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -12,8 +13,8 @@ import pytest
 
 import corpus_pipeline
 from tests.conftest import table_root
-from tests.llm.rows import ODD_TEXTS, clashing, documents, prose
-from verdant.llm import mixing, quality
+from tests.llm.rows import ODD_TEXTS, SCHEMA, clashing, documents, prose
+from verdant.llm import decontaminate, mixing, quality
 from verdant.llm.decontaminate import contaminated, words_of
 from verdant.llm.shared import read, stored
 from verdant.llm.tokens import token_counts
@@ -150,3 +151,27 @@ def test_pipeline_of_nothing(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, table_root("sf0.001"))
     assert docs.count() == 0
+
+
+def test_rows_without_ids_of_their_own_lose_no_clean_document(spark):
+    """Four texts under no id and under one shared id, a copy, and a benchmark item."""
+    dice = random.Random(21)
+    texts = [prose(dice, 200) for _ in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (9, texts[3]), (None, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, None, "a", None) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text or "") for r in kept.collect()) == sorted(
+        [("None", texts[0]), ("None", texts[1]), ("5", texts[2]), ("9", texts[3]), ("None", "")])
+    alike = corpus_pipeline.keep_one_alike(spark, docs, "")
+    assert {r.text for r in alike.collect() if r.text} == set(texts)
+
+
+def test_a_text_full_of_items_takes_seconds():
+    """Items of equal length, 1,000 of 15,000 in one text."""
+    dice = random.Random(22)
+    words = [[dice.choice("abcdefghij") + str(dice.randrange(5000)) for _ in range(40)] for _ in range(15_000)]
+    items = decontaminate.Items(list(enumerate(words)))
+    began = time.process_time()
+    found = {i for i, *_ in items.found([w for own in words[:1000] for w in own])}
+    assert found == set(range(1000)) and time.process_time() - began < 10

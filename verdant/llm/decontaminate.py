@@ -6,13 +6,14 @@ SimHash of its five-word shingles must lie within ``RADIUS`` bits of the item's,
 and then the weighted similarity of the shingles themselves decides.  The index
 of fingerprints has one table for each byte.  Fingerprints within 23 bits of
 each other differ by at most two bits in one of their eight bytes, so the
-tables list every item within the radius.  Windows without a shingle of any
-item have similarity zero and are passed over beforehand.  Items of fewer than
+tables list every item within the radius.  Only windows that share enough
+shingles with an item to be alike are looked up for it.  Items of fewer than
 five words have no shingle and are found as exact sequences of words.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -34,7 +35,7 @@ WORD_OR_CHARACTER = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 23
-BLOCK_ITEMS = 5000
+BLOCK_ITEMS = 20_000
 """Benchmark items that travel to the tasks at once; more take further passes."""
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 WITHIN_TWO = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)) <= RADIUS // 8
@@ -82,14 +83,14 @@ class Items:
         self.ids = [i for i, _ in items]
         self.shingles = [_shingles(w) for _, w in items]
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, ws in items for w in ws}), 1)}
-        owners = defaultdict(set)
-        self.of_size = defaultdict(list)
-        for n, (_, words) in enumerate(items):
-            self.of_size[len(self.shingles[n])].append(n)
-            for key in self.keys(self.numbers(words)).tolist():
-                owners[key].add(len(self.shingles[n]))
-        self.sizes = dict(owners)
-        self.known = np.array(sorted(owners), np.uint64)
+        sizes = [len(own) for own in self.shingles]
+        keys = [np.unique(self.keys(self.numbers(words))) for _, words in items]
+        owner = np.repeat(np.arange(len(items)), [len(k) for k in keys])
+        keys = np.concatenate([np.empty(0, np.uint64), *keys])
+        order = np.argsort(keys, kind="stable")
+        self.sizes, self.owner = np.array(sizes, np.int64), owner[order]
+        self.known, self.first = np.unique(keys[order], return_index=True)
+        self.owners = np.diff(np.r_[self.first, len(keys)])
         self.prints = np.vstack([np.empty((0, 8), np.uint8),
                                  *(_fingerprint(_votes(s).sum(axis=0)[None]) for s in self.shingles)])
 
@@ -105,12 +106,18 @@ class Items:
             key = (key + numbers[i:i + len(key)]) * MIXER
         return key
 
-    def seeds(self, keys: np.ndarray) -> np.ndarray:
-        """Positions of ``keys`` that belong to an item."""
-        if not len(self.known):
-            return np.empty(0, np.int64)
+    def shared(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items that have one of ``keys``, and its position, by item and position."""
+        if not len(self.known) or not len(keys):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
         at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
-        return np.flatnonzero(self.known[at] == keys)
+        places = np.flatnonzero(self.known[at] == keys)
+        at = at[places]
+        times = self.owners[at]
+        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        items, places = self.owner[np.repeat(self.first[at], times) + within], np.repeat(places, times)
+        order = np.argsort(items, kind="stable")
+        return items[order], places[order]
 
     def found_short(self, words: list[str]) -> Iterator[tuple[int, int, int, float]]:
         """The same as ``found`` for items too short for a shingle: the first
@@ -127,41 +134,48 @@ class Items:
     def found(self, words: list[str]) -> Iterator[tuple[int, int, int, float]]:
         """``(item_id, first word, words, similarity)`` of the best window for
         each item that the text holds."""
-        keys = self.keys(self.numbers(words))
-        seeds = self.seeds(keys)
-        best: dict[int, tuple[float, int]] = {}
-        by_size = defaultdict(list)
-        for seed in seeds.tolist():
-            for size in self.sizes[int(keys[seed])]:
-                by_size[size].append(seed)
-        for size, own in by_size.items():
-            own = np.array(own)
-            for part in np.split(own, np.flatnonzero(np.diff(own) > 2 * size) + 1):
-                self._compare(words, size, int(part[0]), int(part[-1]), best)
-        for n, (similarity, start) in best.items():
-            yield self.ids[n], start, len(self.shingles[n]) + SHINGLE_WORDS - 1, similarity
-
-    def _compare(self, words: list[str], size: int, first: int, last: int,
-                 best: dict[int, tuple[float, int]]) -> None:
-        """Windows of ``size`` shingles that hold one between ``first`` and ``last``."""
-        low = max(0, first - size + 1)
-        shingles = _shingles(words[low:last + size + SHINGLE_WORDS - 1])
-        if len(shingles) < size:  # the text ends within the item
-            low = max(0, low - size + len(shingles))
-            shingles = _shingles(words[low:last + size + SHINGLE_WORDS - 1])
-        size_here = min(size, len(shingles))
-        run = np.vstack([np.zeros((1, 64), np.int32), np.cumsum(_votes(shingles), axis=0, dtype=np.int32)])
-        prints = _fingerprint(run[size_here:] - run[:-size_here])
-        items = np.array(self.of_size[size])
-        close = np.zeros((len(prints), len(items)), bool)
-        for byte in range(8):
-            close |= WITHIN_TWO[prints[:, byte]][:, self.prints[items, byte]]
-        for window, column in np.argwhere(close).tolist():
-            n = int(items[column])
-            if np.bitwise_count(prints[window] ^ self.prints[n]).sum() <= RADIUS:
-                alike = _similarity(Counter(shingles[window:window + size_here]), Counter(self.shingles[n]))
-                if alike >= SIMILARITY and alike > best.get(n, (0.0, 0))[0]:
-                    best[n] = alike, low + window
+        items, places = self.shared(self.keys(self.numbers(words)))
+        edges = np.flatnonzero(np.diff(items, prepend=-1, append=-1))
+        count = len(words) - SHINGLE_WORDS + 1
+        for start, end in zip(edges, edges[1:]):
+            n, own = int(items[start]), places[start:end]
+            size = int(self.sizes[n])
+            here = min(size, count)
+            # Two windows of these sizes are alike only if they share so many shingles.
+            need = max(1, math.ceil(SIMILARITY * (size + here) / (1 + SIMILARITY) - 1e-9))
+            if len(own) < need:
+                continue
+            low, high = own[need - 1:] - here + 1, own[:len(own) - need + 1]
+            fits = low <= high
+            if fits.any():
+                best = self._compare(words, n, here, _numbers_within(low[fits], high[fits], count - here))
+                if best:
+                    yield self.ids[n], best[1], size + SHINGLE_WORDS - 1, best[0]
+
+    def _compare(self, words: list[str], n: int, size: int, windows: np.ndarray) -> tuple[float, int] | None:
+        """Similarity and first word of the window most like item ``n``."""
+        best = None
+        for part in np.split(windows, np.flatnonzero(np.diff(windows) > size) + 1):
+            if not len(part):
+                continue
+            low = int(part[0])
+            shingles = _shingles(words[low:int(part[-1]) + size + SHINGLE_WORDS - 1])
+            run = np.vstack([np.zeros((1, 64), np.int32), np.cumsum(_votes(shingles), axis=0, dtype=np.int32)])
+            prints = _fingerprint(run[part - low + size] - run[part - low])
+            listed = WITHIN_TWO[prints, self.prints[n]].any(axis=1)
+            near = listed & (np.bitwise_count(prints ^ self.prints[n]).sum(axis=1) <= RADIUS)
+            for start in part[near].tolist():
+                alike = _similarity(Counter(shingles[start - low:start - low + size]), Counter(self.shingles[n]))
+                if alike >= SIMILARITY and (best is None or alike > best[0]):
+                    best = alike, start
+        return best
+
+
+def _numbers_within(low: np.ndarray, high: np.ndarray, last: int) -> np.ndarray:
+    """All numbers from 0 to ``last`` in one of the ranges, in order."""
+    low, high = np.clip(low, 0, last), np.clip(high, 0, last)
+    sizes = high - low + 1
+    return np.unique(np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()))
 
 
 def _blocks(benchmark: DataFrame, size: int) -> Iterator[Items]:
@@ -189,8 +203,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK
             for doc_id, text in zip(ids, texts):
                 words = words_of(text)
                 made += [(doc_id, *match) for match in items.found_short(words)]
-                if len(items.seeds(items.keys(items.numbers(words)))):
-                    made += [(doc_id, *match) for match in items.found(words)]
+                made += [(doc_id, *match) for match in items.found(words)]
             return dict(enumerate(zip(*made))) if made else {n: [] for n in range(5)}
 
         found = found.union(map_batches(docs.select("doc_id", "text"), rows, schema))

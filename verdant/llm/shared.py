@@ -73,6 +73,21 @@ def matching_rows(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> Da
     return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_wanted"]), how)
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` of its own for every row, and the one it came
+    with as ``given_id``.
+
+    Ids that are unique and not null stay.  Otherwise the rows are numbered in
+    the order of their ids, nulls first, and stored with these numbers, so that
+    the first or last of a group is still the one with the smallest or largest id.
+    """
+    docs = docs.drop("given_id").withColumn("given_id", F.col("doc_id"))
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
+    return stored(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "numbered_documents")
+
+
 def per_task(values: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Ranges of rows whose ``values`` (sizes) add up to about ``limit``, so
     that work arrays stay small whatever the batch holds."""

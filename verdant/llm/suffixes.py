@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.shared import encoded, map_batches, per_task, stored
+from verdant.llm.shared import encoded, map_batches, per_task, stored, told_apart
 
 LENGTH = 200
 SAMPLE = 32
@@ -220,7 +220,8 @@ def _count_strings(cut: DataFrame, length: int) -> DataFrame:
 def repeated_strings(docs: DataFrame, length: int = LENGTH, sample: int = SAMPLE,
                      bucket: int = BUCKET) -> DataFrame:
     """``doc_id, first, last``: ranges of places where strings of ``length``
-    bytes begin that also begin elsewhere in the corpus."""
+    bytes begin that also begin elsewhere in the corpus.  Every row of ``docs``
+    needs a ``doc_id`` of its own."""
     every = stored(_all_stretches(docs, length, sample), "stretches")
     common = stored(every.groupBy("sample").count().where("count > 1").select("sample"), "common_samples")
     shared = stored(every.join(common, "sample"), "shared_stretches")
@@ -256,17 +257,18 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, sample: int =
     another place, in this text or another.  Matches never run from one
     text into the next, and all are judged on the input.  The cuts follow bytes,
     so ``kept`` may hold broken characters.  Null counts as empty; shorter
-    texts stay whole.  ``doc_id`` must be unique and not null.
+    texts stay whole.  Rows may share a ``doc_id`` or have none.
     """
+    docs = told_apart(docs.select("doc_id", "text"))
     ranges = (repeated_strings(docs, length, sample, bucket).groupBy("doc_id")
               .agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
-    joined = docs.select("doc_id", "text").join(ranges, "doc_id", "left")
+    joined = docs.join(ranges, "doc_id", "left")
 
     def rows(batch):
         ends, ranges = batch["ranges"].offsets.to_numpy(), batch["ranges"].values
         first, last = ranges.field("first").to_numpy(), ranges.field("last").to_numpy()
         made = [_remove(text, first[a:b], last[a:b], length)
                 for text, a, b in zip(encoded(batch["text"]), ends, ends[1:])]
-        return {"doc_id": batch["doc_id"], **dict(zip(("n_bytes", "n_removed", "n_spans", "kept"), zip(*made)))}
+        return {"doc_id": batch["given_id"], **dict(zip(("n_bytes", "n_removed", "n_spans", "kept"), zip(*made)))}
 
     return map_batches(joined, rows, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
