@@ -13,7 +13,7 @@ import duckdb
 MARKET_TABLES = [
     "subscription_plans", "nurseries", "nursery_inventory", "quotations", "quotation_items",
     "nursery_orders", "order_items", "market_ads", "market_ad_views", "driver_pings",
-    "user_subscriptions", "payments", "quotation_logs",
+    "user_subscriptions", "payments", "quotation_logs", "users", "dispatches", "quotation_requests",
 ]
 
 

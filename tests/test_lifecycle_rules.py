@@ -114,13 +114,13 @@ def test_a_removed_order_line_does_not_come_back(spark):
 
 
 def test_values_that_do_not_convert_are_reported_and_key_rules_drop_no_row(spark, tmp_path):
-    from verdant.operators import quality
+    from verdant.operators import quality, violations
     from verdant.sources import read_declared
     # Made up for the test: an id that is no number, and a table without its other columns.
     spark.createDataFrame([("7", "EXPIRED"), ("x", "ACTIVE")], "user_subscription_id string, subscription_status string") \
          .write.parquet(str(tmp_path / "user_subscriptions.parquet"))
     declared = read_declared(spark, str(tmp_path), "user_subscriptions")
-    found = quality.type_violations({"user_subscriptions": declared}).collect()
+    found = violations.violating_rows({"user_subscriptions": declared}).collect()
     assert sorted((r.rule, r.row_key) for r in found) == [("missing:subscription_code", "7"),
                                                           ("type:user_subscription_id", None)]
     table = spark.createDataFrame([(1, 5), (2, 6), (5, 7)], "user_subscription_id bigint, user_id bigint")

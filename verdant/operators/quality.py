@@ -1,11 +1,11 @@
 """Data-quality rules over the marketplace tables.
 
 The rules are data (``RuleBook``): allowed values, required columns, row
-conditions, unique keys and references.  Checks report every violation as
-rows instead of rejecting a write, one pass per table for column and row
-rules (``explode`` over an array of failed rule names), an aggregation per key
-for uniqueness, and an anti-join per reference.  A null passes every rule but
-a required-value rule, and a key containing a null never collides.
+conditions, unique keys (some among certain rows only) and references.  Checks
+report every violation as rows instead of rejecting a write, with one pass per
+table.  Keys and references are checked in ``operators.violations``.  A null
+passes every rule but a required-value rule, and a key containing a null never
+collides.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ class RuleBook:
     required: list[tuple[str, str]] = field(default_factory=list)
     rows: list[RowRule] = field(default_factory=list)
     unique: list[tuple[str, tuple[str, ...]]] = field(default_factory=list)
+    partial: list[tuple[str, tuple[str, ...], Column]] = field(default_factory=list)
     references: list[tuple[str, str, str, str]] = field(default_factory=list)
 
 
@@ -78,6 +79,7 @@ def marketplace_rules() -> RuleBook:
                     ("payments", ("payment_code",)), ("user_subscriptions", ("subscription_code",)),
                     ("nursery_inventory", ("inventory_code",)),
                     ("nursery_inventory", ("nursery_id", "plant_id", "size_id"))]
+    book.partial = [("user_subscriptions", ("user_id",), F.col("subscription_status") == "ACTIVE")]
     nursery_refs = [("nursery_inventory", "nursery_id"), ("quotations", "nursery_id"),
                     ("quotations", "buyer_nursery_id"), ("nursery_orders", "nursery_id"),
                     ("nursery_orders", "seller_nursery_id"), ("nursery_orders", "buyer_nursery_id"),
@@ -108,7 +110,7 @@ def _failed_rules(checks: list[tuple[str, Column, Column]]) -> Column:
         for name, ok, detail in checks]))
 
 
-def _column_checks(book: RuleBook, table: str) -> list[tuple[str, Column, Column]]:
+def column_checks(book: RuleBook, table: str) -> list[tuple[str, Column, Column]]:
     checks = []
     for t, c, allowed in book.enums:
         if t == table:
@@ -119,7 +121,7 @@ def _column_checks(book: RuleBook, table: str) -> list[tuple[str, Column, Column
     return checks
 
 
-def _row_checks(book: RuleBook, table: str) -> list[tuple[str, Column, Column]]:
+def row_checks(book: RuleBook, table: str) -> list[tuple[str, Column, Column]]:
     return [(r.name, r.ok, r.detail if r.detail is not None else F.lit(None).cast("string"))
             for r in book.rows if r.table == table]
 
@@ -145,7 +147,7 @@ def check_columns(tables: dict[str, DataFrame], book: RuleBook | None = None,
     blanks count).
     """
     book = book or marketplace_rules()
-    out = _explode_failures(tables, lambda t: _column_checks(book, t))
+    out = _explode_failures(tables, lambda t: column_checks(book, t))
     return _distinct_violations(out, with_detail)
 
 
@@ -153,7 +155,7 @@ def check_rows(tables: dict[str, DataFrame], book: RuleBook | None = None,
                with_detail: bool = False) -> DataFrame:
     """Row conditions (coordinate bounds, non-negative amounts); nulls pass."""
     book = book or marketplace_rules()
-    out = _explode_failures(tables, lambda t: _row_checks(book, t))
+    out = _explode_failures(tables, lambda t: row_checks(book, t))
     return _distinct_violations(out, with_detail)
 
 
@@ -163,27 +165,6 @@ def _distinct_violations(df: DataFrame, with_detail: bool) -> DataFrame:
     return df.select("table_name", "rule", "row_key").distinct()
 
 
-def duplicate_keys(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Key values seen more than once (keys containing a null never collide)."""
-    k = list(key)
-    return (df.select(*k).dropna(subset=k).groupBy(*k).agg(F.count(F.lit(1)).alias("count"))
-              .filter(F.col("count") > 1))
-
-
-def check_unique(tables: dict[str, DataFrame], book: RuleBook | None = None) -> DataFrame:
-    """Every primary or unique key value that appears more than once, with its count."""
-    book = book or marketplace_rules()
-    parts = []
-    for table, key in book.unique:
-        if table not in tables:
-            continue
-        dup = duplicate_keys(tables[table], key)
-        parts.append(dup.select(F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("key_name"),
-                                F.concat_ws(",", *[F.col(c).cast("string") for c in key]).alias("key_value"),
-                                "count"))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def check_partial_unique(subscriptions: DataFrame) -> DataFrame:
     """At most one subscription exactly ``ACTIVE`` per user.
 
@@ -200,23 +181,6 @@ def check_partial_unique(subscriptions: DataFrame) -> DataFrame:
     return offenders.join(ids, "user_id").select("user_id", "count", "subscription_ids")
 
 
-def check_foreign_keys(tables: dict[str, DataFrame], book: RuleBook | None = None) -> DataFrame:
-    """Child rows whose non-null reference names no parent row."""
-    book = book or marketplace_rules()
-    parts = []
-    for child, column, parent, parent_key in book.references:
-        if child not in tables or parent not in tables:
-            continue
-        c = tables[child]
-        keys = tables[parent].select(F.col(parent_key).alias("_ref"))
-        orphans = (c.filter(F.col(column).isNotNull())
-                    .select(row_key(c).alias("row_key"), F.col(column).cast("bigint").alias("_ref"))
-                    .join(keys, "_ref", "left_anti"))
-        parts.append(orphans.select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
-                                    "row_key", F.col("_ref").alias("missing_value")))
-    return reduce(DataFrame.unionByName, parts).distinct()
-
-
 def check_business_rules(ads: DataFrame, subscriptions: DataFrame, quotations: DataFrame,
                          payments: DataFrame, max_photos: int = 10) -> DataFrame:
     """Rules the schema does not enforce, as ``(rule, row_key)``.
@@ -260,69 +224,6 @@ def check_conversion_links(quotations: DataFrame, orders: DataFrame) -> DataFram
              .filter(F.col("reason").isNotNull()).distinct())
 
 
-def violation_report(tables: dict[str, DataFrame], book: RuleBook | None = None) -> DataFrame:
-    """All violations in one table: ``table_name, rule, row_key, detail``.
-
-    Key rules report the repeated key value as ``row_key``; references report
-    the child's row.  Repeats of the same ``(table_name, rule, row_key)``
-    appear once.
-    """
-    book = book or marketplace_rules()
-    cols = check_columns(tables, book, with_detail=True)
-    rows = check_rows(tables, book, with_detail=True)
-    uniq = check_unique(tables, book).select(
-        "table_name", F.concat(F.lit("unique:"), F.col("key_name")).alias("rule"),
-        F.col("key_value").alias("row_key"), F.concat(F.lit("count="), F.col("count").cast("string")).alias("detail"))
-    parts = [cols, rows, uniq]
-    if "user_subscriptions" in tables:
-        parts.append(check_partial_unique(tables["user_subscriptions"]).select(
-            F.lit("user_subscriptions").alias("table_name"), F.lit("partial_unique:user_id").alias("rule"),
-            F.col("user_id").cast("string").alias("row_key"),
-            F.concat(F.lit("active ids="), F.array_join(F.col("subscription_ids").cast("array<string>"), ","))
-             .alias("detail")))
-    parts.append(check_foreign_keys(tables, book).select(
-        F.col("child_table").alias("table_name"), F.concat(F.lit("fk:"), F.col("child_column")).alias("rule"),
-        "row_key", F.concat(F.lit("missing "), F.col("missing_value").cast("string")).alias("detail")))
-    allv = reduce(DataFrame.unionByName, parts)
-    return allv.groupBy("table_name", "rule", "row_key").agg(F.min("detail").alias("detail"))
-
-
-def flag_violating_rows(tables: dict[str, DataFrame], book: RuleBook | None = None,
-                        type_failures: dict[str, Column] | None = None) -> dict[str, DataFrame]:
-    """Each table with a boolean ``_violates``: the row breaks at least one rule.
-
-    Column, row and type rules are evaluated on the row itself; unique keys
-    and references are joined back as flags, so repeated rows are flagged
-    each time they appear.
-    """
-    book = book or marketplace_rules()
-    out = {}
-    for table, df in tables.items():
-        checks = _column_checks(book, table) + _row_checks(book, table)
-        bad = reduce(lambda a, b: a | b, [~F.coalesce(ok, F.lit(True)) for _, ok, _ in checks], F.lit(False))
-        if type_failures and table in type_failures:
-            bad = bad | type_failures[table]
-        d = df.withColumn("_violates", bad)
-        for i, (t, key) in enumerate(book.unique):
-            if t != table:
-                continue
-            dup = duplicate_keys(df, key).select(*key, F.lit(True).alias(f"_dup{i}"))
-            d = (d.join(dup, list(key), "left")
-                  .withColumn("_violates", F.col("_violates") | F.col(f"_dup{i}").isNotNull())
-                  .drop(f"_dup{i}"))
-        for i, (child, column, parent, parent_key) in enumerate(book.references):
-            if child != table or parent not in tables:
-                continue
-            keys = tables[parent].select(F.col(parent_key).alias(f"_ref{i}")).distinct() \
-                                 .withColumn(f"_hit{i}", F.lit(True))
-            d = (d.join(keys, F.col(column) == F.col(f"_ref{i}"), "left")
-                  .withColumn("_violates", F.col("_violates")
-                              | (F.col(column).isNotNull() & F.col(f"_hit{i}").isNull()))
-                  .drop(f"_ref{i}", f"_hit{i}"))
-        out[table] = d
-    return out
-
-
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row with each table's row count (repeated rows counted each time).
 
@@ -336,19 +237,6 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return counts.groupBy().pivot("table", names).agg(F.first("n")).select(*names)
 
 
-def dataset_summary(flagged: dict[str, DataFrame]) -> DataFrame:
-    """Per table ``rows_read`` and ``violation_rows``, plus an ``ALL`` row."""
-    per = reduce(DataFrame.unionByName, [
-        df.agg(F.count(F.lit(1)).alias("rows_read"),
-               F.count_if(F.col("_violates")).alias("violation_rows"))
-          .select(F.lit(t).alias("table_name"), "rows_read", "violation_rows")
-        for t, df in flagged.items()])
-    total = per.agg(F.sum("rows_read").cast("bigint").alias("rows_read"),
-                    F.sum("violation_rows").cast("bigint").alias("violation_rows")) \
-               .select(F.lit("ALL").alias("table_name"), "rows_read", "violation_rows")
-    return per.unionByName(total)
-
-
 def valid_rows(table: DataFrame, violations: DataFrame, table_name: str) -> DataFrame:
     """Rows of ``table`` without a violation of their own.
 
@@ -358,14 +246,3 @@ def valid_rows(table: DataFrame, violations: DataFrame, table_name: str) -> Data
     bad = (violations.filter((F.col("table_name") == table_name) & ~of_a_key)
                      .select(F.col("row_key").alias("_k")).distinct())
     return table.join(bad, row_key(table) == F.col("_k"), "left_anti")
-
-
-def type_violations(declared: dict[str, DataFrame]) -> DataFrame:
-    """Rows with a value that did not convert to its declared type, as violations.
-
-    ``declared``: tables with the ``accepted`` and ``reason`` columns of ``read_declared``.
-    """
-    return reduce(DataFrame.unionByName, [
-        df.filter(~F.col("accepted")).select(F.lit(table).alias("table_name"), F.col("reason").alias("rule"),
-                                             row_key(df).alias("row_key"), F.lit("does not convert").alias("detail"))
-        for table, df in declared.items()]).distinct()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.core import ts_lit
 from verdant.operators.sequencing import number_within
+from verdant.sources.storage import write_snapshot
 
 NOW = object()
 """Marker for a default filled with the load time (``as_of``)."""
@@ -213,56 +214,51 @@ class Edge:
     action: str  # "cascade", "set_null" or "restrict"
 
 
+def _referring(tables: dict[str, DataFrame], keys: dict[str, str], doomed: DataFrame, edge: Edge) -> DataFrame:
+    """Rows of the edge's child table that name one of the ``doomed`` rows."""
+    parents = doomed.filter(F.col("table_name") == edge.parent).select(F.col("row_key").alias("_ref"), "root_key")
+    return (tables[edge.child].select(F.col(keys[edge.child]).cast("string").alias("row_key"),
+                                      F.col(edge.column).cast("string").alias("_ref"))
+            .join(parents, "_ref").select(F.lit(edge.child).alias("table_name"), "row_key", "root_key"))
+
+
 def cascade_delete(tables: dict[str, DataFrame], keys: dict[str, str], root: str,
                    root_keys: DataFrame, edges: list[Edge]) -> DataFrame:
     """Propagate a delete of ``root_keys`` from table ``root`` along ``edges``.
 
     Cascading children are deleted with their parent, set-null children lose
     the reference, and a restricting child blocks the delete of the root row
-    it descends from (and of everything that delete would cascade to).  Only
-    the edge metadata is walked on the driver; each step is a semi-join.  A table
-    that several paths reach is followed along each of them; a path ends where
-    it comes back to a table that it has passed.
+    it descends from (and of everything that delete would cascade to).
+
+    References are followed one step at a time, each step only from rows not
+    reached before, until there are none.  Tables may refer to themselves or to
+    each other in a circle; there are as many steps as the longest chain of rows has.
 
     Returns ``table_name, row_key, root_key, action`` with action ``delete``,
     ``set_null:COLUMN`` or ``blocked``.
     """
-    rk = keys[root]
-    doomed = root_keys.select(F.col(rk).alias("_key"), F.col(rk).alias("_root"))
-    candidates = [(root, doomed)]
-    set_null, blockers = [], []
-    queue = [(doomed, (root,))]
-    while queue:
-        doomed, path = queue.pop(0)
-        parent = path[-1]
-        for e in (e for e in edges if e.parent == parent):
-            child = tables[e.child]
-            ck = keys[e.child]
-            hits = (child.select(F.col(ck).alias("_key"), F.col(e.column).alias("_ref"))
-                         .join(doomed.select(F.col("_key").alias("_ref"), "_root"), "_ref")
-                         .select("_key", "_root"))
-            if e.action == "cascade":
-                candidates.append((e.child, hits))
-                if e.child not in path:
-                    queue.append((hits, (*path, e.child)))
-            elif e.action == "set_null":
-                set_null.append((e.child, e.column, hits))
-            else:
-                blockers.append(hits.select("_root"))
-    blocked = (reduce(DataFrame.unionByName, blockers).distinct() if blockers
-               else root_keys.sparkSession.createDataFrame([], "_root bigint"))
-    rows = []
-    for table, hits in candidates:
-        rows.append(hits.join(blocked, "_root", "left_anti")
-                        .select(F.lit(table).alias("table_name"), F.col("_key").cast("string").alias("row_key"),
-                                F.col("_root").alias("root_key"), F.lit("delete").alias("action")))
-    for table, column, hits in set_null:
-        rows.append(hits.join(blocked, "_root", "left_anti")
-                        .select(F.lit(table).alias("table_name"), F.col("_key").cast("string").alias("row_key"),
-                                F.col("_root").alias("root_key"), F.lit(f"set_null:{column}").alias("action")))
-    rows.append(blocked.select(F.lit(root).alias("table_name"), F.col("_root").cast("string").alias("row_key"),
-                               F.col("_root").alias("root_key"), F.lit("blocked").alias("action")))
-    return reduce(DataFrame.unionByName, rows).distinct()
+    same = ["table_name", "row_key", "root_key"]
+    cascading = [e for e in edges if e.action == "cascade"]
+    root_key = F.col(keys[root])
+    fresh = root_keys.select(F.lit(root).alias("table_name"), root_key.cast("string").alias("row_key"),
+                             root_key.alias("root_key")).distinct()
+    doomed, reached = fresh, {root}
+    while steps := [e for e in cascading if e.parent in reached]:
+        found = reduce(DataFrame.unionByName, [_referring(tables, keys, fresh, e) for e in steps]).distinct()
+        fresh = write_snapshot(found.join(doomed, same, "left_anti"), "rows_to_delete", area="work")
+        reached = {e.child for e in steps}
+        doomed = doomed.unionByName(fresh)
+        if fresh.isEmpty():
+            break
+    blocked = [_referring(tables, keys, doomed, e).select("root_key") for e in edges if e.action == "restrict"]
+    blocked = reduce(DataFrame.unionByName, blocked).distinct() if blocked else doomed.select("root_key").limit(0)
+    actions = [doomed.withColumn("action", F.lit("delete"))]
+    actions += [_referring(tables, keys, doomed, e).withColumn("action", F.lit(f"set_null:{e.column}"))
+                for e in edges if e.action == "set_null"]
+    going = reduce(DataFrame.unionByName, actions).join(blocked, "root_key", "left_anti")
+    held = blocked.select(F.lit(root).alias("table_name"), F.col("root_key").cast("string").alias("row_key"),
+                          "root_key", F.lit("blocked").alias("action"))
+    return going.select(*same, "action").unionByName(held).distinct()
 
 
 def apply_deletes(table: DataFrame, table_name: str, key: str, plan: DataFrame) -> DataFrame:

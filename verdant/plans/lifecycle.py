@@ -61,14 +61,17 @@ def audit_diff_job(spark: SparkSession, root: str, as_of: str = "2026-03-01 00:0
 
 
 def approval_expiry_job(spark: SparkSession, root: str, as_of: str = "2026-03-01 00:00:00") -> DataFrame:
-    """Nursery applications still pending at ``as_of`` and whether they lapsed.
+    """Nursery and driver applications still pending at ``as_of`` and whether they lapsed.
 
     Pending means status PENDING (any case, blanks trimmed), not deleted and
-    created by ``as_of``.
+    sent in by ``as_of``.  Drivers are named by their account.
     """
-    nurseries = read_table(spark, root, "nurseries")
-    pending = (nurseries.filter((clean_status("status") == "PENDING") & F.col("deleted_at").isNull()
-                                & (F.col("created_at") <= ts_lit(as_of)))
-                        .select(F.lit("nursery").alias("entity"), F.col("nursery_id").alias("entity_id"),
-                                F.col("created_at").alias("submitted_at")))
-    return ops.approval_expiry(pending, as_of)
+    def pending(table: str, entity: str, key: str, status: str, sent_in: str) -> DataFrame:
+        return (read_table(spark, root, table)
+                .filter((clean_status(status) == "PENDING") & F.col("deleted_at").isNull()
+                        & (F.col(sent_in) <= ts_lit(as_of)))
+                .select(F.lit(entity).alias("entity"), F.col(key).alias("entity_id"), F.col(sent_in).alias("submitted_at")))
+
+    nurseries = pending("nurseries", "nursery", "nursery_id", "status", "created_at")
+    return ops.approval_expiry(
+        nurseries.unionByName(pending("users", "driver", "user_id", "approval_status", "applied_at")), as_of)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from verdant.operators import quality as ops
+from verdant.operators import violations
 from verdant.sources import (TABLES, new_version_dir, publish_version, read_declared, read_table,
                              write_snapshot)
 
@@ -27,7 +27,7 @@ def check_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique_job(spark: SparkSession, root: str) -> DataFrame:
-    return ops.check_unique(_tables(spark, root, [
+    return violations.check_unique(_tables(spark, root, [
         "nurseries", "nursery_inventory", "quotations", "nursery_orders", "market_ads",
         "market_ad_views", "driver_pings", "payments", "user_subscriptions"]))
 
@@ -37,7 +37,7 @@ def check_partial_unique_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
-    return ops.check_foreign_keys(_tables(spark, root, [t for t in TABLES if t != "driver_pings"]))
+    return violations.check_foreign_keys(_tables(spark, root, [t for t in TABLES if t != "driver_pings"]))
 
 
 def check_business_rules_job(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def violation_report_job(spark: SparkSession, root: str) -> DataFrame:
     The source tables stay untouched and loadable; ``ops.valid_rows`` selects
     the rows of a table that carry no row-level violation.
     """
-    report = ops.violation_report(_tables(spark, root, TABLES))
+    report = violations.violation_report(violations.violating_rows(_tables(spark, root, TABLES)))
     return write_snapshot(report, "violations", area="quarantine")
 
 
@@ -75,26 +75,21 @@ def dataset_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Load all twelve tables as one dataset version, all or nothing.
 
     Reads every table with its declared types (a value that does not convert
-    is a violation), runs the column, row, key and reference rules, writes the
-    violations and every table to a fresh version directory, and publishes
-    the version only when no row violates a rule.  A failed load leaves the
-    previously published version as it was.  Returns per-table counts.
+    is a violation), runs the column, row, key and reference rules in one pass
+    over each table, and writes the violations to a fresh version directory.  If
+    there are none, the tables follow and the version is published; otherwise the
+    version published before stays as it was.  Returns per-table counts.
     """
     declared = {t: read_declared(spark, root, t) for t in TABLES}
-    tables = {t: df.drop("accepted", "reason") for t, df in declared.items()}
-    types = {t: ~F.col("_accepted") for t in TABLES}
-    with_types = {t: declared[t].withColumnRenamed("accepted", "_accepted").drop("reason") for t in TABLES}
-    flagged = ops.flag_violating_rows(with_types, type_failures=types)
     version = new_version_dir(spark, "datasets", DATASET)
-    summary_rows = ops.dataset_summary(flagged).collect()
-    ok = next(r for r in summary_rows if r["table_name"] == "ALL")["violation_rows"] == 0
-    violations = ops.violation_report(tables).unionByName(ops.type_violations(declared))
-    violations.write.parquet(f"{version}/_violations")
-    for t, df in tables.items():
-        df.write.parquet(f"{version}/{t}")
+    violations.violating_rows(declared).write.parquet(f"{version}/_violations")
+    broken = spark.read.parquet(f"{version}/_violations")
+    summary = violations.dataset_summary(declared, broken).collect()  # one row per table
+    ok = next(r for r in summary if r["table_name"] == "ALL")["violation_rows"] == 0
     if ok:
+        for t, df in declared.items():
+            df.drop("accepted", "reason").write.parquet(f"{version}/{t}")
         publish_version(spark, DATASET, version)
-    summary = spark.createDataFrame(
-        [(r["table_name"], r["rows_read"], r["violation_rows"], ok) for r in summary_rows],
-        "table_name string, rows_read bigint, violation_rows bigint, published boolean")
-    return write_snapshot(summary, "load_summary", area="datasets")
+    counts = spark.createDataFrame([(*r[:3], ok) for r in summary],
+                                   "table_name string, rows_read bigint, violation_rows bigint, published boolean")
+    return write_snapshot(counts, "load_summary", area="datasets")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from verdant.operators import stock as ops
 from verdant.operators.spatial import nearest_points
-from verdant.sources import published_version, publish_version, read_table, write_snapshot, write_version
+from verdant.sources import read_table, update_dataset, write_snapshot, write_version
 
 
 def inventory_availability_job(spark: SparkSession, root: str) -> DataFrame:
@@ -21,16 +21,18 @@ def inventory_snapshot_merge_job(spark: SparkSession, root: str) -> DataFrame:
 
     Each source folder has a published table of its own.  Its previous version
     (if any) is upserted by natural key, the newest row winning, so a rerun over
-    the same input publishes an identical table.  Returns the merged rows of
+    the same input publishes an identical table, and runs at the same time keep
+    each other's changes.  Returns the merged rows of
     this input's keys.
     """
     dataset = f"current_stock/{md5(root.rstrip('/').encode()).hexdigest()}"
     current = ops.current_stock(read_table(spark, root, "nursery_inventory"))
-    prev_dir = published_version(spark, dataset)
-    previous = spark.read.parquet(prev_dir) if prev_dir else None
-    path = write_version(ops.merge_current_stock(previous, current), "current_stock")
-    publish_version(spark, dataset, path)
-    merged = spark.read.parquet(path)
+
+    def merge(versions: list[str]) -> str:
+        previous = spark.read.parquet(versions[-1]) if versions else None
+        return write_version(ops.merge_current_stock(previous, current), "current_stock")
+
+    merged = spark.read.parquet(update_dataset(spark, dataset, merge)[-1])
     return merged.join(current.select(*ops.STOCK_KEY), list(ops.STOCK_KEY), "left_semi")
 
 

@@ -7,20 +7,23 @@ fault-tolerant file system on a cluster), never below a machine-local temp
 folder.  Only when the setting is absent on a local-mode session is a private
 folder created and registered, which is what tests and laptops need.
 
-Publishing is an append to a small version log written through Spark's own
-commit protocol, so a failed or half-written version is never visible and the
-previously published version stays readable.
+Publishing adds one file to a small version log, in one step, so a failed or
+half-written version is never visible and the previously published version
+stays readable.  Of two runs that start from the same version only one can publish the next.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from verdant.sources.files import put_if_absent
 
 _CONF = "spark.checkpoint.dir"
 
@@ -74,28 +77,68 @@ def write_snapshot(df: DataFrame, name: str, area: str = "tables",
     return df.sparkSession.read.parquet(write_version(df, name, area, partition_by))
 
 
-def publish_version(spark: SparkSession, dataset: str, version_dir: str) -> None:
-    """Record ``version_dir`` as the current version of ``dataset``."""
-    log = f"{work_root(spark)}/published/{dataset}"
-    (spark.range(1)
-          .select(F.lit(version_dir).alias("version_dir"),
-                  F.current_timestamp().alias("published_at"))
-          .write.mode("append").json(log))
+class Outdated(RuntimeError):
+    """Another run published a version first."""
 
 
-def published_version(spark: SparkSession, dataset: str) -> str | None:
-    """The most recently published version directory of ``dataset``, if any.
+LOG = "number bigint, version_dir string, published_at timestamp"
+
+
+def published_versions(spark: SparkSession, dataset: str) -> list[str]:
+    """All published version directories of ``dataset``, oldest first.
 
     Only a log that does not exist means that none was published; any other
     failure to read it is raised.
     """
     log = f"{work_root(spark)}/published/{dataset}"
     try:
-        rows = (spark.read.schema("version_dir string, published_at timestamp")
-                     .json(log).orderBy(F.desc("published_at"), F.desc("version_dir"))
-                     .limit(1).collect())
+        rows = spark.read.schema(LOG).json(log).orderBy("number").collect()  # one row per version
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return rows[0]["version_dir"] if rows else None
+        return []
+    return [r["version_dir"] for r in rows]
+
+
+def published_version(spark: SparkSession, dataset: str) -> str | None:
+    """The most recently published version directory of ``dataset``, if any."""
+    versions = published_versions(spark, dataset)
+    return versions[-1] if versions else None
+
+
+def publish_version(spark: SparkSession, dataset: str, version_dir: str, after: int | None = None) -> None:
+    """Record ``version_dir`` as the current version of ``dataset``.
+
+    ``after`` is the number of versions that this one was made from.  If another
+    run has published one since, nothing is recorded and ``Outdated`` is raised.
+    Every version has a file of its own, which only one run can create.
+    """
+    number = len(published_versions(spark, dataset)) if after is None else after
+    while True:
+        entry = {"number": number + 1, "version_dir": version_dir,
+                 "published_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
+        if put_if_absent(spark, f"{work_root(spark)}/published/{dataset}/{number + 1:012d}.json", json.dumps(entry)):
+            return
+        if after is not None:
+            raise Outdated(f"{dataset} has more than {after} versions")
+        number += 1
+
+
+def update_dataset(spark: SparkSession, dataset: str, make: Callable[[list[str]], str | None]) -> list[str]:
+    """Publish the version that ``make`` writes; return all version directories.
+
+    ``make`` gets the directories of all versions so far and returns the new one,
+    or none if there is nothing to change.  If another run publishes first, it is
+    called again with that version among them, so no run's changes are lost and
+    no number is given out twice.
+    """
+    while True:
+        versions = published_versions(spark, dataset)
+        version_dir = make(versions)
+        if version_dir is None:
+            return versions
+        try:
+            publish_version(spark, dataset, version_dir, after=len(versions))
+            return [*versions, version_dir]
+        except Outdated:
+            continue

@@ -79,17 +79,33 @@ TABLES: dict[str, str] = {
 }
 
 
-LOG_TABLES: dict[str, str] = {
+SIDE_TABLES: dict[str, str] = {
     "quotation_logs": (
         "log_id bigint, quotation_id bigint, action_type string, new_data string, "
         "changed_by bigint, changed_at timestamp_ntz"),
+    "users": (
+        "user_id bigint, user_code string, first_name string, last_name string, mobile string, status string, "
+        "created_by bigint, updated_by bigint, created_at timestamp_ntz, updated_at timestamp_ntz, "
+        "deleted_at timestamp_ntz, driver_id bigint, license_number string, license_expiry_date date, "
+        "vehicle_type string, approval_status string, approved_at timestamp_ntz, applied_at timestamp_ntz"),
+    "dispatches": (
+        "dispatch_id bigint, dispatch_code string, order_id bigint, nursery_id bigint, driver_id bigint, "
+        "dispatch_status string, destination_latitude decimal(10,7), destination_longitude decimal(10,7), "
+        "trip_started_at timestamp_ntz, completed_at timestamp_ntz, created_at timestamp_ntz, "
+        "updated_at timestamp_ntz, deleted_at timestamp_ntz"),
+    "quotation_requests": (
+        "request_id bigint, quotation_type string, nursery_id bigint, created_by_user_id bigint, "
+        "recipient_name string, recipient_mobile string, valid_until timestamp_ntz, "
+        "items array<struct<plant_id: bigint, quantity: decimal(12,2), unit_price: decimal(12,2)>>, "
+        "received_at timestamp_ntz"),
 }
-"""Change logs.  They lie beside the marketplace tables but are not part of a dataset version."""
+"""Change logs, accounts, deliveries and app requests.  They lie beside the marketplace tables but are
+not part of a dataset version."""
 
 
 def declared_schema(table: str) -> StructType:
-    """The declared ``StructType`` of a marketplace table or change log."""
-    return StructType.fromDDL(TABLES.get(table) or LOG_TABLES[table])
+    """The declared ``StructType`` of a table."""
+    return StructType.fromDDL(TABLES.get(table) or SIDE_TABLES[table])
 
 
 def table_path(root: str, table: str) -> str:
