@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdant.functions.days import blocks_of_day, blocks_of_range
 from verdant.functions.core import clean_status, money
 from verdant.operators.sequencing import number_within
 from verdant.sources.storage import write_snapshot
@@ -122,18 +123,18 @@ def promo_pricing(purchases: DataFrame, promos: DataFrame) -> DataFrame:
     plan_ids, cycles (arrays; empty or null means all), percent_off,
     amount_off, max_discount, max_uses, is_active``.
 
-    The date range join is an equi-join on the purchase day: each promo is
-    expanded to the days it runs, so no pair of rows is compared outside a
-    shared day.  Purchases are served in the order they were made: each takes
+    Purchases meet promos in an equi-join on blocks of days (``functions.days``),
+    so a promo takes a few rows however long it runs, and only pairs whose dates
+    fit are formed.  Purchases are served in the order they were made: each takes
     the largest discount (ties to the lower promo id) among the promos with
     uses left, and only the promo it takes loses a use.  A discount is capped by ``max_discount``
     and never exceeds the price; a purchase without a price takes no promo
     and uses none up.
     """
     days = (promos.filter(F.coalesce(F.col("is_active"), F.lit(False)))
-                  .select("*", F.explode(F.sequence("starts_on", "ends_on")).alias("_day")))
-    p = purchases.withColumn("_day", F.to_date("purchased_at"))
-    j = p.join(days.drop("starts_on", "ends_on", "is_active"), "_day")
+                  .select("*", F.explode(blocks_of_range("starts_on", "ends_on")).alias("_block")))
+    p = purchases.withColumn("_day", F.to_date("purchased_at")).select("*", F.explode(blocks_of_day("_day")).alias("_block"))
+    j = p.join(days.drop("starts_on", "ends_on", "is_active"), "_block")
 
     def matches(arr, value):
         return arr.isNull() | (F.size(arr) == 0) | F.coalesce(F.array_contains(arr, value), F.lit(False))
@@ -159,7 +160,9 @@ def _taken(offers: DataFrame) -> DataFrame:
     often than it may be used, the earliest purchases keep it, and everyone
     after the last of them loses that offer and picks again.  Nobody who lost an
     offer could have had it when served in turn, so the last picks are those of
-    serving purchases one by one.  Every pass but the last removes offers.
+    serving purchases one by one.  After each pass at least one more promo keeps its
+    final purchases (first the one that runs out first), so there is at most one
+    pass for each promo that runs out, and one more.
     """
     turn = F.struct("purchased_at", "purchase_id")
     offers = write_snapshot(offers, "promo_offers", area="work")

@@ -13,6 +13,7 @@ from verdant.operators.access import owners, quotation_routes
 from verdant.operators.answers import VALIDITY
 from verdant.operators.fold import NONE, QUOTATION_MACHINE, SUBSCRIPTION_MACHINE, StateMachine, apply_commands
 from verdant.operators.sequencing import previous_within
+from verdant.sources.storage import write_snapshot
 
 
 def order_links(orders: DataFrame) -> DataFrame:
@@ -328,28 +329,37 @@ def quotation_apply(quotations: DataFrame, states: DataFrame, commands: DataFram
     """Fold quotation commands; a buyer cannot accept once the validity has passed.
 
     The deadline is the quotation's ``valid_until``, else 15 days after the
-    last send command before the acceptance.  A late acceptance is refused as
+    last send command that was accepted before.  A late acceptance is refused as
     ``expired`` and leaves the quotation as it was.  ``states`` and
     ``commands`` are those of ``fold.apply_commands``.
+
+    Which sendings are accepted depends on earlier acceptances, so the commands are
+    folded again until no acceptance is judged otherwise.  Each pass settles at least
+    the next acceptance of every quotation.
     """
-    late_action = "accept_expired"
-    accepts = commands.filter(F.col("action") == "accept").select("entity_id", "seq", "ts")
-    sends = (commands.filter(F.col("action").isin("send", "approve"))
-                     .select("entity_id", F.col("ts").alias("_sent")))
+    late_action, key = "accept_expired", ["entity_id", "seq", "ts"]
+    accepts = commands.filter(F.col("action") == "accept").select(*key)
+    validity = quotations.select(F.col("quotation_id").alias("entity_id"), "valid_until")
     deadline = F.coalesce(F.col("valid_until"), F.col("_sent") + F.expr(VALIDITY))
-    late = (accepts.join(sends, "entity_id", "left")
-                   .groupBy("entity_id", "seq", "ts")
+    late = accepts.limit(0)
+    while True:
+        marked = commands.join(late.distinct().withColumn("_late", F.lit(True)), key, "left").withColumn(
+            "action", F.when(F.col("_late") & (F.col("action") == "accept"), F.lit(late_action))
+            .otherwise(F.col("action"))).drop("_late")
+        results = write_snapshot(apply_commands(states, marked, QUOTATION_MACHINE), "quotation_commands", area="work")
+        sends = (results.filter(F.col("accepted") & F.col("action").isin("send", "approve"))
+                        .select("entity_id", F.col("ts").alias("_sent")))
+        found = write_snapshot(
+            accepts.join(sends, "entity_id", "left").groupBy(*key)
                    .agg(F.max(F.when(F.col("_sent") <= F.col("ts"), F.col("_sent"))).alias("_sent"))
-                   .join(quotations.select(F.col("quotation_id").alias("entity_id"), "valid_until"), "entity_id", "left")
-                   .filter(deadline < F.col("ts"))
-                   .select("entity_id", "seq", "ts", F.lit(late_action).alias("_late")))
-    marked = (commands.join(late, ["entity_id", "seq", "ts"], "left")
-                      .withColumn("action", F.when((F.col("action") == "accept") & F.col("_late").isNotNull(),
-                                                   F.col("_late")).otherwise(F.col("action"))))
+                   .join(validity, "entity_id", "left").filter(deadline < F.col("ts")).select(*key),
+            "late_acceptances", area="work")
+        if found.exceptAll(late).isEmpty() and late.exceptAll(found).isEmpty():
+            break
+        late = found
     expired = (F.col("action") == late_action) & (F.col("status_before") == "CUSTOMER_SENT")
-    return (apply_commands(states, marked, QUOTATION_MACHINE)
-            .withColumn("reason", F.when(expired, F.lit("expired")).otherwise(F.col("reason")))
-            .withColumn("action", F.when(F.col("action") == late_action, F.lit("accept")).otherwise(F.col("action"))))
+    return (results.withColumn("reason", F.when(expired, F.lit("expired")).otherwise(F.col("reason")))
+                   .withColumn("action", F.when(F.col("action") == late_action, F.lit("accept")).otherwise(F.col("action"))))
 
 
 def subscription_apply(subscriptions: DataFrame, states: DataFrame, commands: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that take in what users send: quotation requests and driver applications."""
+"""Jobs over what users send and over their accounts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from hashlib import md5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators import drivers, intake
+from verdant.operators import accounts, drivers, intake
 from verdant.sources import new_version_dir, read_table, update_dataset, write_snapshot
 
 
@@ -60,3 +60,12 @@ def driver_roster_job(spark: SparkSession, root: str, as_of: str = "2026-07-01 0
     users = read_table(spark, root, "users")
     write_snapshot(drivers.lapsed_applications(users, as_of), "users")
     return drivers.driver_roster(users, read_table(spark, root, "driver_pings"), as_of)
+
+
+def account_purge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Closed accounts that can be deleted for good; writes the accounts without them."""
+    names = ["users", *accounts.NAMES_ACCOUNTS, *accounts.NAMES_DRIVERS]
+    tables = {t: read_table(spark, root, t) for t in names}
+    plan = write_snapshot(accounts.account_purge(tables), "account_purge")
+    write_snapshot(tables["users"].join(plan.filter("can_go"), "user_id", "left_anti"), "users")
+    return plan

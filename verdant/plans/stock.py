@@ -7,6 +7,7 @@ from hashlib import md5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.operators import sourcing
 from verdant.operators import stock as ops
 from verdant.operators.spatial import nearest_points
 from verdant.sources import read_table, update_dataset, write_snapshot, write_version
@@ -61,3 +62,11 @@ def stock_allocation_job(spark: SparkSession, root: str) -> DataFrame:
     return write_snapshot(ops.stock_allocation(read_table(spark, root, "nursery_inventory"),
                                                read_table(spark, root, "nursery_orders"),
                                                read_table(spark, root, "order_items")), "loading_plan")
+
+
+def network_sourcing_job(spark: SparkSession, root: str, radius_km: float = 200.0) -> DataFrame:
+    """The plan that covers short-loaded lines from the nearest network nurseries, written as a new snapshot."""
+    needs = sourcing.short_lines(read_table(spark, root, "nursery_orders"), read_table(spark, root, "order_items"))
+    pairs = sourcing.supply_pairs(needs, read_table(spark, root, "nursery_inventory"),
+                                  read_table(spark, root, "nurseries"), radius_km)
+    return write_snapshot(sourcing.served(pairs), "sourcing_plan")

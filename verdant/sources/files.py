@@ -1,4 +1,4 @@
-"""Small files that only one writer can create, through Spark's file systems."""
+"""Names of files, and small files that only one writer can create, through Spark's file systems."""
 
 from __future__ import annotations
 
@@ -8,6 +8,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def _located(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    target, files = _located(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(target)] if files.exists(target) else []
+
+
 def put_if_absent(spark: SparkSession, path: str, text: str) -> bool:
     """Create the file ``path`` holding ``text``; false if it exists already.
 
@@ -16,8 +27,7 @@ def put_if_absent(spark: SparkSession, path: str, text: str) -> bool:
     refuse to move a file onto another one, as HDFS and local disks do.
     """
     jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    target, files = _located(spark, path)
     aside = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{uuid.uuid4().hex}")
     out = files.create(aside, False)
     out.write(bytearray(text.encode()))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from verdant.functions.geo import valid_coordinates
 from verdant.streaming.common import batch_writer, run_available, stream_home, stream_table
+from verdant.streaming.compaction import current_rows
 
 
 def running_view_counts(views: DataFrame) -> DataFrame:
@@ -43,11 +44,12 @@ def stream_ad_counters(spark: SparkSession, root: str, home: str | None = None,
          .trigger(availableNow=True)
          .start())
     run_available(q)
-    return current_counts(spark.read.parquet(f"{home}/counts"))
+    stored = current_rows(spark, f"{home}/counts", "ad_id bigint, views bigint", current_counts)
+    return current_counts(stored).drop("batch_id")
 
 
 def current_counts(batches: DataFrame) -> DataFrame:
-    return (batches.groupBy("ad_id").agg(F.max_by("views", "batch_id").alias("views")))
+    return batches.groupBy("ad_id").agg(F.max_by("views", "batch_id").alias("views"), F.max("batch_id").alias("batch_id"))
 
 
 def live_positions(pings: DataFrame) -> DataFrame:
@@ -68,12 +70,16 @@ def stream_live_location(spark: SparkSession, root: str, home: str | None = None
          .trigger(availableNow=True)
          .start())
     run_available(q)
-    return current_positions(spark.read.parquet(f"{home}/positions"))
+    stored = current_rows(spark, f"{home}/positions", POSITIONS, current_positions)
+    return current_positions(stored).select("driver_id", "p.location_id", "p.latitude", "p.longitude", "p.recorded_at")
+
+
+POSITIONS = ("driver_id bigint, p struct<recorded_at: timestamp_ntz, location_id: bigint, latitude: decimal(10,7), "
+             "longitude: decimal(10,7)>")
 
 
 def current_positions(batches: DataFrame) -> DataFrame:
-    return (batches.groupBy("driver_id").agg(F.max("p").alias("p"))
-                   .select("driver_id", "p.location_id", "p.latitude", "p.longitude", "p.recorded_at"))
+    return batches.groupBy("driver_id").agg(F.max("p").alias("p"), F.max("batch_id").alias("batch_id"))
 
 
 NOTIFICATION_KEY = ("quotation_id", "event", "recipient_user_id")
