@@ -6,9 +6,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from tests.conftest import table_root
+from tests.test_spatial import km
 from verdant.operators import lifecycle, sourcing
 from verdant.plans import intake
+from verdant.plans.stock import network_sourcing_job
 from verdant.sources import read_table
 from verdant.streaming.common import batch_writer
 from verdant.streaming.compaction import current_rows, stored_files
@@ -82,3 +86,39 @@ def test_a_refused_sending_moves_no_deadline(spark):
     got = {(r.entity_id, r.seq): r.reason for r in lifecycle.quotation_apply(quotations, states, commands).collect()}
     assert got[1, 3] == "expired" and got[1, 2] is not None
     assert got[2, 8] is None and got[2, 7] is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_short_loaded_lines_are_covered_by_the_nearest_stock(spark, scale):
+    root = table_root(scale)
+    rows = {t: [r for r in read_table(spark, root, t).collect()]
+            for t in ("nursery_orders", "order_items", "nursery_inventory", "nurseries")}
+    orders = {r.order_id: r for r in rows["nursery_orders"] if r.deleted_at is None
+              and r.order_status in ("LOADING", "PARTIALLY_FULFILLED")}
+    newest = {}
+    for r in rows["nursery_inventory"]:
+        key = r.nursery_id, r.plant_id, r.size_id
+        newest[key] = max(newest.get(key, (dt.datetime.min, 0, 0)), (r.last_updated_at, r.inventory_id, r.available_quantity))
+    held = {key: max(0, value[2]) for key, value in newest.items()}
+    place = {r.nursery_id: r for r in rows["nurseries"] if None not in (r.latitude, r.longitude)}
+    pairs, lacking = [], {}
+    for i in rows["order_items"]:
+        o = orders.get(i.order_id)
+        if not o or None in (i.loaded_quantity, i.plant_id, i.size_id) or i.loaded_quantity >= i.quantity:
+            continue
+        seller = o.nursery_id if o.nursery_id is not None else o.seller_nursery_id
+        lacking[i.order_item_id] = i.quantity - i.loaded_quantity
+        for (s, plant, size), n in held.items():
+            a, b = place.get(seller), place.get(s)
+            if n and a and b and s != seller and (plant, size) == (i.plant_id, i.size_id) and b.network_member and b.deleted_at is None:
+                d = km((float(a.latitude), float(a.longitude)), (float(b.latitude), float(b.longitude)))
+                if d <= min(200, b.service_radius_km):
+                    pairs.append((d, i.order_item_id, (s, plant, size)))
+    want = {}
+    for _, item, stock in sorted(set(pairs)):
+        if given := min(lacking[item], held[stock]):
+            want[item, stock[0]] = given
+            lacking[item] -= given
+            held[stock] -= given
+    got = network_sourcing_job(spark, root).collect()
+    assert {(r.order_item_id, r.supplier_id): r.quantity for r in got} == want and len(got) == len(want)
