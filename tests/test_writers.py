@@ -3,41 +3,46 @@ are published only when clean."""
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from tests.conftest import table_root
 from verdant.operators import violations, writes
 from verdant.plans import intake, quality
-from verdant.sources import TABLES, published_version, published_versions, read_table, storage, update_dataset
+from verdant.sources import (TABLES, declared_schema, published_version, published_versions, read_table, storage,
+                             update_dataset)
+from verdant.sources.files import child_names
 
 
 def test_a_version_made_from_an_older_one_is_refused(spark):
-    storage.publish_version(spark, "test_race", "/v1", after=0)
+    race = f"test_{uuid.uuid4().hex}"  # the work folder may outlive a session
+    storage.publish_version(spark, race, "/v1", after=0)
     with pytest.raises(storage.Outdated):
-        storage.publish_version(spark, "test_race", "/v2", after=0)
-    storage.publish_version(spark, "test_race", "/v2", after=1)
-    storage.publish_version(spark, "test_race", "/v3")
-    assert published_versions(spark, "test_race") == ["/v1", "/v2", "/v3"]
+        storage.publish_version(spark, race, "/v2", after=0)
+    storage.publish_version(spark, race, "/v2", after=1)
+    storage.publish_version(spark, race, "/v3")
+    assert published_versions(spark, race) == ["/v1", "/v2", "/v3"]
 
 
 def test_the_slower_of_two_writers_starts_again(spark):
-    tries = []
+    tries, dataset = [], f"test_{uuid.uuid4().hex}"
 
     def slow(versions):
         tries.append(list(versions))
         if len(tries) == 1:  # another run publishes while this one works
-            update_dataset(spark, "test_two_writers", lambda earlier: "/quick")
+            update_dataset(spark, dataset, lambda earlier: "/quick")
         return "/slow"
 
-    assert update_dataset(spark, "test_two_writers", slow) == ["/quick", "/slow"]
+    assert update_dataset(spark, dataset, slow) == ["/quick", "/slow"]
     assert tries == [[], ["/quick"]]
-    assert update_dataset(spark, "test_two_writers", lambda earlier: None) == ["/quick", "/slow"]
+    assert update_dataset(spark, dataset, lambda earlier: None) == ["/quick", "/slow"]
 
 
 def test_requests_become_quotations_once(spark):
     root = table_root("sf0.001")
     first = sorted(map(tuple, intake.quotation_intake_job(spark, root).collect()))
-    dataset = [f.name for f in __import__("pathlib").Path(storage.work_root(spark), "published/quotation_intake").iterdir()]
+    dataset = child_names(spark, f"{storage.work_root(spark)}/published/quotation_intake")
     assert sorted(map(tuple, intake.quotation_intake_job(spark, root).collect())) == first and first
     versions = [v for name in dataset for v in published_versions(spark, f"quotation_intake/{name}")]
     made = [v for v in versions if spark.read.parquet(f"{v}/quotations").count() == len(first)]
@@ -67,15 +72,11 @@ def test_deletes_follow_a_table_that_names_itself(spark):
 
 def small_tables(spark, folder, **changed):
     """Every table empty but for the given rows."""
-    from verdant.sources import declared_schema
-
     for name in TABLES:
         spark.createDataFrame(changed.get(name, []), declared_schema(name)).write.parquet(str(folder / f"{name}.parquet"))
 
 
 def row(table: str, **values):
-    from verdant.sources import declared_schema
-
     return tuple(values.get(f.name) for f in declared_schema(table))
 
 
