@@ -17,6 +17,7 @@ from tests.llm.rows import ODD_TEXTS, SCHEMA, clashing, documents, prose
 from verdant.llm import decontaminate, mixing, quality
 from verdant.llm.decontaminate import contaminated, words_of
 from verdant.llm.shared import read, stored
+from verdant.llm.tokens import Counter as Counted
 from verdant.llm.tokens import token_counts
 
 
@@ -36,6 +37,30 @@ def test_token_counts(spark):
     assert [r.over_limit for r in got] == [n > 2048 for n in want]
 
 
+def test_very_long_words():
+    """Merged alone or beside others, a word has as many tokens as the tokenizer library gives it."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        counter = Counted(file.read())
+    dice = random.Random(4)
+    words = ["".join(dice.choice(letters) for _ in range(dice.choice([1, 2, 3, 7, 60, 1500])))
+             for letters in ("a", "ab", "the", "etaoinshr", "漢字かな", "éßøa") for _ in range(25)]
+    want = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)]
+    encoded = [w.encode() for w in words]
+    assert counter.merges.counts(encoded, long=1).tolist() == want
+    assert counter.merges.counts(encoded, long=10 ** 9).tolist() == want
+
+    def seconds(size):
+        word = "".join(dice.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(size)).encode()
+        start = time.perf_counter()
+        counter.merges.counts([word])
+        return time.perf_counter() - start
+
+    assert seconds(320_000) < 6 * max(seconds(80_000), 0.2)
+
+
 def test_quality_on_held_out_labels(spark):
     root = table_root("sf0.1")
     docs, labels = read(spark, root, "documents"), read(spark, root, "labels")
@@ -117,6 +142,14 @@ def test_more_than_a_thousand_sources(spark):
     assert len({r.slot for r in rows}) == len(rows) == 3000 and all(r.slot is not None for r in rows)
 
 
+def test_a_large_corpus_has_larger_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_CHARS", 10)
+    monkeypatch.setattr(mixing, "BLOCKS", 20)
+    docs = spark.range(1000).selectExpr("id as doc_id", "repeat('t', 50) as text", "concat('site', id % 3) as source")
+    rows = mixing.mixing_order(docs, {"site0": 1, "site1": 2, "site2": 1}).collect()
+    assert len(rows) == 1000 and 20 <= len({r.slot for r in rows}) <= 23
+
+
 def test_mixing_order(spark):
     docs = documents(spark, [*ODD_TEXTS, *["t" * (50 + i % 7) for i in range(600)]])
     weights = {"a": 2.0, "b": 1.0}

@@ -6,7 +6,9 @@ time slot.  Block ``j`` of a source with weight ``w`` may start at slot
 blocks that may start, the one due first goes first.  At any slot each source
 is then less than one block away from its share.  Releases and deadlines follow
 from the exact weights over the whole run.  One task goes through the blocks, not
-the documents, and holds one block of each source at a time.
+the documents, and holds one block of each source at a time.  Blocks are a
+millionth of the corpus, or 100,000 characters if that is more, so this task
+takes seconds for a corpus of any size.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from verdant.llm.shared import stored
 
 BLOCK_CHARS = 100_000
+BLOCKS = 1_000_000
+"""Blocks that a large corpus is cut into."""
 GROUP_ROWS = 2_000
 """Documents numbered together; a larger source is numbered in several tasks."""
 
@@ -78,12 +82,13 @@ def tempered_weights(docs: DataFrame, power: float = 0.5) -> dict[str | None, fl
     return {r["source"]: max(1, r["chars"]) ** power for r in volume.collect()}
 
 
-def mixing_order(docs: DataFrame, weights: dict[str | None, float], block_chars: int = BLOCK_CHARS,
+def mixing_order(docs: DataFrame, weights: dict[str | None, float], block_chars: int | None = None,
                  group_rows: int = GROUP_ROWS) -> DataFrame:
     """``doc_id, source, block, slot, place`` for every document: sorted by
     ``slot`` and ``place`` they follow the target weights.
 
-    A source's documents are taken in a random but repeatable order.  A
+    ``block_chars`` is the size of a block, by default as large as keeps their
+    number near ``BLOCKS``.  A source's documents are taken in a random but repeatable order.  A
     document belongs to the block in which it begins.  All documents stay: once
     a source has run out its slots are empty, and the others keep their
     proportions to each other.  A null source is a source of its own; sources
@@ -91,7 +96,9 @@ def mixing_order(docs: DataFrame, weights: dict[str | None, float], block_chars:
     """
     if weights and not all(0 < w < float("inf") for w in weights.values()):
         raise ValueError("weights must be positive and finite")
-    groups = docs.count() // group_rows + 1
+    size = docs.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.length("text")).alias("chars")).first()
+    groups = size["rows"] // group_rows + 1
+    block_chars = block_chars or max(BLOCK_CHARS, (size["chars"] or 0) // BLOCKS)
     sized = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("_size"),
                         F.xxhash64("doc_id").alias("_at"))
     sized = sized.withColumn("_group", F.pmod("_at", F.lit(groups)))

@@ -3,12 +3,14 @@
 The pre-tokens of a batch that were not met before lie end to end in one array
 of symbol numbers.  In each round every pre-token's pair of lowest rank merges,
 in all pre-tokens side by side, until none has a pair left; the symbols that
-survive are its tokens.  Counts are remembered, so a word is worked out once in
-a worker.
+survive are its tokens.  A very long pre-token goes through its rounds alone,
+and each round touches only the places where its pair stands.  Counts are
+remembered, so a word is worked out once in a worker.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 import unicodedata
@@ -25,6 +27,8 @@ from verdant.llm.shared import map_batches
 LIMIT = 2048
 REMEMBERED = 500_000
 """Words whose counts a worker keeps at most before it starts afresh."""
+LONG = 1_000
+"""Bytes from which a pre-token is merged alone."""
 NONE = np.iinfo(np.int64).max
 NOT_SPACE_HERE = re.compile("[\x1c-\x1f]")
 """Characters that str.split takes for white space and the tokenizer doesn't."""
@@ -61,8 +65,63 @@ class Merges:
         merges = (self.keys[at] == wanted) & (owner[places] == owner[after]) & (after > places)
         return np.where(merges, self.ranks[at], NONE)
 
-    def counts(self, words: list[bytes]) -> np.ndarray:
+    def counts(self, words: list[bytes], long: int = LONG) -> np.ndarray:
         """Tokens of each pre-token."""
+        alone = np.array([len(w) >= long for w in words], bool)
+        total = np.zeros(len(words), np.int64)
+        total[alone] = [self.count_long(w) for w in words if len(w) >= long]
+        if not alone.all():
+            total[~alone] = self._side_by_side([w for w in words if len(w) < long])
+        return total
+
+    def count_long(self, word: bytes) -> int:
+        """Tokens of one pre-token.  The places of each pair are listed under its
+        rank, and symbols know their neighbours, so that a round costs as much as
+        it merges, whatever the length of the word."""
+        size = len(word)
+        symbols = np.append(self.inner[np.frombuffer(word, np.uint8)], 0)
+        symbols[size - 1] = self.final[word[-1]]
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        rank = np.full(size + 1, NONE)
+        places_of: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def list_pairs(places: np.ndarray) -> None:
+            wanted = symbols[places] * self.size + symbols[after[places]]
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            found = (self.keys[at] == wanted) & (after[places] < size)
+            rank[places] = np.where(found, self.ranks[at], NONE)
+            places = places[found]
+            places = places[np.argsort(rank[places], kind="stable")]
+            kinds, starts = np.unique(rank[places], return_index=True)
+            for kind, own in zip(kinds.tolist(), np.split(places, starts[1:])):
+                if kind not in places_of:
+                    places_of[kind] = []
+                    heapq.heappush(ranks, kind)
+                places_of[kind].append(own)
+
+        list_pairs(np.arange(size))
+        left = size
+        while ranks:
+            lowest = heapq.heappop(ranks)
+            places = np.unique(np.concatenate(places_of.pop(lowest)))
+            places = places[rank[places] == lowest]  # the others have changed since they were listed
+            if not len(places):
+                continue
+            follows = np.r_[False, after[places[:-1]] == places[1:]]
+            turn = np.arange(len(places))
+            places = places[(turn - np.maximum.accumulate(np.where(follows, 0, turn))) % 2 == 0]
+            gone = after[places]
+            rank[gone] = NONE
+            symbols[places] = self.made[lowest]
+            after[places] = after[gone]
+            before[after[places]] = places
+            left -= len(places)
+            changed = np.union1d(places, before[places])
+            list_pairs(changed[changed >= 0])
+        return left
+
+    def _side_by_side(self, words: list[bytes]) -> np.ndarray:
         sizes = np.array([len(w) for w in words], np.int64)
         symbols = self.inner[np.frombuffer(b"".join(words), np.uint8)]
         symbols[np.cumsum(sizes) - 1] = self.final[np.frombuffer(b"".join(w[-1:] for w in words), np.uint8)]
