@@ -10,6 +10,7 @@ import pytest
 from tests.conftest import table_root
 from verdant.operators import access, billing, engagement, lifecycle, stock, writes
 from verdant.sources import publish_version, published_version, read_table
+from verdant.streaming.state import deadline_timers, run_deadline_timers
 
 
 def test_rows_added_during_a_session_are_read(spark, tmp_path):
@@ -106,41 +107,41 @@ def test_values_that_look_like_placeholders_stay(spark):
     assert engagement.notification_render(notes, templates).first().text == "{{b}}-B--{{x}}."
 
 
-class _State:
-    """The state of one timer between batches, as the engine keeps it."""
-
-    def __init__(self):
-        self.get, self.exists, self.hasTimedOut, self.wakes, self.watermark = None, False, False, None, 0
-
-    def getCurrentWatermarkMs(self):
-        return self.watermark
-
-    def update(self, value):
-        self.get, self.exists = value, True
-
-    def remove(self):
-        self.get, self.exists = None, False
-
-    def setTimeoutTimestamp(self, at):
-        assert at > self.watermark
-        self.wakes = at
-
-
-def test_an_older_event_does_not_revive_a_cancelled_deadline():
-    import pandas as pd
-
-    from verdant.streaming.state import _deadline_timer
-
-    at = lambda hour: pd.Timestamp(2025, 1, 1, hour)
-    event = lambda seq, ts, due: pd.DataFrame({"seq": [seq], "ts": [at(ts)], "due_at": [due and at(due)]})
-    state = _State()
-    state.watermark = at(0).value // 1_000_000
-    assert list(_deadline_timer((1,), iter([event(2, 5, None)]), state)) == [] and state.exists
-    assert list(_deadline_timer((1,), iter([event(1, 3, 9)]), state)) == []
-    state.watermark, state.hasTimedOut = at(10).value // 1_000_000, True
-    assert list(_deadline_timer((1,), iter([]), state)) == [] and not state.exists
-    state.watermark, state.hasTimedOut = at(10).value // 1_000_000, False
-    list(_deadline_timer((1,), iter([event(3, 11, 12)]), state))
-    state.watermark, state.hasTimedOut = at(13).value // 1_000_000, True
-    fired = list(_deadline_timer((1,), iter([]), state))
-    assert [f.due_at[0] for f in fired] == [at(12)] and not state.exists
+def deadlines_fired(spark, folder, *deliveries):
+    """``(entity, deadline hour, fired hour)`` after the deliveries of ``(entity, seq, hour, deadline hour)``
+    came in one at a time, the job starting again for each."""
+    at = lambda hour: hour and dt.datetime(2025, 1, 1) + dt.timedelta(hours=hour)
+    schema = "entity_id long, seq long, ts timestamp, due_at timestamp"
+    for rows in deliveries:
+        (spark.createDataFrame([(e, seq, at(ts), at(due)) for e, seq, ts, due in rows], schema)
+         .coalesce(1).write.mode("append").parquet(f"{folder}/in"))
+        fired = run_deadline_timers(spark.readStream.schema(schema).parquet(f"{folder}/in"), f"{folder}/home")
+    hour = lambda t: round((t - at(0.0001)).total_seconds() / 3600)
+    return sorted((r.entity_id, hour(r.due_at), hour(r.fired_at)) for r in fired.collect())
+
+
+def test_an_older_event_does_not_revive_a_cancelled_deadline(spark, tmp_path):
+    assert deadlines_fired(
+        spark, tmp_path,
+        [(1, 2, 5, None), (2, 2, 5, None)],
+        [(1, 1, 4.5, 9)],  # late, but still awaited
+        [(3, 1, 10, None)],
+        [(2, 1, 3, 20)],  # too late
+        [(1, 3, 11, 12), (3, 2, 30, None)]) == [(1, 12, 12)]
+
+
+def test_deadlines_move_and_fire_once(spark, tmp_path):
+    got = deadlines_fired(
+        spark, tmp_path,
+        [(1, 1, 1, 10), (2, 1, 1, 10), (3, 1, 1, 10), (4, 1, 3, 2), (5, 1, 1, 10)],
+        [(1, 1, 1, 10), (1, 2, 4, 15), (2, 2, 4, 6), (2, 3, 8, None), (3, 2, 10, None), (5, 2, 9, None)],
+        [(9, 1, 40, None)],
+        [(9, 2, 80, None)])
+    # moved on; brought forward, and not undone by what came after it; cancelled as it fell due; over from the start
+    assert got == [(1, 15, 15), (2, 6, 10), (3, 10, 10), (4, 2, 3)]
+
+
+def test_deadlines_run_without_python(spark, tmp_path):
+    schema = "entity_id long, seq long, ts timestamp, due_at timestamp"
+    plan = deadline_timers(spark.readStream.schema(schema).parquet(str(tmp_path)))
+    assert "Pandas" not in plan._jdf.queryExecution().toString()

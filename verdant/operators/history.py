@@ -8,6 +8,33 @@ from pyspark.sql import functions as F
 from verdant.operators.sequencing import join_matching_nulls, number_within
 
 
+RECORD = ["entity", "entity_id"]
+
+
+def _as_of(changes: DataFrame, asks: DataFrame, key: list[str]) -> DataFrame:
+    """``asks`` with ``found``, the ``put`` of the latest change of the same
+    ``key`` at or before ``t``; those before every change are left out.
+
+    ``changes``: ``key, t, seq, put`` (a struct, never null itself); ``asks``:
+    ``key, t`` and any other columns.  Both are merged into one timeline, cut
+    into hours so that a very long one is spread over many tasks.  Questions that
+    precede every change of their hour take the last change of the hours
+    before, from a summary with one row per hour.
+    """
+    changed = F.col("_asked").isNull()
+    line = (changes.unionByName(asks.withColumn("_asked", F.lit(1)), allowMissingColumns=True)
+                   .withColumn("_hour", F.date_trunc("hour", "t")))
+    so_far = (Window.partitionBy(*key, "_hour").orderBy("t", F.col("_asked").asc_nulls_first(), "seq")
+                    .rowsBetween(Window.unboundedPreceding, 0))
+    met = line.withColumn("_within", F.last(F.when(changed, F.col("put")), ignorenulls=True).over(so_far))
+    hours = line.groupBy(*key, "_hour").agg(F.max(F.when(changed, F.struct("t", "seq", "put"))).alias("_last"))
+    before = Window.partitionBy(*key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = hours.select(*key, "_hour", F.last("_last", ignorenulls=True).over(before)["put"].alias("_earlier"))
+    return (met.filter(~changed).join(earlier, [*key, "_hour"], "left")
+               .withColumn("found", F.coalesce("_within", "_earlier")).filter(F.col("found").isNotNull())
+               .select(*asks.columns, "found"))
+
+
 def audit_as_of(probes: DataFrame, changes: DataFrame) -> DataFrame:
     """A record's field values at a given time, rebuilt from logs of changed fields.
 
@@ -16,50 +43,27 @@ def audit_as_of(probes: DataFrame, changes: DataFrame) -> DataFrame:
     ``probes``: ``probe_id, entity, entity_id, at``.  Each field takes the
     value of its latest change at or before ``at``; fields never changed by
     then are absent.  An optional ``log_id`` column orders changes logged at
-    the same instant (the higher id is the later change).
-
-    An as-of join without comparing every probe with every change: probes
-    and field changes are merged into one timeline per ``(entity,
-    entity_id, field)`` and a running "last value" carries each field's
-    value forward to the probes after it.  The timeline is cut into hourly
-    buckets so a record with a very long log is spread over many tasks: the
-    running value is taken within each bucket, and a bucket's probes that
-    precede every change in it take the last change of the buckets before,
-    found from a summary with one row per ``(record, field, bucket)``.
+    the same instant (the higher id is the later change).  A change without a
+    time counts as the first, and is all that a probe without a time sees.
+
+    Each probe first finds the moment of its record's latest change.  The
+    fields are then rebuilt once for every such moment, however many probes
+    share it, so a record with many fields doesn't multiply its probes.
     """
-    key = ["entity", "entity_id", "field"]
-    seq_type = changes.schema["log_id"].dataType if "log_id" in changes.columns else "bigint"
-    seq = F.col("log_id") if "log_id" in changes.columns else F.lit(None).cast(seq_type)
-    fields = (changes.select("entity", "entity_id", "changed_at", seq.alias("_seq"),
-                             F.explode(F.from_json("changes", "map<string,string>")).alias("field", "value"))
-                     .select(*key, F.col("changed_at").alias("t"), F.lit(0).alias("_kind"), "_seq",
-                             F.lit(None).cast(probes.schema["probe_id"].dataType).alias("probe_id"), "value")
-                     .withColumn("_bucket", F.date_trunc("hour", "t")))
-    keys = fields.select(*key).distinct()
-    asks = (probes.join(keys, ["entity", "entity_id"])
-                  .select(*key, F.col("at").alias("t"), F.lit(1).alias("_kind"),
-                          F.lit(None).cast(seq_type).alias("_seq"), "probe_id",
-                          F.lit(None).cast("string").alias("value"))
-                  .withColumn("_bucket", F.date_trunc("hour", "t")))
-    # Within a bucket: the latest change at or before each probe.  A change that
-    # sets a field to null still counts, so the value is carried wrapped in a
-    # struct that is itself never null on change rows.
-    w = (Window.partitionBy(*key, "_bucket").orderBy("t", "_kind", "_seq")
-               .rowsBetween(Window.unboundedPreceding, 0))
-    change = F.when(F.col("_kind") == 0, F.struct("value"))
-    inner = (fields.unionByName(asks).withColumn("_in", F.last(change, ignorenulls=True).over(w))
-                   .filter(F.col("_kind") == 1))
-    # Across buckets: the last change of every bucket before, from one summary
-    # row per bucket that holds a change or a probe.
-    last_change = F.max(F.struct("t", "_seq", F.struct("value").alias("v"))).alias("_lastc")
-    per_bucket = (fields.groupBy(*key, "_bucket").agg(last_change)
-                        .join(asks.select(*key, "_bucket").distinct(), [*key, "_bucket"], "full"))
-    before = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*key, "_bucket", F.last("_lastc", ignorenulls=True).over(before)["v"].alias("_carry"))
-    found = F.coalesce(F.col("_in"), F.col("_carry"))
-    return (inner.join(carry, [*key, "_bucket"], "left")
-                 .filter(found.isNotNull())
-                 .select("probe_id", "entity", "entity_id", "field", found["value"].alias("value")))
+    def known(time: str) -> Column:
+        return F.coalesce(time, F.lit("0001-01-01").cast(changes.schema["changed_at"].dataType))
+
+    seq = F.col("log_id") if "log_id" in changes.columns else F.lit(None).cast("bigint")
+    logs = changes.select(*RECORD, known("changed_at").alias("t"), seq.alias("seq"), "changes")
+    fields = (logs.select(*RECORD, "t", "seq", F.explode(F.from_json("changes", "map<string,string>")).alias("field", "value"))
+                  .select(*RECORD, "field", "t", "seq", F.struct("value").alias("put")))
+    asked = (_as_of(logs.select(*RECORD, "t", "seq", F.struct("t").alias("put")),
+                    probes.select("probe_id", *RECORD, known("at").alias("t")), RECORD)
+             .select("probe_id", *RECORD, F.col("found.t").alias("t")))
+    moments = asked.select(*RECORD, "t").distinct().join(fields.select(*RECORD, "field").distinct(), RECORD)
+    states = (_as_of(fields, moments, [*RECORD, "field"]).groupBy(*RECORD, "t")
+              .agg(F.map_from_entries(F.collect_list(F.struct("field", "found.value"))).alias("state")))
+    return asked.join(states, [*RECORD, "t"]).select("probe_id", *RECORD, F.explode("state").alias("field", "value"))
 
 
 def audit_timeline(audit_logs: DataFrame, security_logs: DataFrame, user_id=None, nursery_id=None,

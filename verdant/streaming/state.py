@@ -3,12 +3,8 @@ and deadline timers."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from verdant.functions.geo import valid_coordinates
 from verdant.streaming.common import batch_writer, run_available, stream_home, stream_table
@@ -108,50 +104,6 @@ def stream_notifications(events: DataFrame, home: str) -> DataFrame:
 # ---- deadline timers ---------------------------------------------------------
 
 DEADLINE_OUT = "entity_id long, due_at timestamp, fired_at timestamp"
-DEADLINE_STATE = "due_at timestamp, seen_at timestamp, seen_seq long"
-
-
-def _fired(entity_id, due, at) -> pd.DataFrame:
-    return pd.DataFrame({"entity_id": [entity_id], "due_at": [due], "fired_at": [at]})
-
-
-def _deadline_timer(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per entity: keep the latest deadline; fire once when event time passes it.
-
-    New events are replayed in event-time order: a deadline that lies before
-    the next event's time fired before that event could move or cancel it.
-    A deadline already behind the watermark fires at once; the rest wait on
-    an event-time timeout.  An event that arrives after a newer one changes
-    nothing; the newest event is remembered, also once its deadline is
-    cancelled or has fired, until no older one can arrive.
-    """
-    (entity_id,) = key
-    watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-    due, seen = None, (pd.Timestamp.min, -1)
-    if state.exists:
-        stored_due, seen_at, seen_seq = state.get
-        due = None if pd.isna(stored_due) else pd.Timestamp(stored_due)
-        seen = (pd.Timestamp(seen_at), seen_seq)
-    events = [] if state.hasTimedOut else [pdf for pdf in batches if len(pdf)]
-    for ev in pd.concat(events).sort_values(["ts", "seq"]).itertuples(index=False) if events else ():
-        ts = pd.Timestamp(ev.ts)
-        if (ts, ev.seq) <= seen:
-            continue
-        if due is not None and due <= ts:
-            yield _fired(entity_id, due, ts)
-        due = None if pd.isna(ev.due_at) else pd.Timestamp(ev.due_at)
-        seen = (ts, ev.seq)
-    if due is not None and due <= watermark:
-        yield _fired(entity_id, due, watermark)
-        due = None
-    wake = seen[0] if due is None else due
-    if wake <= watermark:
-        if state.exists:
-            state.remove()
-        return
-    state.update((due.to_pydatetime() if due is not None else None, seen[0].to_pydatetime(), int(seen[1])))
-    # A timeout lies at least one millisecond beyond the watermark.
-    state.setTimeoutTimestamp(max(int(wake.value // 1_000_000), state.getCurrentWatermarkMs() + 1))
 
 
 def deadline_timers(deadlines: DataFrame, lateness: str = "1 hour") -> DataFrame:
@@ -159,14 +111,26 @@ def deadline_timers(deadlines: DataFrame, lateness: str = "1 hour") -> DataFrame
 
     ``deadlines`` is a stream of ``entity_id, seq, ts, due_at`` (timestamps
     with time zone); a later event moves the deadline, a null ``due_at``
-    cancels it.  Timers fire when the watermark (latest ``ts`` minus
-    ``lateness``) passes the deadline; the state is one row per pending
-    entity, partitioned by entity across the state store.
+    cancels it.  An event opens a session that lasts until its deadline, and
+    what happens to the entity before then joins that session.  Once the
+    watermark (latest ``ts`` minus ``lateness``) passes the session's end, its
+    events are gone through in order: a deadline fires unless another event
+    came before it.  ``fired_at`` is the session's end, which is later than
+    ``due_at`` where a deadline was brought forward.  Repeated deliveries, and
+    events that arrive behind the watermark, change nothing.  The state holds
+    the events of sessions that are still open.
     """
-    return (deadlines.withWatermark("ts", lateness)
-                     .groupBy("entity_id")
-                     .applyInPandasWithState(_deadline_timer, DEADLINE_OUT, DEADLINE_STATE, "append",
-                                             GroupStateTimeout.EventTimeTimeout))
+    once = deadlines.withWatermark("ts", lateness).dropDuplicates(["entity_id", "seq", "ts"])
+    ahead = F.unix_micros("due_at") - F.unix_micros("ts")
+    lasting = F.greatest(F.coalesce(ahead, F.lit(1)), F.lit(1))  # a session takes a microsecond at least
+    session = F.session_window("ts", F.make_interval(secs=(lasting / 1_000_000).cast("decimal(18,6)")))
+    events = F.array_sort("events")
+    passed = F.filter(events, lambda e, i: e["due_at"].isNotNull()
+                      & F.coalesce(e["due_at"] <= F.get(events, i + 1)["ts"], F.lit(True)))
+    return (once.groupBy("entity_id", session.alias("open"))
+                .agg(F.collect_list(F.struct("ts", "seq", "due_at")).alias("events"))
+                .select("entity_id", F.col("open.end").alias("fired_at"), F.explode(passed).alias("event"))
+                .select("entity_id", "event.due_at", "fired_at"))
 
 
 def run_deadline_timers(deadlines: DataFrame, home: str, lateness: str = "1 hour") -> DataFrame:
