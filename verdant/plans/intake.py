@@ -8,7 +8,7 @@ from hashlib import md5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators import accounts, drivers, intake
+from verdant.operators import accounts, customers, drivers, intake
 from verdant.sources import new_version_dir, read_table, update_dataset, write_snapshot
 
 
@@ -69,3 +69,14 @@ def account_purge_job(spark: SparkSession, root: str) -> DataFrame:
     plan = write_snapshot(accounts.account_purge(tables), "account_purge")
     write_snapshot(tables["users"].join(plan.filter("can_go"), "user_id", "left_anti"), "users")
     return plan
+
+
+def customer_directory_job(spark: SparkSession, root: str) -> DataFrame:
+    """One entry per customer, whatever accounts and numbers the person used.
+
+    Writes the directory, and as ``customer_records`` whose each quotation and order is.
+    """
+    tables = [read_table(spark, root, t) for t in ("quotations", "nursery_orders", "users")]
+    records = write_snapshot(customers.customer_records(*tables), "identified_records", area="work")
+    write_snapshot(records.filter("kind != 'account'").select("kind", "record_id", "customer_key"), "customer_records")
+    return write_snapshot(customers.customer_directory(records), "customer_directory")
