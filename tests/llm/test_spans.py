@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 from tests.llm.rows import ODD_TEXTS, clashing, documents, prose
 from verdant.llm import pii
@@ -100,6 +101,41 @@ def test_licence_notices(spark):
     assert licence_notices(documents(spark, []).limit(0)).count() == 0
 
 
+def common_words(text, template):
+    """Length of the longest common subsequence of two word lists."""
+    row = [0] * (len(template) + 1)
+    for word in text:
+        row, above = [0], row
+        for j, other in enumerate(template):
+            row.append(above[j] + 1 if word == other else max(row[j], above[j + 1]))
+    return row[-1]
+
+
+def test_notices_are_those_that_comparing_every_stretch_finds():
+    """A made-up notice with words left out, added, replaced and moved, against all stretches of the text."""
+    dice = random.Random(8)
+    template = [f"term{letter}" for letter in "abcdefghijkl"]
+    finder, seen = Finder({"own": " ".join(template)}, COVERAGE), Counter()
+    for _ in range(600):
+        copy = list(template)
+        for n in range(dice.randrange(5)):
+            at = dice.randrange(len(copy))
+            match dice.randrange(4):
+                case 0: copy.pop(at)
+                case 1: copy.insert(at, f"other{n}")
+                case 2: copy[at] = f"other{n}"
+                case 3: copy.insert(dice.randrange(len(copy)), copy.pop(at))
+        words = ["before"] * dice.randrange(30) + copy + ["after"] * dice.randrange(30)
+        of = [i for i, word in enumerate(words) if word in template]
+        best = max((n for a in of for b in of if b - a + 1 >= COVERAGE * len(template)
+                    for n in [common_words(words[a:b + 1], template)]
+                    if n >= COVERAGE * max(len(template), b - a + 1)), default=0)
+        found = finder.found(" ".join(words))
+        assert [round(f[3] * len(template)) for f in found] == [best] * (best > 0), words
+        seen[best > 0] += 1
+    assert min(seen.values()) > 50 and len(seen) == 2
+
+
 def test_licence_headers_and_relatives():
     finder, dice = Finder(TEMPLATES, COVERAGE), random.Random(4)
     free = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General " \
