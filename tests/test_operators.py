@@ -118,6 +118,17 @@ def test_approx_reach_is_close_to_exact(spark, scale):
     assert approx.count() == views.select("ad_id").distinct().count()
 
 
+def test_reach_of_quiet_and_busy_ads(spark):
+    """Exact for few viewers, close for many; the sketches of quiet ads can be sorted to disk."""
+    quiet = spark.range(3000).select(F.col("id").alias("ad_id"), F.when(F.col("id") % 3 > 0, F.col("id")).alias("nursery_id"))
+    busy = spark.range(50_000).select(F.lit(-1).cast("long").alias("ad_id"), F.col("id").alias("nursery_id"))
+    reach = market.approx_ad_reach(quiet.unionByName(busy).unionByName(busy))
+    assert "ObjectHashAggregate" in reach._jdf.queryExecution().executedPlan().toString()
+    got = {r.ad_id: r.reach for r in reach.collect()}
+    assert abs(got.pop(-1) - 50_000) < 2500
+    assert got == {ad: int(ad % 3 > 0) for ad in range(3000)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_order_detail_nests_every_line_once_in_id_order(spark, scale):
     root = table_root(scale)

@@ -9,6 +9,8 @@ partially before their shuffle, so no task ever holds a hot ad's raw rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,13 +93,16 @@ def daily_ad_views(views: DataFrame) -> DataFrame:
 
 
 def approx_ad_reach(views: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct viewing nurseries per ad (HyperLogLog++).
+    """Estimated distinct viewing nurseries per ad (HyperLogLog).
 
     Sketches merge partially before the shuffle, so cost per ad is bounded by
-    the sketch size whatever the ad's volume.  Anonymous views are not counted.
+    the sketch size whatever the ad's volume.  A sketch starts as a short list of
+    viewers, so the many ads with few views take little memory.  Anonymous views
+    are not counted.
     """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_sd))))  # log2 of the registers for this error
     return (views.groupBy("ad_id")
-            .agg(F.approx_count_distinct("nursery_id", relative_sd).alias("reach")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("nursery_id", size)).alias("reach")))
 
 
 def nursery_activity(nurseries: DataFrame, quotations: DataFrame, orders: DataFrame,
