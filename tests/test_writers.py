@@ -6,12 +6,14 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import table_root
 from verdant.operators import violations, writes
+from verdant.operators.quality import RuleBook
 from verdant.plans import intake, quality
 from verdant.sources import (TABLES, declared_schema, published_version, published_versions, read_table, storage,
-                             update_dataset)
+                             update_dataset, write_snapshot)
 from verdant.sources.files import child_names
 
 
@@ -115,3 +117,16 @@ def test_each_table_is_scanned_once(spark, small_root):
     tables = {t: read_table(spark, small_root, t) for t in TABLES}
     plan = violations.facts(tables, violations.marketplace_rules())._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == len(TABLES)
+
+
+def test_a_value_named_by_many_rows_is_looked_up_once(spark, monkeypatch):
+    """Half of all rows name one parent, others one that is missing; no join gets a row of the first."""
+    book = RuleBook(unique=[("p", ("pid",))], references=[("c", "pid", "p", "pid")])
+    tables = {"p": spark.createDataFrame([(1,), (2,), (2,)], "pid long"),
+              "c": spark.range(3000).select("id", (F.when(F.col("id") % 2 == 0, 1).when(F.col("id") % 3 == 0, 9)).cast("long").alias("pid"))}
+    stored = {}
+    monkeypatch.setattr(violations, "write_snapshot", lambda df, name, **k: stored.setdefault(name, write_snapshot(df, name, **k)))
+    missing = violations.check_foreign_keys(tables, book).collect()
+    assert sorted(int(r.row_key) for r in missing) == [n for n in range(3000) if n % 2 and n % 3 == 0]
+    assert {r.missing_value for r in missing} == {9}
+    assert [r.value for r in stored["missing_parents"].collect()] == [["9"]]

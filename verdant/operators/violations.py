@@ -17,6 +17,8 @@ from verdant.operators.quality import RuleBook, column_checks, marketplace_rules
 from verdant.sources.storage import write_snapshot
 
 BROKEN, KEY, REFERENCE = "broken", "key", "reference"
+SHARES = 32
+"""Shares in which the rows that name one missing value are picked."""
 
 
 def _fact(kind: str, rule: str | Column, domain: str | None = None, value: Column | None = None,
@@ -78,10 +80,21 @@ def repeated_keys(found: DataFrame) -> DataFrame:
                  .filter("count > 1"))
 
 
-def orphans(found: DataFrame) -> DataFrame:
-    """Reference facts whose value no parent row has."""
-    parents = found.filter(F.col("kind") == KEY).select("domain", "value")
-    return found.filter(F.col("kind") == REFERENCE).join(parents, ["domain", "value"], "left_anti")
+def orphans(found: DataFrame, book: RuleBook) -> DataFrame:
+    """Reference facts whose value no parent row has.
+
+    Each value named is looked up once, however many rows name it.  Rows that name
+    a missing one are then picked in ``SHARES`` shares, so a value that very many
+    rows name does not gather them in one task.
+    """
+    name = ["domain", "value"]
+    references = found.filter(F.col("kind") == REFERENCE)
+    named = sorted({_domain(parent, (key,)) for _, _, parent, key in book.references})
+    parents = found.filter((F.col("kind") == KEY) & F.col("domain").isin(named)).select(*name)
+    missing = write_snapshot(references.select(*name).distinct().join(parents, name, "left_anti"), "missing_parents", area="work")
+    shares = missing.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return (references.withColumn("_share", F.pmod("row", F.lit(SHARES)).cast("int"))
+                      .join(shares, [*name, "_share"], "left_semi").drop("_share"))
 
 
 def check_unique(tables: dict[str, DataFrame], book: RuleBook | None = None) -> DataFrame:
@@ -95,8 +108,9 @@ def check_unique(tables: dict[str, DataFrame], book: RuleBook | None = None) ->
 
 def check_foreign_keys(tables: dict[str, DataFrame], book: RuleBook | None = None) -> DataFrame:
     """Child rows whose non-null reference names no parent row."""
-    found = write_snapshot(facts(tables, book or marketplace_rules(), (REFERENCE,)), "references", area="work")
-    return orphans(found).select(
+    book = book or marketplace_rules()
+    found = write_snapshot(facts(tables, book, (REFERENCE,)), "references", area="work")
+    return orphans(found, book).select(
         F.col("table_name").alias("child_table"), F.substring("rule", 4, 1000).alias("child_column"), "row_key",
         F.col("value")[0].cast("bigint").alias("missing_value")).distinct()
 
@@ -104,13 +118,14 @@ def check_foreign_keys(tables: dict[str, DataFrame], book: RuleBook | None = Non
 def violating_rows(tables: dict[str, DataFrame], book: RuleBook | None = None) -> DataFrame:
     """One row for every row and each rule that it breaks: ``table_name, rule, row,
     row_key, detail``.  Rows that share a key report the shared value as ``row_key``."""
-    found = write_snapshot(facts(tables, book or marketplace_rules()), "row_facts", area="work")
+    book = book or marketplace_rules()
+    found = write_snapshot(facts(tables, book), "row_facts", area="work")
     columns = ["table_name", "rule", "row", "row_key", "detail"]
     shared = write_snapshot(repeated_keys(found), "repeated_keys", area="work").drop("table_name", "rule")
     repeated = (found.filter(F.col("kind") == KEY).join(shared, ["domain", "value"])
                      .withColumn("row_key", F.array_join("value", ","))
                      .withColumn("detail", F.concat(F.lit("count="), F.col("count").cast("string"))))
-    missing = orphans(found).withColumn("detail", F.concat(F.lit("missing "), F.col("value")[0]))
+    missing = orphans(found, book).withColumn("detail", F.concat(F.lit("missing "), F.col("value")[0]))
     return reduce(DataFrame.unionByName, [df.select(*columns) for df in (
         found.filter(F.col("kind") == BROKEN), repeated.filter(F.col("rule") != "parent"), missing)])
 
