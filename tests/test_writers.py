@@ -130,3 +130,14 @@ def test_a_value_named_by_many_rows_is_looked_up_once(spark, monkeypatch):
     assert sorted(int(r.row_key) for r in missing) == [n for n in range(3000) if n % 2 and n % 3 == 0]
     assert {r.missing_value for r in missing} == {9}
     assert [r.value for r in stored["missing_parents"].collect()] == [["9"]]
+
+
+def test_only_keys_seen_again_are_compared(spark, monkeypatch):
+    """Loading counts hashes of keys first; the keys themselves only where a hash comes again."""
+    stored = {}
+    monkeypatch.setattr(violations, "write_snapshot", lambda df, name, **k: stored.setdefault(name, write_snapshot(df, name, **k)))
+    book = RuleBook(unique=[("p", ("pid",))])
+    tables = {"p": spark.range(500).select(F.greatest("id", F.lit(2)).alias("pid"))}
+    broken = violations.violating_rows(tables, book).collect()
+    assert [(r.rule, r.row_key, r.detail) for r in broken] == [("unique:pid", "2", "count=3")] * 3
+    assert stored["repeated_hashes"].count() == 1

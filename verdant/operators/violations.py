@@ -74,10 +74,17 @@ def facts(tables: dict[str, DataFrame], book: RuleBook, kinds: tuple[str, ...] =
 
 
 def repeated_keys(found: DataFrame) -> DataFrame:
-    """``table_name, rule, domain, value, count`` of key values seen more than once."""
-    return (found.filter((F.col("kind") == KEY) & (F.col("rule") != "parent"))
-                 .groupBy("table_name", "rule", "domain", "value").agg(F.count(F.lit(1)).alias("count"))
-                 .filter("count > 1"))
+    """``table_name, rule, domain, value, count`` of key values seen more than once.
+
+    Nearly all keys are seen once.  Their hashes, which are small, are counted
+    first; the values themselves only where a hash comes again.
+    """
+    keys = (found.filter((F.col("kind") == KEY) & (F.col("rule") != "parent"))
+                 .withColumn("_hash", F.xxhash64("domain", "value")))
+    again = keys.groupBy("_hash").agg(F.count(F.lit(1)).alias("count")).filter("count > 1").select("_hash")
+    return (keys.join(write_snapshot(again, "repeated_hashes", area="work"), "_hash", "left_semi")
+                .groupBy("table_name", "rule", "domain", "value").agg(F.count(F.lit(1)).alias("count"))
+                .filter("count > 1"))
 
 
 def orphans(found: DataFrame, book: RuleBook) -> DataFrame:
