@@ -13,7 +13,7 @@ from tests.test_spatial import km
 from verdant.operators import lifecycle, sourcing
 from verdant.plans import intake
 from verdant.plans.stock import network_sourcing_job
-from verdant.sources import read_table
+from verdant.sources import read_table, write_snapshot
 from verdant.streaming.common import batch_writer
 from verdant.streaming.compaction import current_rows, stored_files
 from verdant.streaming.state import current_counts
@@ -34,6 +34,17 @@ def test_nearest_stock_serves_first(spark):
     assert {(r.order_item_id, r.supplier_id, int(r.quantity), r.distance_km) for r in got.collect()} == want
 
 
+def test_one_stock_serves_its_whole_queue_at_once(spark, monkeypatch):
+    """Forty needs next to one stock take as many passes as one need does."""
+    passes = []
+    monkeypatch.setattr(sourcing, "write_snapshot", lambda df, *a, **k: passes.append(a) or write_snapshot(df, *a, **k))
+    rows = [(n, 7, 1, 1, n / 10, 2, 75) for n in range(40)]
+    got = sourcing.served(spark.createDataFrame(
+        rows, "order_item_id long, supplier_id long, plant_id long, size_id int, distance_km double, lacking int, held int"))
+    assert sorted((r.order_item_id, int(r.quantity)) for r in got.collect()) == [(n, 2) for n in range(37)] + [(37, 1)]
+    assert len(passes) == 2
+
+
 def test_closed_accounts_that_can_go(spark):
     root = table_root("sf0.001")
     names = {"nurseries": ["owner_user_id"], "quotations": ["created_by_user_id", "assigned_manager_user_id", "customer_user_id"],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from verdant.operators.stock import current_stock
 from verdant.sources.storage import write_snapshot
 
 QUANTITY = "decimal(12,2)"
+STOCK = ["supplier_id", "plant_id", "size_id"]
+RINGS = 3
+"""Radii within which needs look for stock, each four times the one before."""
 
 
 def short_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -24,60 +29,91 @@ def short_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
                          (F.col("quantity") - F.col("loaded_quantity")).cast(QUANTITY).alias("lacking")))
 
 
-def supply_pairs(needs: DataFrame, stock: DataFrame, nurseries: DataFrame, radius_km: float) -> DataFrame:
-    """Every need with each nursery that could serve it, and their distance.
+def sourcing_plan(needs: DataFrame, stock: DataFrame, nurseries: DataFrame, radius_km: float) -> DataFrame:
+    """``order_item_id, supplier_id, quantity, distance_km`` that covers ``needs``
+    (see ``short_lines``) from other nurseries' stock, nearest pairs first.
 
-    Nurseries are matched once by place, whatever they need or stock, so
-    distances are worked out per pair of nurseries and not per order line.
+    Pairs are served by distance, so those within a short radius are settled before
+    any that lie farther apart.  The radius grows ring by ring, and only needs still
+    lacking and stock still held meet in the next one: a need covered next door is
+    never paired with everything in its region.
     """
     placed = nurseries.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "nursery_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "service_radius_km",
         (F.col("deleted_at").isNull() & F.coalesce("network_member", F.lit(False))).alias("_serves"))
+    # A small file is read by one task, but each nursery is placed in many cells.
+    placed = placed.repartition(placed.sparkSession.sparkContext.defaultParallelism, "nursery_id")
     held = (current_stock(stock).filter(F.col("available_quantity") > 0)
             .select(F.col("nursery_id").alias("supplier_id"), "plant_id", "size_id",
-                    F.col("available_quantity").cast(QUANTITY).alias("held")))
+                    F.col("available_quantity").cast(QUANTITY).alias("held"))
+            .join(placed.filter("_serves").select(F.col("nursery_id").alias("supplier_id")), "supplier_id", "left_semi"))
+    held = write_snapshot(held, "held_stock", area="work")
+    needs = write_snapshot(needs.join(held, ["plant_id", "size_id"], "left_semi"), "open_needs", area="work")
+    given, inner = [], -1.0
+    for outer in [radius_km / 4 ** n for n in reversed(range(RINGS))]:
+        near = _nurseries_near(placed, needs, held, outer).filter(F.col("distance_km") > inner)
+        pairs = needs.join(near, "seller_id").join(held, STOCK).select(
+            "order_item_id", *STOCK, "distance_km", "lacking", "held")
+        ring = write_snapshot(_served(pairs), "served_ring", area="work")
+        given.append(ring.select("order_item_id", "supplier_id", "quantity", "distance_km"))
+        needs = write_snapshot(_less(needs, ring, ["order_item_id"], "lacking"), "open_needs", area="work")
+        held = write_snapshot(_less(held, ring, STOCK, "held"), "held_stock", area="work")
+        inner = outer
+    return reduce(DataFrame.unionByName, given)
+
+
+def _nurseries_near(placed: DataFrame, needs: DataFrame, held: DataFrame, radius_km: float) -> DataFrame:
+    """``seller_id, supplier_id, distance_km`` of nurseries with needs and nurseries
+    with stock within ``radius_km`` and the supplier's own radius."""
     seekers = (placed.join(needs.select(F.col("seller_id").alias("nursery_id")), "nursery_id", "left_semi")
                      .select(F.col("nursery_id").alias("requester_id"), "lat", "lon", F.lit(radius_km).alias("radius_km")))
-    suppliers = (placed.filter("_serves").join(held.select(F.col("supplier_id").alias("nursery_id")), "nursery_id", "left_semi")
+    suppliers = (placed.join(held.select(F.col("supplier_id").alias("nursery_id")), "nursery_id", "left_semi")
                        .select(F.col("nursery_id").alias("supplier_id"), "lat", "lon",
-                               F.col("service_radius_km").alias("radius_km")))
-    near = radius_match(seekers, suppliers).withColumnRenamed("requester_id", "seller_id")
-    return needs.join(near, "seller_id").join(held, ["supplier_id", "plant_id", "size_id"]).select(
-        "order_item_id", "supplier_id", "plant_id", "size_id", "distance_km", "lacking", "held")
+                               F.least(F.col("service_radius_km").cast("double"), F.lit(radius_km)).alias("radius_km"))
+                       .filter(F.col("service_radius_km").isNotNull()))
+    return radius_match(seekers, suppliers).withColumnRenamed("requester_id", "seller_id")
+
+
+def _less(rows: DataFrame, given: DataFrame, key: list[str], column: str) -> DataFrame:
+    """``rows`` with what was given taken off ``column``; those left with nothing are dropped."""
+    taken = given.groupBy(*key).agg(F.sum("quantity").alias("_taken"))
+    left = (F.col(column) - F.coalesce(F.col("_taken"), F.lit(0))).cast(QUANTITY)
+    return rows.join(taken, key, "left").withColumn(column, left).drop("_taken").filter(F.col(column) > 0)
 
 
 def served(pairs: DataFrame) -> DataFrame:
     """``order_item_id, supplier_id, quantity, distance_km``: serve the nearest
-    pair first, ties by need and then supplier.
+    pair first, ties by need and then supplier."""
+    return _served(pairs).select("order_item_id", "supplier_id", "quantity", "distance_km")
+
+
+def _served(pairs: DataFrame) -> DataFrame:
+    """``served`` with the plant and size.
 
-    A pair that comes first both for its need and for its supplier's stock of the
-    plant and size can be served at once, whatever else is waiting: nothing before it
-    touches either.  Each pass serves all such pairs and drops the needs and stocks
-    that are used up.  Every pass uses up a need or a stock for each pair served, so
-    there are never more passes than the longest chain of pairs waiting for one another.
+    A stock can serve the needs at the head of its queue at once, as long as it
+    also comes first for each of them: nothing before these pairs touches either
+    side.  Each pass serves all such pairs, in order, and the next one leaves out
+    the needs and stocks that are used up.
     """
     turn = F.struct("distance_km", "order_item_id", "supplier_id")
-    stock_key = ["supplier_id", "plant_id", "size_id"]
+    need, stock = Window.partitionBy("order_item_id"), Window.partitionBy(*STOCK)
+    queue = stock.orderBy("distance_km", "order_item_id")
+    so_far = queue.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = queue.rowsBetween(Window.unboundedPreceding, -1)
+    free = F.col("held") - F.coalesce(F.sum("lacking").over(before), F.lit(0))
+    nothing = F.lit(0).cast(QUANTITY)
+    pairs = pairs.withColumn("quantity", nothing)
     given = []
     while True:
-        pairs = write_snapshot(pairs, "waiting_pairs", area="work")
+        waiting = (pairs.withColumn("lacking", (F.col("lacking") - F.sum("quantity").over(need)).cast(QUANTITY))
+                        .filter((F.col("lacking") > 0) & (F.col("held") > 0))
+                        .withColumn("_first", turn == F.min(turn).over(need)))
+        served_now = (waiting.withColumns({"_ready": F.min("_first").over(so_far), "_free": free})
+                             .withColumn("quantity", F.when(F.col("_ready"), F.greatest(F.least("lacking", "_free"), nothing))
+                                                      .otherwise(nothing).cast(QUANTITY))
+                             .withColumn("held", (F.col("held") - F.sum("quantity").over(stock)).cast(QUANTITY))
+                             .drop("_first", "_ready", "_free"))
+        pairs = write_snapshot(served_now, "waiting_pairs", area="work")
+        given.append(pairs.filter(F.col("quantity") > 0).select("order_item_id", *STOCK, "quantity", "distance_km"))
         if pairs.isEmpty():
-            break
-        firsts = (pairs.withColumn("_need", F.min(turn).over(Window.partitionBy("order_item_id")))
-                       .withColumn("_stock", F.min(turn).over(Window.partitionBy(*stock_key)))
-                       .filter((turn == F.col("_need")) & (turn == F.col("_stock")))
-                       .withColumn("quantity", F.least("lacking", "held")))
-        firsts = write_snapshot(firsts.drop("_need", "_stock"), "served_pairs", area="work")
-        given.append(firsts.select("order_item_id", "supplier_id", "quantity", "distance_km"))
-        left = F.coalesce(F.col("lacking") - F.col("_got"), F.col("lacking")).cast(QUANTITY)
-        rest = F.coalesce(F.col("held") - F.col("_gave"), F.col("held")).cast(QUANTITY)
-        pairs = (pairs.join(firsts.select("order_item_id", F.col("quantity").alias("_got")), "order_item_id", "left")
-                      .join(firsts.select(*stock_key, F.col("quantity").alias("_gave")), stock_key, "left")
-                      .withColumns({"lacking": left, "held": rest}).drop("_got", "_gave")
-                      .filter((F.col("lacking") > 0) & (F.col("held") > 0)))
-    if not given:
-        return pairs.select("order_item_id", "supplier_id", F.col("held").alias("quantity"), "distance_km")
-    plan = given[0]
-    for more in given[1:]:
-        plan = plan.unionByName(more)
-    return plan
+            return reduce(DataFrame.unionByName, given)

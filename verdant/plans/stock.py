@@ -67,6 +67,6 @@ def stock_allocation_job(spark: SparkSession, root: str) -> DataFrame:
 def network_sourcing_job(spark: SparkSession, root: str, radius_km: float = 200.0) -> DataFrame:
     """The plan that covers short-loaded lines from the nearest network nurseries, written as a new snapshot."""
     needs = sourcing.short_lines(read_table(spark, root, "nursery_orders"), read_table(spark, root, "order_items"))
-    pairs = sourcing.supply_pairs(needs, read_table(spark, root, "nursery_inventory"),
+    plan = sourcing.sourcing_plan(needs, read_table(spark, root, "nursery_inventory"),
                                   read_table(spark, root, "nurseries"), radius_km)
-    return write_snapshot(sourcing.served(pairs), "sourcing_plan")
+    return write_snapshot(plan, "sourcing_plan")
