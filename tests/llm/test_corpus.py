@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import table_root
@@ -73,6 +74,18 @@ def test_quality_on_held_out_labels(spark):
     assert all(sum(of) / len(of) > 0.97 for of in right.values()) and len(right) == 2
 
 
+def test_every_label_counts_for_quality(spark):
+    """As many of all labelled documents pass as are labelled good, however many there are."""
+    n = F.xxhash64("doc_id")  # the texts are made up for this test
+    docs = spark.range(36_000).select(F.col("id").alias("doc_id")).withColumn("text", F.concat_ws(
+        " ", F.hex(n), F.repeat(F.lit("so, it is "), F.pmod(n, F.lit(23)).cast("int")),
+        *[F.repeat(F.lit(c), F.pmod(F.xxhash64(n, F.lit(c)), F.lit(211)).cast("int")) for c in "xX7"]))
+    labels = docs.select("doc_id", (F.pmod(n, F.lit(23)) + F.pmod(F.xxhash64(n), F.lit(9)) > 14).cast("int").alias("quality"))
+    rows = quality.quality_scores(docs, quality.train(docs, labels)).join(labels, "doc_id").where("not held_out")
+    count, good, passed = rows.agg(F.count("*"), F.sum("quality"), F.sum("predicted")).first()
+    assert count > 20_000 and passed == good
+
+
 def test_quality_of_odd_texts_and_labels(spark):
     docs = documents(spark, ODD_TEXTS)
     nothing = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int")

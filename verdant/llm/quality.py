@@ -3,24 +3,26 @@
 The Bradley-Terry model gives each document a score such that the better one of
 a pair wins with the logistic probability of the difference of both scores.
 The score is linear in simple measures of the text, so learning it is a
-logistic regression on differences of measures.  A quantile of the scores,
-taken so that as many labelled documents pass as are labelled good, becomes the
+logistic regression on differences of measures, summed up over all pairs by
+Spark.  A quantile of the scores, taken so that as many labelled documents pass as are labelled good, becomes the
 threshold between good and bad.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from operator import eq
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.shared import encoded, map_batches
+from verdant.llm.shared import encoded, map_batches, stored
 
-TRAINING_ROWS = 20_000
-"""Labelled documents used to fit, at most; those with the smallest hashes of
-their ids.  Only their measures reach the driver."""
+GROUP_ROWS = 4_000
+"""Labelled documents are paired within groups of about this size."""
 PAIRS_EACH = 5
 """Pairs formed with each of them."""
 MEASURES = 12
@@ -49,34 +51,80 @@ def measures(texts: list[bytes]) -> np.ndarray:
     return np.hstack([plain, np.sqrt(plain), np.minimum(plain, 0.05)])
 
 
-def fit(rows: np.ndarray, good: np.ndarray, pairs_each: int = PAIRS_EACH) -> dict[str, np.ndarray]:
-    """The model for ``measures`` rows and their labels: centre and spread of
-    the measures, weights, and the threshold.  Without both labels all scores
-    are equal."""
-    centre = rows.mean(axis=0) if len(rows) else np.zeros(MEASURES * 3)
-    spread = rows.std(axis=0) + 1e-9 if len(rows) else np.ones(MEASURES * 3)
-    x = (rows - centre) / spread
-    better, worse = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
-    weights = np.zeros(len(centre))
-    if len(better) and len(worse):
-        dice = np.random.default_rng(7)
-        count = pairs_each * len(rows)
-        gap = x[dice.choice(better, count)] - x[dice.choice(worse, count)]
-        for _ in range(30):  # Newton steps on the logistic loss with a small ridge
+def _matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, MEASURES * 3)
+
+
+def _total(df: DataFrame, work: Callable[[dict[str, pa.Array]], np.ndarray], size: int) -> np.ndarray:
+    """Sum of the ``size`` numbers that ``work`` makes of each batch of ``df``.
+    Each task adds up its own, so the driver gets one row per task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            if batch.num_rows:
+                sums += work(dict(zip(batch.schema.names, batch.columns)))
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tolist()], pa.list_(pa.float64()))], ["sums"])
+
+    return np.sum([r.sums for r in df.mapInArrow(run, "sums array<double>").collect()] + [np.zeros(size)], axis=0)
+
+
+def _pairs(group: pd.DataFrame) -> pd.DataFrame:
+    """Each document of the group against ``PAIRS_EACH`` random ones of the other label:
+    measures of the better one less those of the worse."""
+    group = group.sort_values(["doc_id", "quality"])
+    x, good = np.array(group["row"].tolist()), group["quality"].to_numpy() == 1
+    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
+    if not len(better) or not len(worse):
+        return pd.DataFrame({"gap": []})
+    dice, each = np.random.default_rng(7), np.repeat(np.arange(len(x)), PAIRS_EACH)
+    above = np.where(good[each], each, dice.choice(better, len(each)))
+    below = np.where(good[each], dice.choice(worse, len(each)), each)
+    return pd.DataFrame({"gap": list(x[above] - x[below])})
+
+
+def _weights(gaps: DataFrame, spread: np.ndarray) -> np.ndarray:
+    """Newton steps on the logistic loss of all pairs, with a small ridge."""
+    size = len(spread)
+    weights = np.zeros(size)
+    for _ in range(30):
+        def slopes(batch, weights=weights):
+            gap = _matrix(batch["gap"]) / spread
             wins = 1 / (1 + np.exp(-np.clip(gap @ weights, -30, 30)))
-            slope = gap.T @ (1 - wins) / count - 1e-3 * weights
-            curve = (gap * (wins * (1 - wins))[:, None]).T @ gap / count + 1e-3 * np.eye(len(weights))
-            step = np.linalg.solve(curve, slope)
-            weights += step
-            if np.abs(step).max() < 1e-6:
-                break
-    threshold = np.quantile(x @ weights, len(worse) / len(rows)) if len(rows) else 0.0
-    return {"centre": centre, "spread": spread, "weights": weights, "threshold": threshold}
+            curve = (gap * (wins * (1 - wins))[:, None]).T @ gap
+            return np.concatenate([[len(gap)], gap.T @ (1 - wins), curve.ravel()])
+
+        sums = _total(gaps, slopes, 1 + size + size * size)
+        count = max(sums[0], 1)
+        curve = sums[1 + size:].reshape(size, size) / count + 1e-3 * np.eye(size)
+        step = np.linalg.solve(curve, sums[1:1 + size] / count - 1e-3 * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights
+
+
+def _threshold(rows: DataFrame, model: dict[str, np.ndarray], bad: int) -> float:
+    """A value with exactly ``bad`` scores of ``rows`` below it, or the most that
+    equal scores allow.  Scores are counted between ever closer marks."""
+    low, high = -1000.0, 1000.0
+    for _ in range(6):
+        marks = np.linspace(low, high, 1001)
+        below = _total(rows, lambda batch, marks=marks: np.searchsorted(
+            np.sort(np.clip(_raw(model, _matrix(batch["row"])), -999, 999)), marks), len(marks))
+        if (below == bad).any():
+            return float(marks[below == bad].mean())
+        after = int(np.argmax(below > bad))
+        low, high = marks[after - 1], marks[after]
+    return float(low)
+
+
+def _raw(model: dict[str, np.ndarray], rows: np.ndarray) -> np.ndarray:
+    return (rows - model["centre"]) / model["spread"] @ model["weights"]
 
 
 def score(model: dict[str, np.ndarray], rows: np.ndarray) -> np.ndarray:
     """Scores between 0 and 1; at least 0.5 means good."""
-    raw = (rows - model["centre"]) / model["spread"] @ model["weights"] - model["threshold"]
+    raw = _raw(model, rows) - model["threshold"]
     return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
@@ -85,16 +133,34 @@ def held_out():
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
-    """Fit the model on at most ``most_rows`` labelled documents that are not
-    held out.  Null labels are left out."""
-    chosen = (labels.where(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = map_batches(texts, lambda batch: {
-        "quality": batch["quality"], "row": measures(encoded(batch["text"])).tolist()},
-        "quality int, row array<double>").toPandas()
-    return fit(np.array(found["row"].tolist(), float).reshape(-1, MEASURES * 3), found["quality"].to_numpy())
+def train(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
+    """The model learnt from every labelled document that is not held out: centre
+    and spread of the measures, weights, and the threshold.
+
+    Null labels are left out.  Without both labels all scores are equal.  Texts are
+    measured where they lie; only their measures meet the labels.
+    """
+    chosen = labels.where(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", F.col("quality").cast("int"))
+    measured = map_batches(docs.where(~held_out()).select("doc_id", "text"), lambda batch: {
+        "doc_id": batch["doc_id"], "row": measures(encoded(batch["text"])).tolist()}, "doc_id long, row array<double>")
+    rows = stored(measured.join(chosen, "doc_id"), "labelled_measures")
+
+    def moments(batch):
+        x = _matrix(batch["row"])
+        return np.concatenate([[len(x), np.sum(batch["quality"].to_numpy())], x.sum(axis=0), (x * x).sum(axis=0)])
+
+    size = MEASURES * 3
+    count, good, *sums = _total(rows, moments, 2 + 2 * size)
+    centre, squares = np.array(sums).reshape(2, size) / max(count, 1)
+    model = {"centre": centre, "spread": np.sqrt(np.maximum(squares - centre ** 2, 0)) + 1e-9,
+             "weights": np.zeros(size), "threshold": 0.0}
+    if 0 < good < count:
+        # Groups are small, but hold both labels even if one is rare.
+        groups = int(max(1, min(count // GROUP_ROWS, min(good, count - good) // 50)))
+        grouped = rows.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+        model["weights"] = _weights(stored(grouped.applyInPandas(_pairs, "gap array<double>"), "label_pairs"), model["spread"])
+        model["threshold"] = _threshold(rows, model, int(count - good))
+    return model
 
 
 def quality_scores(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
