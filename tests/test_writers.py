@@ -3,6 +3,7 @@ are published only when clean."""
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pytest
@@ -141,3 +142,20 @@ def test_only_keys_seen_again_are_compared(spark, monkeypatch):
     broken = violations.violating_rows(tables, book).collect()
     assert [(r.rule, r.row_key, r.detail) for r in broken] == [("unique:pid", "2", "count=3")] * 3
     assert stored["repeated_hashes"].count() == 1
+
+
+def test_tasks_of_the_checks_grow_in_number_not_in_rows(spark, monkeypatch):
+    """Rows of keys and references are dealt out by number before they are grouped."""
+    tasks = {}
+
+    def stored(df, name, **k):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        tasks[name] = [int(n) for n in re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan)]
+        return write_snapshot(df, name, **k)
+
+    monkeypatch.setattr(violations, "write_snapshot", stored)
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 100)
+    book = RuleBook(unique=[("p", ("pid",))], references=[("c", "pid", "p", "pid")])
+    tables = {"p": spark.range(450).select(F.col("id").alias("pid")), "c": spark.range(250, 1000).select("id", F.col("id").alias("pid"))}
+    assert violations.violating_rows(tables, book).count() == 550
+    assert tasks["repeated_hashes"] == [5] and tasks["missing_parents"] == [8]

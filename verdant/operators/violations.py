@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdant.operators.quality import RuleBook, column_checks, marketplace_rules, row_checks, row_key
-from verdant.sources.storage import write_snapshot
+from verdant.sources.storage import spread, write_snapshot
 
 BROKEN, KEY, REFERENCE = "broken", "key", "reference"
 SHARES = 32
@@ -73,17 +73,24 @@ def facts(tables: dict[str, DataFrame], book: RuleBook, kinds: tuple[str, ...] =
     return reduce(DataFrame.unionByName, parts)
 
 
-def repeated_keys(found: DataFrame) -> DataFrame:
-    """``table_name, rule, domain, value, count`` of key values seen more than once.
+def keys_seen_again(found: DataFrame) -> DataFrame:
+    """The key facts whose value another one may share, out of stored facts.
 
     Nearly all keys are seen once.  Their hashes, which are small, are counted
-    first; the values themselves only where a hash comes again.
+    first; the values themselves are picked only where a hash comes again.  That
+    join keeps the few repeated hashes in memory and sorts no keys.
     """
     keys = (found.filter((F.col("kind") == KEY) & (F.col("rule") != "parent"))
                  .withColumn("_hash", F.xxhash64("domain", "value")))
-    again = keys.groupBy("_hash").agg(F.count(F.lit(1)).alias("count")).filter("count > 1").select("_hash")
-    return (keys.join(write_snapshot(again, "repeated_hashes", area="work"), "_hash", "left_semi")
-                .groupBy("table_name", "rule", "domain", "value").agg(F.count(F.lit(1)).alias("count"))
+    again = (spread(keys.select("_hash", "row"), "row").groupBy("_hash").agg(F.count(F.lit(1)).alias("count"))
+             .filter("count > 1").select("_hash"))
+    again = write_snapshot(again, "repeated_hashes", area="work").hint("shuffle_hash")
+    return write_snapshot(keys.join(again, "_hash", "left_semi").drop("_hash"), "keys_seen_again", area="work")
+
+
+def repeated_keys(keys: DataFrame) -> DataFrame:
+    """``table_name, rule, domain, value, count`` of key values seen more than once."""
+    return (keys.groupBy("table_name", "rule", "domain", "value").agg(F.count(F.lit(1)).alias("count"))
                 .filter("count > 1"))
 
 
@@ -98,7 +105,8 @@ def orphans(found: DataFrame, book: RuleBook) -> DataFrame:
     references = found.filter(F.col("kind") == REFERENCE)
     named = sorted({_domain(parent, (key,)) for _, _, parent, key in book.references})
     parents = found.filter((F.col("kind") == KEY) & F.col("domain").isin(named)).select(*name)
-    missing = write_snapshot(references.select(*name).distinct().join(parents, name, "left_anti"), "missing_parents", area="work")
+    missing = write_snapshot(spread(references.select(*name, "row"), "row").select(*name).distinct()
+                             .join(parents, name, "left_anti"), "missing_parents", area="work")
     shares = missing.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     return (references.withColumn("_share", F.pmod("row", F.lit(SHARES)).cast("int"))
                       .join(shares, [*name, "_share"], "left_semi").drop("_share"))
@@ -108,7 +116,8 @@ def check_unique(tables: dict[str, DataFrame], book: RuleBook | None = None) ->
     """Every primary or unique key value that appears more than once, with its count."""
     book = book or marketplace_rules()
     rule = "unique:"
-    return (repeated_keys(facts(tables, book, (KEY,))).filter(F.col("rule").startswith(rule))
+    found = write_snapshot(facts(tables, book, (KEY,)), "keys", area="work")
+    return (repeated_keys(keys_seen_again(found)).filter(F.col("rule").startswith(rule))
             .select("table_name", F.substring("rule", len(rule) + 1, 1000).alias("key_name"),
                     F.array_join("value", ",").alias("key_value"), "count"))
 
@@ -128,13 +137,14 @@ def violating_rows(tables: dict[str, DataFrame], book: RuleBook | None = None) -
     book = book or marketplace_rules()
     found = write_snapshot(facts(tables, book), "row_facts", area="work")
     columns = ["table_name", "rule", "row", "row_key", "detail"]
-    shared = write_snapshot(repeated_keys(found), "repeated_keys", area="work").drop("table_name", "rule")
-    repeated = (found.filter(F.col("kind") == KEY).join(shared, ["domain", "value"])
+    keys = keys_seen_again(found)
+    shared = write_snapshot(repeated_keys(keys), "repeated_keys", area="work").drop("table_name", "rule")
+    repeated = (keys.join(shared, ["domain", "value"])
                      .withColumn("row_key", F.array_join("value", ","))
                      .withColumn("detail", F.concat(F.lit("count="), F.col("count").cast("string"))))
     missing = orphans(found, book).withColumn("detail", F.concat(F.lit("missing "), F.col("value")[0]))
     return reduce(DataFrame.unionByName, [df.select(*columns) for df in (
-        found.filter(F.col("kind") == BROKEN), repeated.filter(F.col("rule") != "parent"), missing)])
+        found.filter(F.col("kind") == BROKEN), repeated, missing)])
 
 
 def violation_report(broken: DataFrame) -> DataFrame:
@@ -155,7 +165,8 @@ def dataset_summary(tables: dict[str, DataFrame], broken: DataFrame) -> DataFram
     read = reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(t).alias("table_name"), "rows_read")
         for t, df in tables.items()])
-    bad = (broken.filter(~F.col("rule").startswith("partial_unique:")).select("table_name", "row").distinct()
+    bad = (spread(broken.filter(~F.col("rule").startswith("partial_unique:")).select("table_name", "row"), "table_name", "row")
+                 .distinct()
                  .groupBy("table_name").agg(F.count(F.lit(1)).alias("violation_rows")))
     per = read.join(bad, "table_name", "left").na.fill(0, ["violation_rows"])
     return (per.rollup("table_name").agg(F.sum("rows_read").alias("rows_read"),

@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from verdant.sources.files import put_if_absent
 
@@ -77,6 +77,19 @@ def write_snapshot(df: DataFrame, name: str, area: str = "tables",
     return df.sparkSession.read.parquet(write_version(df, name, area, partition_by))
 
 
+ROWS_PER_TASK = 250_000
+
+
+def spread(stored: DataFrame, *keys: str | Column) -> DataFrame:
+    """``stored`` dealt out by ``keys`` to as many tasks as it needs for about ``ROWS_PER_TASK`` rows each.
+
+    Spark sizes tasks by their compressed bytes, which may hold very many short
+    rows that fill a task's memory when they are sorted or grouped.  ``stored``
+    should come from files, whose rows are counted without reading them.
+    """
+    return stored.repartition(stored.count() // ROWS_PER_TASK + 1, *keys)
+
+
 class Outdated(RuntimeError):
     """Another run published a version first."""
 
