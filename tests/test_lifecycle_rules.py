@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from verdant.operators import catalogue, engagement, lifecycle, orders
+from verdant.operators import catalogue, engagement, fold, lifecycle, orders
+from verdant.sources import storage
 
 T0 = dt.datetime(2026, 1, 1)
 NO_STATES = "entity_id bigint, status string"
@@ -129,3 +130,15 @@ def test_values_that_do_not_convert_are_reported_and_key_rules_drop_no_row(spark
                                    "table_name string, rule string, row_key string")
     kept = quality.valid_rows(table, report, "user_subscriptions")
     assert sorted(r.user_subscription_id for r in kept.collect()) == [1, 5]
+
+
+def test_no_task_numbers_and_folds_commands_at_once(spark, monkeypatch):
+    """Numbered commands are stored, so folding them sorts no log again; a long log has several levels."""
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 7)
+    machine = fold.StateMachine("lamp", (fold.Transition("off", "press", "on", ("A",)), fold.Transition("on", "press", "off", ("A",))))
+    commands = spark.range(30).selectExpr("if(id < 27, 1L, id) entity_id", "id seq", "'A' role", "'press' action",
+                                          "timestamp_ntz'2026-01-01' + make_interval(0, 0, 0, 0, cast(id div 4 as int)) ts")
+    out = fold.apply_commands(spark.createDataFrame([(1, "off")], "entity_id long, status string"), commands, machine, fanout=3)
+    assert "Window" not in out._jdf.queryExecution().optimizedPlan().toString()
+    got = {r.seq: (r.status_before, r.accepted) for r in out.collect()}
+    assert got == {n: (("off", "on")[n % 2], True) if n < 27 else ("", False) for n in range(30)}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from verdant.functions.core import clean_status
 from verdant.operators import fold
 from verdant.operators.sequencing import first_in_group, number_within
+from verdant.sources.storage import write_snapshot
 
 
 def save_toggle(toggles: DataFrame) -> DataFrame:
@@ -125,11 +126,13 @@ def enquiry_apply(enquiries: DataFrame, ads: DataFrame, commands: DataFrame) ->
          .join(existing, (F.col("ad_id") == F.col("_ad")) & (F.col("nursery_id") == F.col("_n")), "left"))
     refusal = (F.when(F.col("_owner") == F.col("nursery_id"), F.lit("own_ad"))
                 .when(F.col("_eid").isNotNull() | ~F.col("_first"), F.lit("duplicate_enquiry")))
-    refused = c.filter(refusal.isNotNull()).select("enquiry_id", "seq", refusal.alias("_why"))
+    refused = write_snapshot(c.filter(refusal.isNotNull()).select("enquiry_id", "seq", refusal.alias("_why")),
+                             "refused_enquiries", area="work")
     states = enquiries.select(F.col("enquiry_id").alias("entity_id"), clean_status("status").alias("status"))
-    enquirers = (existing.select(F.col("_eid").alias("enquiry_id"), F.col("_n").alias("_enquirer"))
-                 .unionByName(creates.select("enquiry_id", F.col("nursery_id").alias("_enquirer")))
-                 .groupBy("enquiry_id").agg(F.max("_enquirer").alias("_enquirer")))
+    enquirers = write_snapshot(existing.select(F.col("_eid").alias("enquiry_id"), F.col("_n").alias("_enquirer"))
+                               .unionByName(creates.select("enquiry_id", F.col("nursery_id").alias("_enquirer")))
+                               .groupBy("enquiry_id").agg(F.max("_enquirer").alias("_enquirer")),
+                               "enquirers", area="work")
     stranger = (F.col("action") == "cancel") & ~F.col("nursery_id").eqNullSafe(F.col("_enquirer"))
     cmds = (commands.join(refused.select("enquiry_id").distinct(), "enquiry_id", "left_anti")
                     .join(enquirers, "enquiry_id", "left")

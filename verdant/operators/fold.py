@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdant.operators.sequencing import number_within
+from verdant.sources.storage import spread, write_snapshot
 
 NONE = ""
 """Status of an entity that does not exist yet (creation commands start here)."""
@@ -116,25 +117,27 @@ def apply_commands(states: DataFrame, commands: DataFrame, machine: StateMachine
     and action order.
     """
     identity = _states(machine)
-    cmd = commands.select("entity_id", "seq", "ts", "role", "action")
-    # The tree's depth follows the longest log: one number for the driver,
-    # from a partially aggregated count.
-    longest = cmd.groupBy("entity_id").count().agg(F.max("count")).first()[0] or 0
+    # Commands, numbered commands and leaves are stored, so that no task holds the
+    # sorted rows of several of these steps, or of those that made the commands.
+    cmd = write_snapshot(commands.select("entity_id", "seq", "ts", "role", "action"), "commands", area="work")
     # Dense positions, so consecutive runs of `fanout` commands form the leaves.
-    cmd = (number_within(cmd, ["entity_id"], ["ts", "seq", "role", "action"],
-                         F.date_trunc(bucket_unit, "ts"), name="_n")
-           .withColumn("_c", F.expr(f"(_n - 1) div {fanout}")))
+    bucket = F.date_trunc(bucket_unit, "ts")
+    cmd = write_snapshot(number_within(spread(cmd, "entity_id", bucket), ["entity_id"], ["ts", "seq", "role", "action"],
+                                       bucket, name="_n")
+                         .withColumn("_c", F.expr(f"(_n - 1) div {fanout}")).drop("_n"), "numbered_commands", area="work")
 
     # 1. leaves, each composed into one map
-    leaf = (cmd.groupBy("entity_id", "_c")
-               .agg(F.array_sort(F.collect_list(F.struct("ts", "seq", "role", "action"))).alias("_cmds")))
+    leaf = write_snapshot(spread(cmd, "entity_id", "_c").groupBy("entity_id", "_c")
+                          .agg(F.array_sort(F.collect_list(F.struct("ts", "seq", "role", "action"))).alias("_cmds")),
+                          "command_runs", area="work")
+    # The tree's depth follows the longest log: one number for the driver.
+    chunks = (leaf.agg(F.max("_c")).first()[0] or 0) + 1
     current = leaf.select("entity_id", "_c", F.aggregate(
         "_cmds", identity, lambda acc, c: _compose(machine, acc, _command_fn(machine, c))).alias("_g"))
 
     # 2. upper levels until each entity has a single chunk
     levels = []
-    span = fanout
-    while span < longest:
+    while chunks > 1:
         up = (current.withColumn("_p", F.expr(f"_c div {fanout}"))
                      .groupBy("entity_id", "_p")
                      .agg(F.array_sort(F.collect_list(F.struct(F.col("_c").alias("_k"), "_g"))).alias("_kids"))
@@ -142,7 +145,7 @@ def apply_commands(states: DataFrame, commands: DataFrame, machine: StateMachine
         levels.append(up)
         current = up.select("entity_id", "_c", F.aggregate(
             "_kids", identity, lambda acc, x: _compose(machine, acc, x["_g"])).alias("_g"))
-        span *= fanout
+        chunks = -(-chunks // fanout)
 
     # 3. entering statuses, from the stored status at the top down to the leaves
     init = states.select("entity_id", F.col("status").alias("_init"))
