Shuffle pings once in driver_daily_distance

Symptom: driver_daily_distance shuffled 97 MB for a 40 MB table of pings.
Evidence: The plan had three shuffles: one to drop repeated pings, one to order them by driver and hour, one to join the hours of a day. Almost no ping was dropped before any of them.
Fix: Pings are dealt out once, by driver and day, which serves all three steps. Repeats are dropped in the order that the path needs anyway. A hot driver is still split by day, and a driver's day doesn't grow with the log. trip_trace shares the code and saves one of its shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 256 -> 273 s, shuffle 1.04 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 210 -> 101 MB; at 6 GB of input CPU 749 -> 513 s, shuffle 6.35 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 352 -> 235 MB; with hot keys, at 1 GB of input CPU 239 -> 200 s, shuffle 0.97 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 176 -> 101 MB.

@@ -1,15 +1,16 @@
 """Driver positions: cleaning, latest position, traces and daily distance.
 
 Pings repeat (the same ``location_id`` delivered twice), arrive late and
-sometimes carry impossible coordinates.  Repeats collapse by ``location_id``
-(a shuffle on a near-unique key, so evenly spread); ordering work inside a
-dispatch or a driver-day goes through ``verdant.operators.sequencing`` with
-hourly buckets, so one very active driver is split across tasks.
+sometimes carry impossible coordinates.  Paths are shuffled once, by driver and
+day or by dispatch and hour, so one very active driver or very long trip is
+split across tasks: a task gets at most one driver's day whole, which doesn't
+grow with the log.  ``verdant.operators.sequencing`` orders the pings there and
+drops repeats on the way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.geo import valid_coordinates
@@ -20,10 +21,13 @@ DAY_MICROS = 24 * HOUR_MICROS
 PING_COLUMNS = ("location_id", "driver_id", "dispatch_id", "latitude", "longitude", "recorded_at")
 
 
-def clean_pings(pings: DataFrame) -> DataFrame:
-    """Valid pings (coordinates in range), one row per ``location_id``."""
+def clean_pings(pings: DataFrame, owner: str, period: Column) -> DataFrame:
+    """Valid pings (coordinates in range), those of one ``owner`` and ``period`` in the same partition.
+
+    Repeats are still there; they agree in every column, so they share a partition too.
+    """
     return (pings.filter(valid_coordinates("latitude", "longitude"))
-                 .select(*PING_COLUMNS).distinct())
+                 .select(*PING_COLUMNS).repartition(owner, period))
 
 
 def latest_location(pings: DataFrame) -> DataFrame:
@@ -40,15 +44,16 @@ def latest_location(pings: DataFrame) -> DataFrame:
 
 def trip_trace(pings: DataFrame, bucket_unit: str = "hour") -> DataFrame:
     """Ordered route per dispatch: ``seq``, leg length and running distance."""
-    p = clean_pings(pings).filter(F.col("dispatch_id").isNotNull())
-    out = ordered_path(p, ["dispatch_id"], ["recorded_at", "location_id"],
-                       F.date_trunc(bucket_unit, "recorded_at"))
+    bucket = F.date_trunc(bucket_unit, "recorded_at")
+    p = clean_pings(pings, "dispatch_id", bucket).filter(F.col("dispatch_id").isNotNull())
+    out = ordered_path(p, ["dispatch_id"], ["recorded_at", "location_id"], bucket)
     return out.select("dispatch_id", "location_id", "seq", "leg_km", "running_km")
 
 
 def driver_daily_distance(pings: DataFrame, bucket_unit: str = "hour") -> DataFrame:
     """Pings and kilometres travelled per driver and calendar day."""
-    p = clean_pings(pings).withColumn("day", F.to_date("recorded_at"))
+    day = F.to_date("recorded_at")
+    p = clean_pings(pings, "driver_id", day).withColumn("day", day)
     out = path_length(p, ["driver_id", "day"], ["recorded_at", "location_id"],
                       F.date_trunc(bucket_unit, "recorded_at"))
     return out.select("driver_id", "day", F.col("points").alias("pings"), "km")

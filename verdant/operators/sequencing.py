@@ -121,10 +121,17 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list[Column
     return out.drop("_all") if not group_cols else out
 
 
-def _inner_path(df: DataFrame, group_cols: list[str], order_cols: list[Column | str],
+def _drop_copies(rows: DataFrame, order_cols: list[str]) -> DataFrame:
+    """``rows`` without exact copies, sorted by ``order_cols`` first, so that windows in this order don't sort again."""
+    others = [c for c in rows.columns if c not in order_cols]
+    copies = Window.partitionBy(*order_cols, *others).orderBy(order_cols[-1])
+    return rows.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy")
+
+
+def _inner_path(df: DataFrame, group_cols: list[str], order_cols: list[str],
                 bucket: Column, lat: str, lon: str) -> DataFrame:
     g = list(group_cols)
-    d = df.withColumn("_bucket", bucket)
+    d = _drop_copies(df.withColumn("_bucket", bucket), [*g, "_bucket", *order_cols])
     w = Window.partitionBy(*g, "_bucket").orderBy(*order_cols)
     prev_lat, prev_lon = F.lag(lat).over(w), F.lag(lon).over(w)
     d = (d.withColumn("_pos", F.row_number().over(w))
@@ -155,7 +162,8 @@ def ordered_path(df: DataFrame, group_cols: list[str], order_key: list[str], buc
 
     ``leg_km`` is the great-circle distance from the group's previous point
     (0 for the first), ``running_km`` the sum of legs up to and including the
-    row.  ``order_key`` columns must totally order a group's rows.
+    row.  Exact copies of a row are dropped; ``order_key`` columns must totally
+    order a group's other rows.
     """
     g = list(group_cols)
     inner = _inner_path(df, g, order_key, bucket, lat, lon)
@@ -171,7 +179,7 @@ def ordered_path(df: DataFrame, group_cols: list[str], order_key: list[str], buc
 
 def path_length(df: DataFrame, group_cols: list[str], order_key: list[str], bucket: Column,
                 lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Per group: number of points and total length of the ordered path in km."""
+    """Per group: number of points and total length of the ordered path in km; exact copies count once."""
     g = list(group_cols)
     inner = _inner_path(df, g, order_key, bucket, lat, lon)
     summary = _path_summary(inner, g, order_key, lat, lon)
