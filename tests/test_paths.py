@@ -51,3 +51,19 @@ def test_daily_distance_of_repeated_pings(spark):
 
 def test_daily_distance_shuffles_pings_once(spark):
     assert shuffles(delivery.driver_daily_distance(spark.createDataFrame(made_up_pings(), PING))) == 1
+
+
+def test_trips_over_midnight_run_on(spark):
+    got = {(r.dispatch_id, r.location_id): (r.seq, r.leg_km, r.running_km)
+           for r in delivery.trip_trace(spark.createDataFrame(made_up_pings(), PING).repartition(5)).collect()}
+    want = {}
+    for trip, p in paths(made_up_pings(), lambda r: r[2]).items():
+        legs = [0.0, *map(leg, p, p[1:])]
+        want |= {(trip, r[0]): (i + 1, pytest.approx(legs[i]), pytest.approx(sum(legs[:i + 1])))
+                 for i, r in enumerate(p) if trip is not None}
+    assert got == want
+
+
+def test_trips_meet_their_carried_distances_where_they_are(spark):
+    """Pings are laid out once (planned for the route and for the sums); only sums go to their trip and back."""
+    assert shuffles(delivery.trip_trace(spark.createDataFrame(made_up_pings(), PING))) == 4

Keep pings in place when trip_trace adds carried distances

Symptom: trip_trace shuffled 94 MB and read 118 MB of shuffle for a 40 MB table of pings.
Evidence: Once ordered, all pings were shuffled a second time, only to meet the sums carried from earlier hours of their trip. Nearly every hour of a trip sent such sums, also the first one, which has nothing before it.
Fix: The join uses the columns that already lay out the pings, so only sums move. They are kept per day of a trip, not per hour, without the columns that nothing reads, and only later days get them. Long trips are still split across tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 313 -> 260 s, shuffle 0.99 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 101 -> 122 MB; at 6 GB of input CPU 882 -> 668 s, shuffle 5.97 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 235 -> 252 MB; with hot keys, at 1 GB of input CPU 304 -> 254 s, shuffle 0.96 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 101 -> 122 MB.

@@ -2,10 +2,10 @@
 
 Pings repeat (the same ``location_id`` delivered twice), arrive late and
 sometimes carry impossible coordinates.  Paths are shuffled once, by driver and
-day or by dispatch and hour, so one very active driver or very long trip is
-split across tasks: a task gets at most one driver's day whole, which doesn't
-grow with the log.  ``verdant.operators.sequencing`` orders the pings there and
-drops repeats on the way.
+day or by dispatch and day, so one very active driver or very long trip is
+split across tasks: what stays whole is a day of one driver or trip, which
+doesn't grow with the log.  ``verdant.operators.sequencing`` orders the pings
+there and drops repeats on the way.
 """
 
 from __future__ import annotations
@@ -42,8 +42,11 @@ def latest_location(pings: DataFrame) -> DataFrame:
                  .select("driver_id", "p.location_id", "p.latitude", "p.longitude", "p.recorded_at"))
 
 
-def trip_trace(pings: DataFrame, bucket_unit: str = "hour") -> DataFrame:
-    """Ordered route per dispatch: ``seq``, leg length and running distance."""
+def trip_trace(pings: DataFrame, bucket_unit: str = "day") -> DataFrame:
+    """Ordered route per dispatch: ``seq``, leg length and running distance.
+
+    Most trips end on the day they began, so few carry distances from day to day.
+    """
     bucket = F.date_trunc(bucket_unit, "recorded_at")
     p = clean_pings(pings, "dispatch_id", bucket).filter(F.col("dispatch_id").isNotNull())
     out = ordered_path(p, ["dispatch_id"], ["recorded_at", "location_id"], bucket)

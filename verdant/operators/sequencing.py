@@ -145,11 +145,12 @@ def _path_summary(inner: DataFrame, group_cols: list[str], order_key: list[str],
     point = F.struct(*[F.col(c) for c in order_key], F.col(lat).alias("lat"), F.col(lon).alias("lon"))
     s = (inner.groupBy(*g, "_bucket")
               .agg(F.count(F.lit(1)).alias("_cnt"), F.sum("_leg_in").alias("_inner_km"),
-                   F.min(point).alias("_first"), F.max(point).alias("_last")))
+                   F.min(point).alias("_first"), F.max(point).alias("_last"))
+              .select(*g, "_bucket", "_cnt", "_inner_km", "_first.lat", "_first.lon",
+                      F.col("_last.lat").alias("_last_lat"), F.col("_last.lon").alias("_last_lon")))
     ws = _summary_window(g)
-    prev = F.lag("_last").over(ws)
     s = s.withColumn("_boundary", F.coalesce(
-        haversine_km(prev["lat"], prev["lon"], F.col("_first.lat"), F.col("_first.lon")), F.lit(0.0)))
+        haversine_km(F.lag("_last_lat").over(ws), F.lag("_last_lon").over(ws), "lat", "lon"), F.lit(0.0)))
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     return (s.withColumn("_offset_cnt", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
              .withColumn("_offset_km", F.coalesce(F.sum(F.col("_inner_km") + F.col("_boundary")).over(before),
@@ -163,13 +164,18 @@ def ordered_path(df: DataFrame, group_cols: list[str], order_key: list[str], buc
     ``leg_km`` is the great-circle distance from the group's previous point
     (0 for the first), ``running_km`` the sum of legs up to and including the
     row.  Exact copies of a row are dropped; ``order_key`` columns must totally
-    order a group's other rows.
+    order a group's other rows, and group columns hold no nulls.
+
+    A group's first bucket (the null one, if there is any) has nothing before it,
+    so only later buckets take sums from the summary.  Their rows are matched by
+    plain equality and stay in the partitions that ordered them.
     """
     g = list(group_cols)
     inner = _inner_path(df, g, order_key, bucket, lat, lon)
-    summary = _path_summary(inner, g, order_key, lat, lon).select(
-        *g, "_bucket", "_boundary", "_offset_cnt", "_offset_km")
-    out = join_matching_nulls(inner, summary, [*g, "_bucket"])
+    later = (_path_summary(inner, g, order_key, lat, lon).filter("_offset_cnt > 0")
+             .select(*g, "_bucket", "_boundary", "_offset_cnt", "_offset_km"))
+    carried = {c: F.coalesce(c, F.lit(0)) for c in ("_boundary", "_offset_cnt", "_offset_km")}
+    out = inner.join(later, [*g, "_bucket"], "left").withColumns(carried)
     first = F.col("_pos") == 1
     return (out.withColumn("seq", (F.col("_offset_cnt") + F.col("_pos")).cast("int"))
                .withColumn("leg_km", F.when(first, F.col("_boundary")).otherwise(F.col("_leg_in")))
