@@ -129,6 +129,22 @@ def test_reach_of_quiet_and_busy_ads(spark):
     assert got == {ad: int(ad % 3 > 0) for ad in range(3000)}
 
 
+def test_daily_views_count_repeats_once_in_two_shuffles(spark):
+    """Few ids, so that views repeat and share their number with a nursery; ads, viewers and times can be missing."""
+    dice = random.Random(3)
+    rows = [(dice.choice([*range(40), None]), dice.choice([1, 1, 1, 2, None]), dice.choice([None, None, 1, 2, 3]),
+             dice.choice([None, T0, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(days=1)])) for _ in range(600)]
+    views = spark.createDataFrame(rows, "view_id bigint, ad_id bigint, nursery_id bigint, viewed_at timestamp_ntz")
+    want = {}
+    for view, ad, nursery, at in rows:
+        want.setdefault((ad, at and at.date()), set()).add((nursery, view))
+    got = market.daily_ad_views(views.repartition(5))
+    assert {(r.ad_id, r.day): (r.views, r.viewers, r.anonymous) for r in got.collect()} == {
+        k: (len(seen), len({n for n, _ in seen} - {None}), sum(n is None for n, _ in seen)) for k, seen in want.items()}
+    plan = market.daily_ad_views(views)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_order_detail_nests_every_line_once_in_id_order(spark, scale):
     root = table_root(scale)

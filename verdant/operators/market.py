Count daily_ad_views with two shuffles instead of three

Symptom: daily_ad_views shuffled 78 MB for a 27 MB log of views.
Evidence: Nearly all 2.2 million rows went through all three shuffles: one to drop repeated views, one to count per viewer, one to add up per ad and day.
Fix: Views are dealt out by ad, day and viewer, and one sort there finds both the repeats and the viewers. A hot ad is still spread over all tasks by its viewers.
Effect: at 1 GB of input CPU 216 -> 238 s, shuffle 0.85 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 677 -> 687 s, shuffle 5.27 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 222 -> 232 s, shuffle 0.78 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -3,8 +3,8 @@
 The views log is by far the largest table and one ad can hold a large share
 of it.  Distinct counts are therefore computed in two aggregation steps: first
 over ``(ad, viewer-or-view)`` keys, which spreads a hot ad over many shuffle
-partitions, then per ad over already-deduplicated keys.  Both steps combine
-partially before their shuffle, so no task ever holds a hot ad's raw rows.
+partitions, then per ad over already-deduplicated keys.  No task ever holds all
+of a hot ad's raw rows.
 """
 
 from __future__ import annotations
@@ -77,19 +77,22 @@ def ad_expiry(ads: DataFrame, as_of) -> DataFrame:
 def daily_ad_views(views: DataFrame) -> DataFrame:
     """Per ad and calendar day of ``viewed_at``: views, viewers and anonymous views.
 
-    Step 1 deduplicates views on their full identity (spreads a hot ad over
-    all shuffle partitions); step 2 counts views per viewing nursery; step 3
-    folds viewers into one row per ad and day.
+    Views are shuffled by ad, day and viewer (an anonymous view is its own
+    viewer), which spreads a hot ad over all shuffle partitions.  There, one sort
+    finds both each viewer's first row and repeats of a view, which share its
+    rank; a second shuffle adds up one row per ad and day from every task.
     """
-    distinct_views = (views.select("ad_id", F.to_date("viewed_at").alias("day"), "nursery_id", "view_id")
-                           .distinct())
-    per_viewer = (distinct_views.groupBy("ad_id", "day", "nursery_id")
-                                .agg(F.count(F.lit(1)).alias("n")))
-    anon = F.col("nursery_id").isNull()
-    return (per_viewer.groupBy("ad_id", "day")
-            .agg(F.sum("n").cast("bigint").alias("views"),
-                 F.count("nursery_id").alias("viewers"),
-                 F.coalesce(F.sum(F.when(anon, F.col("n"))), F.lit(0)).cast("bigint").alias("anonymous")))
+    viewer, anonymous = F.coalesce("nursery_id", "view_id"), F.col("nursery_id").isNull()
+    by_viewer = Window.partitionBy("ad_id", "day", "viewer", "nursery_id").orderBy("view_id")
+    ranked = (views.select("ad_id", F.to_date("viewed_at").alias("day"), "nursery_id", "view_id")
+                   .repartition("ad_id", "day", viewer).withColumn("viewer", viewer)
+                   .select("ad_id", "day", "nursery_id", F.row_number().over(by_viewer).alias("n"),
+                           F.rank().over(by_viewer).alias("rank")))
+    not_repeated = F.col("n") == F.col("rank")
+    return (ranked.groupBy("ad_id", "day")
+            .agg(F.count_if(not_repeated).alias("views"),
+                 F.count_if(~anonymous & (F.col("n") == 1)).alias("viewers"),
+                 F.count_if(anonymous & not_repeated).alias("anonymous")))
 
 
 def approx_ad_reach(views: DataFrame, relative_sd: float = 0.01) -> DataFrame:
