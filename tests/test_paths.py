@@ -53,6 +53,12 @@ def test_daily_distance_shuffles_pings_once(spark):
     assert shuffles(delivery.driver_daily_distance(spark.createDataFrame(made_up_pings(), PING))) == 1
 
 
+def test_daily_distance_keeps_no_table_of_driver_days(spark):
+    """Sorted rows are added up as they pass; a hash table would hold every driver and day of a task beside them."""
+    plan = delivery.driver_daily_distance(spark.createDataFrame(made_up_pings(), PING))._jdf.queryExecution().executedPlan()
+    assert "HashAggregate" not in plan.toString()
+
+
 def test_trips_over_midnight_run_on(spark):
     got = {(r.dispatch_id, r.location_id): (r.seq, r.leg_km, r.running_km)
            for r in delivery.trip_trace(spark.createDataFrame(made_up_pings(), PING).repartition(5)).collect()}

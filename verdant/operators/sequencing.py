Add up driver_daily_distance without a hash table of driver days

Symptom: In the one task step left of driver_daily_distance, a task held its sorted pings and two hash tables of drivers and days: 58 MB on 900,000 pings, and more on larger tables.
Evidence: Pings arrive there sorted by driver and day, and running sums per hour are already kept, so the hash tables only repeated that work.
Fix: The last hour of each driver's day now gives the totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 256 -> 273 s, shuffle 1.04 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 210 -> 101 MB; at 6 GB of input CPU 749 -> 513 s, shuffle 6.35 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 352 -> 235 MB; with hot keys, at 1 GB of input CPU 239 -> 200 s, shuffle 0.97 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 176 -> 101 MB.

@@ -185,10 +185,14 @@ def ordered_path(df: DataFrame, group_cols: list[str], order_key: list[str], buc
 
 def path_length(df: DataFrame, group_cols: list[str], order_key: list[str], bucket: Column,
                 lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Per group: number of points and total length of the ordered path in km; exact copies count once."""
+    """Per group: number of points and total length of the ordered path in km; exact copies count once.
+
+    A group's last bucket, with all that came before it, holds the totals.
+    """
     g = list(group_cols)
     inner = _inner_path(df, g, order_key, bucket, lat, lon)
     summary = _path_summary(inner, g, order_key, lat, lon)
-    return (summary.groupBy(*g)
-                   .agg(F.sum("_cnt").cast("bigint").alias("points"),
-                        F.sum(F.col("_inner_km") + F.col("_boundary")).alias("km")))
+    is_last = F.lead("_cnt").over(_summary_window(g)).isNull()
+    return (summary.withColumn("_is_last", is_last).filter("_is_last")
+                   .select(*g, (F.col("_offset_cnt") + F.col("_cnt")).alias("points"),
+                           (F.col("_offset_km") + F.col("_boundary") + F.col("_inner_km")).alias("km")))
